@@ -1,0 +1,99 @@
+"""Feature hashing of terms: the standard 32-bit MurmurHash3 (x86, seed 42).
+
+A term's bucket is the non-negative remainder of the signed 32-bit hash of its
+UTF-8 bytes modulo the number of features -- the same rule as
+``pyspark.ml.feature.HashingTF``, so bucket numbers written as rows agree with
+the sparse vectors the ML pipeline builds.  Spark's SQL ``hash()`` uses a
+different rule for the last bytes and cannot be used.
+
+The pandas UDF hashes each Arrow batch's distinct terms once, with the block
+rounds vectorised over all terms in NumPy.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SEED = 42
+DEFAULT_NUM_FEATURES = 1 << 18
+
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+_CHUNK = 4096
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _mix_k(k: np.ndarray) -> np.ndarray:
+    return _rotl(k * _C1, 15) * _C2
+
+
+def _fmix(h: np.ndarray) -> np.ndarray:
+    h = h ^ (h >> np.uint32(16))
+    h = h * np.uint32(0x85EBCA6B)
+    h = h ^ (h >> np.uint32(13))
+    h = h * np.uint32(0xC2B2AE35)
+    return h ^ (h >> np.uint32(16))
+
+
+def murmur3_32(data: list[bytes], seed: int = SEED) -> np.ndarray:
+    """Signed 32-bit MurmurHash3 (x86) of each byte string."""
+    n = len(data)
+    out = np.empty(n, dtype=np.int32)
+    if n == 0:
+        return out
+    lens = np.fromiter(map(len, data), dtype=np.int64, count=n)
+    order = np.argsort(lens, kind="stable")
+    with np.errstate(over="ignore"):
+        for start in range(0, n, _CHUNK):
+            idx = order[start : start + _CHUNK]
+            m = len(idx)
+            ln = lens[idx]
+            width = max(4, int((ln.max() + 3) // 4 * 4))
+            flat = np.frombuffer(b"".join(data[i] for i in idx), dtype=np.uint8)
+            rows = np.repeat(np.arange(m), ln)
+            starts = np.repeat(np.cumsum(ln) - ln, ln)
+            cols = np.arange(len(flat)) - starts
+            buf = np.zeros((m, width), dtype=np.uint8)
+            buf[rows, cols] = flat
+            blocks = buf.view("<u4")
+            h = np.full(m, seed, dtype=np.uint32)
+            full = ln // 4
+            for b in range(blocks.shape[1]):
+                active = full > b
+                if not active.any():
+                    break
+                hb = _rotl(h ^ _mix_k(blocks[:, b]), 13) * np.uint32(5) + np.uint32(0xE6546B64)
+                h = np.where(active, hb, h)
+            # The partial last block: bytes past the end are zero padding.
+            tail = blocks[np.arange(m), np.minimum(full, blocks.shape[1] - 1)]
+            tail = np.where(ln % 4 > 0, tail, np.uint32(0))
+            h = h ^ _mix_k(tail)
+            h = _fmix(h ^ ln.astype(np.uint32))
+            out[idx] = h.view(np.int32)
+    return out
+
+
+def term_buckets(terms: pd.Series, num_features: int) -> pd.Series:
+    """Bucket of every term of a pandas Series (nulls give null)."""
+    codes, uniques = pd.factorize(terms)
+    hashed = murmur3_32([t.encode("utf-8") for t in uniques])
+    buckets = np.mod(hashed.astype(np.int64), num_features)
+    out = pd.Series(np.where(codes >= 0, buckets[np.maximum(codes, 0)], 0), index=terms.index, dtype="Int32")
+    out[codes < 0] = pd.NA
+    return out
+
+
+def hash_bucket(term: str | Column, num_features: int = DEFAULT_NUM_FEATURES) -> Column:
+    """Column: the feature bucket of a string term."""
+
+    @F.pandas_udf("int")
+    def _bucket(terms: pd.Series) -> pd.Series:
+        return term_buckets(terms, num_features)
+
+    return _bucket(F.col(term) if isinstance(term, str) else term)
