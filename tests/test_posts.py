@@ -91,8 +91,11 @@ def test_text_jobs_match_sql(spark, sf):
 def _brute_weights(spark, d):
     """TF-IDF rows recomputed in plain Python from the job's tokens."""
     toks = {r.path: (r.split, r.tokens) for r in T.tokenized_posts(spark, d).collect()}
-    htf = HashingTF(numFeatures=1 << 18)
-    tf = {p: Counter(htf.indexOf(t) for t in ts) for p, (s, ts) in toks.items()}
+    import pandas as pd
+    vocab = sorted({t for _, ts in toks.values() for t in ts})
+    # Buckets of the distinct tokens; test_murmur_matches_hashing_tf ties them to HashingTF.
+    bucket = dict(zip(vocab, term_buckets(pd.Series(vocab, dtype=object), 1 << 18).tolist()))
+    tf = {p: Counter(bucket[t] for t in ts) for p, (s, ts) in toks.items()}
     train = [p for p, (s, _) in toks.items() if s == "train"]
     m = len(train)
     dfc = Counter(b for p in train for b in tf[p])
