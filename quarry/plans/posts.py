@@ -292,12 +292,13 @@ def word_vectors(spark: SparkSession, data_dir: str, partitions: int = 1) -> Dat
 def nearest_words(vectors: DataFrame, word: str, n: int = 20) -> DataFrame:
     """The ``n`` words with the highest cosine to ``word``, itself excluded, ties by word.
 
-    The query vector (one row) becomes a scalar subquery; every other word is
-    scored in place.  An unknown word raises.
+    The query vector (one row of ``vector_size`` numbers) is fetched and used as
+    a literal; every other word is scored in place.  An unknown word raises.
     """
-    if vectors.where(F.col("word") == word).limit(1).count() == 0:
+    row = vectors.where(F.col("word") == word).select("vector").first()
+    if row is None:
         raise ValueError(f"word not in the vocabulary: {word!r}")
-    q = vectors.where(F.col("word") == word).select("vector").scalar()
+    q = F.array(*[F.lit(float(x)) for x in row.vector])
 
     def dot(a, b):
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
