@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarry.session import ship_package
+
 SEED = 42
 DEFAULT_NUM_FEATURES = 1 << 18
 
@@ -91,6 +93,7 @@ def term_buckets(terms: pd.Series, num_features: int) -> pd.Series:
 
 def hash_bucket(term: str | Column, num_features: int = DEFAULT_NUM_FEATURES) -> Column:
     """Column: the feature bucket of a string term."""
+    ship_package()
 
     @F.pandas_udf("int")
     def _bucket(terms: pd.Series) -> pd.Series:

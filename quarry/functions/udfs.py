@@ -20,6 +20,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from quarry.session import ship_package
+
 
 def register_scalar_udf(spark: SparkSession, name: str, fn: Callable, return_type: DataType | str, vectorized: bool = True):
     """Make ``fn`` callable from SQL as ``name``.
@@ -27,12 +29,14 @@ def register_scalar_udf(spark: SparkSession, name: str, fn: Callable, return_typ
     With ``vectorized`` the function receives and returns pandas Series (Arrow
     batches); otherwise it is called once per row.
     """
+    ship_package(spark)
     udf = F.pandas_udf(fn, return_type) if vectorized else F.udf(fn, return_type)
     return spark.udf.register(name, udf)
 
 
 def register_aggregate_udf(spark: SparkSession, name: str, fn: Callable[[pd.Series], object], return_type: DataType | str):
     """Make a Series-to-scalar function callable from SQL as an aggregate ``name``."""
+    ship_package(spark)
     return spark.udf.register(name, F.pandas_udf(fn, return_type))
 
 

@@ -23,6 +23,7 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import ship_package
 from quarry.sources.images import decode_image, grey_vector
 from quarry.sources.tables import read_table
 
@@ -70,6 +71,7 @@ def center_face_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covariance_matrix(df: DataFrame, col: str) -> np.ndarray:
     """Sample covariance of an ``array<double>`` column, aggregated on the cluster."""
+    ship_package(df.sparkSession)
     rows = df.select(col).rdd.map(lambda r: MLlibVectors.dense(r[0]))
     return RowMatrix(rows).computeCovariance().toArray()
 

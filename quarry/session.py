@@ -63,3 +63,62 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` and ALS checkpoints have a folder."""
     shared_dir(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make the ``quarry`` package importable by the executors' Python workers.
+
+    Python UDFs refer to library functions by module name, so every worker must
+    be able to import the package.  When it is not installed cluster-wide, the
+    package folder is zipped once per application into the shared folder and
+    registered with ``addPyFile``.  Nothing happens when the package already
+    comes from a zip or wheel (``--py-files``, ``pip install``).
+    """
+    import hashlib
+    import zipfile
+
+    import quarry
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(quarry.__file__))
+    if not os.path.isdir(pkg_dir):
+        _SHIPPED.add(app)
+        return
+    sources = sorted(
+        os.path.join(root, f)
+        for root, _dirs, files in os.walk(pkg_dir)
+        for f in files
+        if f.endswith(".py")
+    )
+    digest = hashlib.sha1()
+    for path in sources:
+        with open(path, "rb") as fh:
+            digest.update(path.encode() + fh.read())
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        # The zip is served to executors by the driver; keep it in Spark's own
+        # per-application folder when the shared folder is not a local mount.
+        from pyspark import SparkFiles
+
+        target_dir = SparkFiles.getRootDirectory()
+    else:
+        target_dir = os.path.join(base.removeprefix("file:"), "quarry", "py")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"quarry-{digest.hexdigest()[:12]}.zip")
+    if not os.path.exists(target):
+        partial = f"{target}.{uuid.uuid4().hex}.part"
+        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
+            for path in sources:
+                zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
+        os.replace(partial, target)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -19,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
+from quarry.session import ship_package
+
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # PNG colour types handled: 0 = greyscale (1 channel), 2 = truecolour RGB (3 channels).
 CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3}
@@ -118,6 +120,7 @@ def _decode(contents: pd.Series) -> pd.DataFrame:
 
 def decode_image(content: str | Column) -> Column:
     """Column ``struct<width, height, channels, data>`` decoded from PNG bytes."""
+    ship_package()
     return _decode(F.col(content) if isinstance(content, str) else content)
 
 
@@ -141,6 +144,7 @@ def grey_resized(width: int, height: int, channels: int, data: bytes, out_w: int
 
 def grey_vector(width: Column, height: Column, channels: Column, data: Column, out_w: int = 50, out_h: int = 50) -> Column:
     """Column ``array<double>`` of ``out_w * out_h`` grey values, row by row."""
+    ship_package()
 
     @F.pandas_udf("array<double>")
     def _grey(w: pd.Series, h: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
