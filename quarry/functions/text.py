@@ -76,3 +76,10 @@ def path_component(path: str | Column, index: int) -> Column:
 def label_from_path(path: str | Column) -> Column:
     """The name of a file's parent directory."""
     return path_component(path, -2)
+
+
+def decoded_parent(path: str | Column) -> Column:
+    """The parent directory name of a percent-encoded file path (as whole-file
+    reads return them), decoded; a literal '+' stays '+'."""
+    raw = path_component(path, -2)
+    return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))

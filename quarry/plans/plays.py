@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import fields, strict_int, strip_outer_control
+from quarry.operators.aggregates import column_stats, distinct_values, names_for_ids
 from quarry.session import output_path
-from quarry.sources.sinks import split_valid, write_table
+from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_lines, read_table
 
 PLAY_COLUMNS = ["user_id", "artist_id", "play_count", "logged_at"]
@@ -172,27 +173,11 @@ def artist_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_id_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, population deviation, min and max of the raw user and artist ids."""
-    plays = read_table(spark, data_dir, "plays")
-    aggs = []
-    for c in ("user_id", "artist_id"):
-        aggs += [
-            F.count(c).alias(f"{c}_n"),
-            F.avg(c).alias(f"{c}_mean"),
-            F.stddev_pop(c).alias(f"{c}_stdev"),
-            F.min(c).cast("double").alias(f"{c}_min"),
-            F.max(c).cast("double").alias(f"{c}_max"),
-        ]
-    wide = plays.agg(*aggs)
-    return wide.selectExpr(
-        "stack(2, "
-        "'user_id', user_id_n, user_id_mean, user_id_stdev, user_id_min, user_id_max, "
-        "'artist_id', artist_id_n, artist_id_mean, artist_id_stdev, artist_id_min, artist_id_max"
-        ") AS (column, n, mean, stdev, min, max)"
-    )
+    return column_stats(read_table(spark, data_dir, "plays"), ["user_id", "artist_id"])
 
 
 def distinct_artists_played(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings(spark, data_dir).select("artist_id").distinct()
+    return distinct_values(ratings(spark, data_dir), "artist_id")
 
 
 def smallest_users(rated: DataFrame, n: int = 100) -> DataFrame:
@@ -260,7 +245,7 @@ def user_play_history(spark: SparkSession, data_dir: str, user: int = HEAVY_USER
         .select("artist_id")
         .distinct()
     )
-    return played.join(artist_names(spark, data_dir), "artist_id").select("artist_id", "name")
+    return names_for_ids(artist_names(spark, data_dir), played).select("artist_id", "name")
 
 
 def approx_listeners_per_artist(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

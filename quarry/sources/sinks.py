@@ -33,26 +33,5 @@ def write_text(lines: Column | str, df: DataFrame, path: str) -> None:
     df.select(col.alias("value")).write.mode("overwrite").text(path)
 
 
-def split_valid(
-    df: DataFrame,
-    valid: Column,
-    good_cols: Sequence[str | Column],
-    bad_cols: Sequence[str | Column],
-    good_path: str,
-    bad_path: str,
-) -> DataFrame:
-    """Write the rows passing ``valid`` to ``good_path`` and the others to ``bad_path``.
-
-    Every input row lands in exactly one of the two tables.  Both writes replace
-    earlier contents.  ``valid`` must not be null; wrap it in ``coalesce(.., false)``
-    when its inputs may be.  Returns the good table read back from storage.
-    """
-    flagged = df.withColumn("__valid", F.coalesce(valid, F.lit(False)))
-    write_table(flagged.where(F.col("__valid")).select(*good_cols), good_path)
-    write_table(flagged.where(~F.col("__valid")).select(*bad_cols), bad_path)
-    spark = df.sparkSession
-    return spark.read.parquet(good_path)
-
-
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
