@@ -2,13 +2,14 @@
 
 * ``code_point_length`` -- a SQL function (``CREATE TEMPORARY FUNCTION ...
   RETURN char_length(s)``), so it runs inside the JVM with code generation.
-* ``row_count`` / ``row_count_merge`` -- a row-count aggregate in two phases.
-  Spark gives Python aggregate functions no map-side combine: a plain grouped
-  pandas aggregate ships every raw row of a group to one Python worker.  Calling
-  ``row_count`` grouped by ``(key, spark_partition_id())`` bounds each group by
-  one input partition (partial states), and ``row_count_merge`` adds the
-  partial states per key.  A key held by a third of all rows is therefore
-  counted by every input partition in parallel.
+* ``row_count`` -- rows of a group, nulls included, as int.
+* ``row_count_partial`` -- the same count in mergeable form: for each distinct
+  value of its argument within the group, ``(value, n)``.  Spark gives Python
+  aggregate functions no map-side combine and calls them once per group, so
+  grouping by a high-cardinality key is slow and a hot key would reach one
+  worker whole.  Grouped by ``spark_partition_id()`` instead, the partial
+  counts run once per input partition, vectorised (``value_counts``), and the
+  states merge by a plain ``sum`` per value in the JVM.
 """
 
 from __future__ import annotations
@@ -49,12 +50,15 @@ def _count_rows(values: pd.Series) -> int:
     return int(len(values))
 
 
-def _merge_counts(partials: pd.Series) -> int:
-    return int(partials.sum())
+def _count_by_value(values: pd.Series) -> list:
+    counts = values.value_counts(dropna=False)
+    return [{"value": None if pd.isna(k) else k, "n": int(c)} for k, c in counts.items()]
 
 
-def register_row_count(spark: SparkSession, name: str = "row_count") -> None:
-    """Register ``name(x)`` (rows of a group, nulls included) and ``name_merge(n)``
-    (sum of partial counts), both returning int."""
+def register_row_count(spark: SparkSession, name: str = "row_count", value_type: str = "string") -> None:
+    """Register ``name(x)`` (rows of a group, nulls included, as int) and
+    ``name_partial(x)`` (``array<struct<value, n>>``: rows per distinct value of
+    ``x`` within the group; the states of several groups merge by adding ``n``
+    per value)."""
     register_aggregate_udf(spark, name, _count_rows, "int")
-    register_aggregate_udf(spark, f"{name}_merge", _merge_counts, "int")
+    register_aggregate_udf(spark, f"{name}_partial", _count_by_value, f"array<struct<value:{value_type},n:int>>")

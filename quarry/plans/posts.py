@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, Word2Vec
@@ -86,10 +87,17 @@ def rare_training_tokens(spark: SparkSession, data_dir: str, min_count: int = 2)
     return rare_tokens(corpus_token_counts(spark, data_dir), min_count)
 
 
-def tokenize(docs: DataFrame, rare: DataFrame, key: str = "path", text_col: str = "text") -> DataFrame:
-    """``(key, tokens)`` for every document, rare tokens removed, order and
-    repeats kept; documents left without tokens keep an empty array."""
-    base = docs.select(key, filter_tokens(split_words(F.col(text_col))).alias("tokens"))
+def tokenize(
+    docs: DataFrame, rare: DataFrame, key: str = "path", text_col: str = "text", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(key, *keep, tokens)`` for every document, rare tokens removed, order and
+    repeats kept; documents left without tokens keep an empty array.
+
+    Only the distinct (document, token) pairs meet the rare list (a semi-join
+    on token); each document's few rare tokens then come back by key and are
+    filtered out of its array in place.
+    """
+    base = docs.select(key, *keep, filter_tokens(split_words(F.col(text_col))).alias("tokens"))
     hits = (
         base.select(key, F.explode(F.array_distinct("tokens")).alias("token"))
         .join(rare, "token", "left_semi")
@@ -98,6 +106,7 @@ def tokenize(docs: DataFrame, rare: DataFrame, key: str = "path", text_col: str
     )
     return base.join(hits, key, "left").select(
         key,
+        *keep,
         F.filter("tokens", lambda t: ~F.coalesce(F.array_contains(F.col("rare"), t), F.lit(False))).alias("tokens"),
     )
 
@@ -106,8 +115,7 @@ def tokenized_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, split, topic, tokens)`` for every post."""
     posts = labelled_posts(spark, data_dir)
     rare = rare_tokens(token_counts(posts.where(F.col("split") == "train")))
-    tokens = tokenize(posts.select("path", "text"), rare)
-    return posts.select("path", "split", "topic").join(tokens, "path")
+    return tokenize(posts, rare, keep=("split", "topic"))
 
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +124,15 @@ def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ term weights --
 
-def term_frequencies(tokens: DataFrame, key: str = "path", num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
-    """``(key, bucket, tf)``: token counts per hashed bucket; collisions add up."""
+def term_frequencies(
+    tokens: DataFrame, key: str = "path", num_features: int = DEFAULT_NUM_FEATURES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(key, *keep, bucket, tf)``: token counts per hashed bucket; collisions add
+    up.  ``keep`` columns must be fixed per key (they ride along the grouping)."""
     return (
-        tokens.select(key, F.explode("tokens").alias("token"))
-        .select(key, hash_bucket("token", num_features).alias("bucket"))
-        .groupBy(key, "bucket")
+        tokens.select(key, *keep, F.explode("tokens").alias("token"))
+        .select(key, *keep, hash_bucket("token", num_features).alias("bucket"))
+        .groupBy(key, *keep, "bucket")
         .agg(F.count("*").cast("double").alias("tf"))
     )
 
@@ -148,8 +159,7 @@ def tf_idf(tf: DataFrame, idf: DataFrame, n_train_docs) -> DataFrame:
 def post_weights(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(path, split, bucket, tf, weight)`` for every post's buckets."""
     toks = tokenized_posts(spark, data_dir)
-    tf = term_frequencies(toks.select("path", "tokens"), "path", num_features)
-    tf = tf.join(toks.select("path", "split"), "path")
+    tf = term_frequencies(toks, "path", num_features, keep=("split",))
     m = toks.where(F.col("split") == "train").agg(F.count("*")).scalar()
     idf = idf_table(tf.where(F.col("split") == "train"), m)
     return tf_idf(tf, idf, m).select("path", "split", "bucket", "tf", "weight")
@@ -198,15 +208,10 @@ def topic_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_labels(training_posts(spark, data_dir).select("topic"))
 
 
-def classify(
-    spark: SparkSession,
-    data_dir: str,
-    num_features: int = DEFAULT_NUM_FEATURES,
-    smoothing: float = SMOOTHING,
-) -> DataFrame:
-    """``(path, label, prediction)`` for every test post from multinomial Naive
-    Bayes on TF-IDF vectors of the training posts."""
-    posts = tokenized_posts(spark, data_dir)
+def classify(posts: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, smoothing: float = SMOOTHING) -> DataFrame:
+    """``(path, label, prediction)`` for every test post of ``(path, split, topic,
+    tokens)`` rows, from multinomial Naive Bayes on TF-IDF vectors of the
+    training posts.  Raises when a test topic never occurs in training."""
     train = posts.where(F.col("split") == "train")
     test = posts.where(F.col("split") == "test")
     unseen = test.select("topic").distinct().join(train.select("topic").distinct(), "topic", "left_anti")
@@ -229,9 +234,17 @@ def classify(
 
 
 def classify_post_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict the topic of every test post and write the predictions table."""
+    """Predict the topic of every test post and write the predictions table.
+
+    The tokenised posts are kept in memory (spilling to disk) while the
+    indexer, IDF and Naive Bayes passes read them.
+    """
     path = f"{out_dir or output_path(spark, 'posts')}/predictions"
-    write_table(classify(spark, data_dir), path)
+    posts = tokenized_posts(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(classify(posts), path)
+    finally:
+        posts.unpersist()
     return spark.read.parquet(path)
 
 
@@ -256,7 +269,7 @@ def classifier_metrics(predictions: DataFrame, label: str = "label", prediction:
 
 
 def topic_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classifier_metrics(classify(spark, data_dir))
+    return classifier_metrics(classify_post_topics(spark, data_dir))
 
 
 # -------------------------------------------------------------- embeddings --

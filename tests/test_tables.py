@@ -93,3 +93,18 @@ def test_load_scores_rerun_replaces(spark):
     first = scores.load_scores_top_four(spark, d).count()
     assert scores.load_scores_top_four(spark, d).count() == first
     assert spark.table(f"{scores.DATABASE}.scores").count() == scores.score_rows(spark, d).count()
+
+
+def test_row_count_functions(spark):
+    from quarry.functions.udfs import register_row_count
+
+    register_row_count(spark)
+    df = spark.createDataFrame([("a",), ("a",), (None,), ("b",), (None,), (None,)], "q string").repartition(3)
+    df.createOrReplaceTempView("row_count_input")
+    direct = {r.q: r.n for r in spark.sql("SELECT q, row_count(q) AS n FROM row_count_input GROUP BY q").collect()}
+    assert direct == {"a": 2, None: 3, "b": 1}
+    merged = spark.sql(
+        "WITH p AS (SELECT row_count_partial(q) AS s FROM row_count_input GROUP BY spark_partition_id()) "
+        "SELECT value, CAST(sum(n) AS INT) AS n FROM (SELECT inline(s) FROM p) GROUP BY value"
+    )
+    assert {r.value: r.n for r in merged.collect()} == direct
