@@ -3,10 +3,9 @@
 decode -> 50 x 50 grey vectors -> centred (mean removed, not scaled) -> the top
 ``k`` eigenvectors of the pixel covariance matrix.
 
-The covariance matrix is accumulated across the cluster
-(``RowMatrix.computeCovariance``: one ``n x n`` Gramian per partition, merged
-by tree aggregation), so its size is fixed by the pixel count (2,500 x 2,500),
-not by the number of images.  Only that matrix reaches the driver, where NumPy's
+The covariance matrix is accumulated across the cluster (one Gram matrix per
+partition from a NumPy matrix product, merged by tree reduction), so its size
+is fixed by the pixel count (2,500 x 2,500), not by the number of images.  Only that matrix reaches the driver, where NumPy's
 symmetric eigensolver takes the top axes; ``ml.feature.PCA`` would instead run
 a full SVD of it on the JVM, which is far slower at this width.
 """
@@ -18,8 +17,6 @@ import logging
 import numpy as np
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.mllib.linalg import Vectors as MLlibVectors
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +66,47 @@ def center_face_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return center_vectors(face_pixel_vectors(spark, data_dir), "pixels").select("path", "centred")
 
 
+def _partial_gram(rows, chunk: int = 1024):
+    """(X^T X, column sums, row count) of one partition, built chunk by chunk so
+    a partition never holds more than ``chunk`` vectors as a matrix."""
+    gram = total = None
+    n = 0
+    buf = []
+
+    def flush():
+        nonlocal gram, total
+        x = np.asarray(buf, dtype=np.float64)
+        g, s = x.T @ x, x.sum(axis=0)
+        gram = g if gram is None else gram + g
+        total = s if total is None else total + s
+        buf.clear()
+
+    for r in rows:
+        buf.append(r[0])
+        n += 1
+        if len(buf) == chunk:
+            flush()
+    if buf:
+        flush()
+    if n:
+        yield gram, total, n
+
+
+def _add_partials(a, b):
+    return a[0] + b[0], a[1] + b[1], a[2] + b[2]
+
+
 def covariance_matrix(df: DataFrame, col: str) -> np.ndarray:
-    """Sample covariance of an ``array<double>`` column, aggregated on the cluster."""
+    """Sample covariance of an ``array<double>`` column.
+
+    Each partition contributes its Gram matrix, column sums and row count (one
+    matrix product per chunk of rows); the partial states, each ``d x d``
+    whatever the row count, are added up by a tree reduction.
+    """
     ship_package(df.sparkSession)
-    rows = df.select(col).rdd.map(lambda r: MLlibVectors.dense(r[0]))
-    return RowMatrix(rows).computeCovariance().toArray()
+    gram, total, n = df.select(col).rdd.mapPartitions(_partial_gram).treeReduce(_add_partials, depth=2)
+    mean = total / n
+    return (gram - n * np.outer(mean, mean)) / max(n - 1, 1)
 
 
 def principal_axes(cov: np.ndarray, k: int) -> np.ndarray:
