@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import fields, strict_int
 from quarry.plans.plays import top_rows_per_group
+from quarry.session import output_path
 from quarry.sources.tables import read_lines
 
 DATABASE = "quarry_scores"
@@ -31,10 +32,15 @@ def parse_scores(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def load_delimited_table(spark: SparkSession, rows: DataFrame, table: str, database: str = DATABASE) -> DataFrame:
     """Create ``database`` if missing, drop and recreate ``table`` from ``rows``.
 
-    A rerun replaces the table's rows.  The database lives under the session's
-    warehouse folder.
+    A rerun replaces the table's rows.  A new database is placed in the shared
+    folder (``spark.checkpoint.dir``), so its files are reachable by every
+    executor whatever the warehouse default; the folder is named after the
+    application, because a session-scoped catalog forgets its tables while
+    their files would remain and block a later application's first load.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    app = spark.sparkContext.applicationId
+    location = output_path(spark, "warehouse", app, f"{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
     rows.write.saveAsTable(f"{database}.{table}")
     return spark.table(f"{database}.{table}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir, duck
 from quarry.functions.hashing import murmur3_32, term_buckets
 from quarry.functions.text import filter_tokens, split_words, text_lines
-from quarry.operators.similarity import all_pairs_cosine, simhash_pairs, unit_rows
+from quarry.operators.similarity import all_pairs_cosine, unit_rows
 from quarry.plans import posts as T
 
 

@@ -1,4 +1,3 @@
-import datetime as dt
 import math
 import random
 from collections import Counter
@@ -92,7 +91,7 @@ def test_popularity_auc_close_to_full_negatives(spark):
     train, positives = R.held_out(split)
     pool = split.select("artist_id").distinct()
     users = positives.select("user_id").distinct()
-    # Every non-positive artist as negative (exact reference value, small data only).
+    # Every non-positive artist as negative: the exact value the sample estimates (small data only).
     all_negs = users.crossJoin(pool).join(positives, ["user_id", "artist_id"], "left_anti")
     full = mean_user_auc(pairwise_wins(R.popularity_scores(train, positives), R.popularity_scores(train, all_negs))).first().auc
     assert abs(sampled - full) <= 0.05 * full

@@ -1,7 +1,6 @@
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from quarry.functions.text import decoded_parent
 from quarry.operators.aggregates import column_stats
