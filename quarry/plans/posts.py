@@ -297,8 +297,21 @@ def training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized_posts(spark, data_dir).where(F.col("split") == "train").select("tokens")
 
 
-def word_vectors(spark: SparkSession, data_dir: str, partitions: int = 1) -> DataFrame:
-    model = fit_word2vec(training_tokens(spark, data_dir), partitions=partitions)
+# Training tokens per Word2Vec partition: below this a corpus trains in one
+# partition (best quality); above it, training spreads over the cluster.
+TOKENS_PER_PARTITION = 5_000_000
+
+
+def word2vec_partitions(tokens: DataFrame) -> int:
+    """Partitions for Word2Vec training, from the corpus size."""
+    n = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    cap = tokens.sparkSession.sparkContext.defaultParallelism
+    return int(max(1, min(cap, n // TOKENS_PER_PARTITION)))
+
+
+def word_vectors(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    tokens = training_tokens(spark, data_dir)
+    model = fit_word2vec(tokens, partitions=partitions or word2vec_partitions(tokens))
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
@@ -341,7 +354,7 @@ def word_synonyms(spark: SparkSession, data_dir: str, word: str | None = None, n
         if top is None:
             raise ValueError("no training tokens")
         word = top.word
-    model = fit_word2vec(tokens)
+    model = fit_word2vec(tokens, partitions=word2vec_partitions(tokens))
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     return nearest_words(vectors, word, n)
 

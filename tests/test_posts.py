@@ -186,3 +186,27 @@ def test_term_weights_for_words(spark):
     htf = HashingTF(numFeatures=1 << 18)
     assert set(rows) == {"you", "do", "we"}
     assert all(rows[w][0] == htf.indexOf(w) for w in rows)
+
+
+def test_word_neighbours_share_topics(spark):
+    d = data_dir("sf0.01")
+    tokens = T.tokenized_posts(spark, d).where("split = 'train'")
+    vectors = T.word_vectors(spark, d).persist()
+    vocab = {r.word for r in vectors.select("word").collect()}
+    topic_of = {}
+    counts = tokens.select("topic", F.explode("tokens").alias("w")).groupBy("w", "topic").count().collect()
+    best = {}
+    for r in counts:
+        if r.w in vocab and r["count"] > best.get(r.w, (0, None))[0]:
+            best[r.w] = (r["count"], r.topic)
+    topic_of = {w: t for w, (_, t) in best.items()}
+    n_topics = len({t for t in topic_of.values()})
+    frequent = sorted(vocab, key=lambda w: -best[w][0])[:30]
+    same = total = 0
+    for w in frequent:
+        for r in T.nearest_words(vectors, w, 10).collect():
+            same += topic_of[r.word] == topic_of[w]
+            total += 1
+    assert same / total > 1 / n_topics
+    with pytest.raises(ValueError):
+        T.nearest_words(vectors, "no-such-word-here", 5)
