@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -130,3 +131,29 @@ def reduce_face_images(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """Top ``k`` principal axes (2,500 x k loadings) of the centred face vectors."""
     centred = center_face_vectors(spark, data_dir)
     return principal_components(spark, centred, "centred", k)
+
+
+def project(df: DataFrame, col: str, axes: np.ndarray, out: str = "coords") -> DataFrame:
+    """Coordinates of each vector of ``col`` on the columns of ``axes`` (d x k).
+
+    The axes (bounded by d x k, here 2,500 x 10) travel with the UDF; each Arrow
+    batch is projected with one matrix product.
+    """
+    ship_package(df.sparkSession)
+    basis = np.ascontiguousarray(axes, dtype=np.float64)
+
+    @F.pandas_udf("array<double>")
+    def _coords(vectors: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        return pd.Series(list(np.stack(vectors.to_numpy()) @ basis))
+
+    return df.withColumn(out, _coords(F.col(col)))
+
+
+def face_projection(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``(path, coords)``: each decodable face's coordinates on the top ``k``
+    principal axes of the centred face vectors."""
+    centred = center_face_vectors(spark, data_dir)
+    axes = principal_axes(covariance_matrix(centred, "centred"), k)
+    return project(centred, "centred", axes).select("path", "coords")

@@ -103,3 +103,15 @@ def test_face_jobs_on_tables(spark):
             assert abs(abs(vecs_np[:, order[c]] @ m[:, c]) - 1) < 1e-6
         lead = m[np.argmax(np.abs(m[:, c])), c]
         assert lead > 0
+
+
+def test_face_projection_matches_numpy(spark):
+    d = data_dir("sf0.01")
+    centred = {r.path: np.array(r.centred) for r in faces.center_face_vectors(spark, d).collect()}
+    axes = np.zeros((2500, 10))
+    for r in faces.reduce_face_images(spark, d).collect():
+        axes[r.feature, r.component] = r.loading
+    got = {r.path: np.array(r.coords) for r in faces.face_projection(spark, d).collect()}
+    assert got.keys() == centred.keys()
+    for p, x in centred.items():
+        assert np.allclose(got[p], x @ axes, atol=1e-6)
