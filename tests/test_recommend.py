@@ -153,3 +153,31 @@ def test_grid_structure_on_small_grid(spark):
     assert len(rows) == 3 and sum(r.rank is None for r in rows) == 1
     assert all(0 <= r.auc <= 1 for r in rows)
     assert [r.auc for r in rows] == sorted((r.auc for r in rows), reverse=True)
+
+
+def test_bulk_recommendations_match_brute_force(spark):
+    model = R.fit_implicit_als(_planted(spark), rank=4, iterations=5, reg=0.1, alpha=10.0)
+    users = spark.createDataFrame([(u,) for u in range(1, 41)], "user_id long")
+    got = {}
+    for r in R.recommend_for_users(model, users, 5).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.artist_id, r.score))
+    uf = {r.id: r.features for r in model.userFactors.collect()}
+    items = [(r.id, r.features) for r in model.itemFactors.collect()]
+    for u, recs in got.items():
+        scored = sorted(((-sum(a * b for a, b in zip(uf[u], f)), i) for i, f in items))[:5]
+        assert [a for _, a, _ in sorted(recs)] == [i for _, i in scored]
+    assert len(got) == 40
+
+
+def test_bulk_recommendations_break_ties_by_artist(spark):
+    from types import SimpleNamespace
+
+    # Made-up factors: artists 30, 10, 20 and 40 score the same for user 1.
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id int, features array<float>")
+    items = spark.createDataFrame(
+        [(30, [2.0, 0.0]), (10, [2.0, 1.0]), (20, [2.0, 5.0]), (40, [2.0, 3.0]), (5, [1.0, 9.0]), (7, [0.5, 0.0])],
+        "id int, features array<float>",
+    ).repartition(3)
+    model = SimpleNamespace(userFactors=users, itemFactors=items)
+    got = sorted((r.user_id, r.rank, r.artist_id) for r in R.recommend_for_users(model, users.selectExpr("id AS user_id"), 3).collect())
+    assert got == [(1, 1, 10), (1, 2, 20), (1, 3, 30), (2, 1, 5), (2, 2, 20), (2, 3, 40)]
