@@ -12,12 +12,14 @@ def lines(spark, xs):
 
 
 def test_parse_id_names_fixture(spark):
+    # Made-up catalogue lines, including malformed ones.
     df = lines(spark, ["1\t Ada ", "2", "x\tB", "3\t", "4\tC\tD", "4\tC\tD", "+5\tE", " 6\tF", "99999999999\tG"])
     got = sorted(tuple(r) for r in P.parse_id_names(df).collect())
     assert got == [(1, "Ada"), (3, ""), (4, "C\tD"), (5, "E")]
 
 
 def test_alias_fixture_and_quarantine(spark):
+    # Made-up alias lines, including malformed ones.
     df = lines(spark, ["5\t6", "6\t7", "\t9", "8\t1x", "8\t3", "8\t4", "9"])
     cands = P.alias_candidates(df)
     got = sorted(tuple(r) for r in P.alias_map(cands).collect())
@@ -27,6 +29,7 @@ def test_alias_fixture_and_quarantine(spark):
 
 
 def test_resolve_aliases_is_one_hop(spark):
+    # Made-up plays and aliases.
     plays = spark.createDataFrame([(1, 5, 2), (1, 6, 3), (1, 7, 4)], "user_id long, artist_id long, play_count int")
     amap = spark.createDataFrame([(5, 6), (6, 7)], "alias_id long, canonical_id long")
     got = sorted(tuple(r) for r in P.resolve_aliases(plays, amap).select("user_id", "artist_id", "play_count").collect())

@@ -33,6 +33,7 @@ def test_tokenizer_fixtures(spark):
 
 
 def test_tokenize_and_idf_fixture(spark):
+    # Made-up documents.
     docs = spark.createDataFrame(
         [("d1", "train", "The puck, PUCK ice game x 3rd"), ("d2", "train", "puck ice game once"),
          ("d3", "train", "pixel pixel game"), ("d4", "test", "puck once unseen")],
@@ -69,6 +70,7 @@ def test_text_lines_rule(spark):
 
 
 def test_metrics_fixture(spark):
+    # Made-up labels and predictions.
     preds = spark.createDataFrame([("0", "0"), ("0", "0"), ("0", "1"), ("1", "1")], "label string, prediction string")
     row = T.classifier_metrics(preds).first()
     assert row.accuracy == pytest.approx(0.75)

@@ -12,6 +12,7 @@ from quarry.plans import recommend as R
 
 
 def test_auc_fixture(spark):
+    # Made-up scores.
     pos = spark.createDataFrame([(1, 0.9), (1, 0.5), (2, 0.2), (3, 0.8)], "user_id long, score double")
     neg = spark.createDataFrame([(1, 0.5), (1, 0.1), (2, 0.7)], "user_id long, score double")
     wins = {r.user_id: (r.correct, r.total) for r in pairwise_wins(pos, neg).collect()}

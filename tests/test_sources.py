@@ -10,6 +10,7 @@ from test_faces import encode_png
 
 
 def test_text_and_whole_files(spark, tmp_path):
+    # Made-up files in a scratch folder.
     root = tmp_path / "corpus"
     for label, name, text in [("sport", "1", "puck ice\ngame\n"), ("a+b c", "2", "x"), ("sport", "_3", "hidden")]:
         (root / label).mkdir(parents=True, exist_ok=True)
@@ -33,6 +34,7 @@ def test_spark_image_source(spark, tmp_path):
 
 
 def test_json_delimited_views_rows(spark, tmp_path):
+    # Made-up records in scratch files.
     p = tmp_path / "people.json"
     p.write_text('{"name": "Ann", "age": 6}\n{"name": "Bo"}\n')
     people = files.scan_json(spark, str(p), "name string, age long")

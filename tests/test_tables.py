@@ -5,6 +5,7 @@ from quarry.plans import people, purchases, scores, search
 
 
 def test_sales_fixture(spark):
+    # Made-up sale records.
     rows = [
         ("2016-3-28", 2, "a.example", 1210), ("2016-3-22", 2, "b.example", 1850),
         ("2016-3-26", 3, "c.example", 1270), ("2016-3-24", 1, "d.example", 1260),
@@ -22,6 +23,7 @@ def test_sales_fixture(spark):
 
 
 def test_score_fixtures(spark):
+    # Made-up score lines, including malformed ones.
     lines = spark.createDataFrame([(x,) for x in ["a 9", "a 8", "a 7", "a 7", "a 7", "b x", "c", "d 4 extra", "", "e  3"]], "line string")
     parsed = scores.parse_scores(lines)
     assert sorted(parsed.collect(), key=str) == sorted(
@@ -33,6 +35,7 @@ def test_score_fixtures(spark):
 
 
 def test_person_fixtures(spark):
+    # Made-up person lines, including malformed ones.
     lines = spark.createDataFrame([(x,) for x in ["1,Ann,6", "2, Bo,7", "3,Cy,10", "4,Di,7.5", "5,Ed,x", "6,Fy", ""]], "line string")
     typed, bad = people.parse_typed_records(lines)
     assert sorted(r.id for r in people.filter_threshold(typed, "age", 7, True).collect()) == [2, 3]
