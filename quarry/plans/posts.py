@@ -32,7 +32,7 @@ from quarry.functions.hashing import DEFAULT_NUM_FEATURES, hash_bucket
 from quarry.functions.text import (
     corpus_tokens,
     filter_tokens,
-    path_component,
+    label_from_path,
     split_words,
     text_lines,
     whitespace_words,
@@ -53,7 +53,7 @@ def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = F.split(F.col("path"), "/", -1)
     at = F.array_position(parts, "corpus").cast("int")
     split = F.when(at > 0, F.get(parts, at))
-    return posts.select("path", "text", split.alias("split"), path_component("path", -2).alias("topic"))
+    return posts.select("path", "text", split.alias("split"), label_from_path("path").alias("topic"))
 
 
 def post_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def term_frequencies(
     )
 
 
-def idf_table(train_tf: DataFrame, n_train_docs, key: str = "path") -> DataFrame:
+def idf_table(train_tf: DataFrame, n_train_docs) -> DataFrame:
     """``(bucket, idf)`` with idf = ln((m + 1) / (df + 1)) for buckets seen in training.
 
     ``n_train_docs`` (m) counts training documents with no tokens too.  At most
@@ -297,21 +297,18 @@ def training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized_posts(spark, data_dir).where(F.col("split") == "train").select("tokens")
 
 
-# Training tokens per Word2Vec partition: below this a corpus trains in one
-# partition (best quality); above it, training spreads over the cluster.
-TOKENS_PER_PARTITION = 5_000_000
-
-
-def word2vec_partitions(tokens: DataFrame) -> int:
-    """Partitions for Word2Vec training, from the corpus size."""
-    n = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    cap = tokens.sparkSession.sparkContext.defaultParallelism
-    return int(max(1, min(cap, n // TOKENS_PER_PARTITION)))
+def word2vec_partitions(spark: SparkSession, data_dir: str) -> int:
+    """Partitions for Word2Vec training: the number of input splits of the posts
+    table (a file listing, no pass over the data), capped by the cluster's
+    parallelism.  A small corpus is one split and trains in one partition
+    (best quality); a large one spreads training over the cluster."""
+    splits = read_table(spark, data_dir, "posts").rdd.getNumPartitions()
+    return int(max(1, min(spark.sparkContext.defaultParallelism, splits)))
 
 
 def word_vectors(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     tokens = training_tokens(spark, data_dir)
-    model = fit_word2vec(tokens, partitions=partitions or word2vec_partitions(tokens))
+    model = fit_word2vec(tokens, partitions=partitions or word2vec_partitions(spark, data_dir))
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
@@ -354,7 +351,7 @@ def word_synonyms(spark: SparkSession, data_dir: str, word: str | None = None, n
         if top is None:
             raise ValueError("no training tokens")
         word = top.word
-    model = fit_word2vec(tokens, partitions=word2vec_partitions(tokens))
+    model = fit_word2vec(tokens, partitions=word2vec_partitions(spark, data_dir))
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     return nearest_words(vectors, word, n)
 

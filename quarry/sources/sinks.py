@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,7 +31,3 @@ def write_text(lines: Column | str, df: DataFrame, path: str) -> None:
     """Write one text line per row (the string column ``lines``), replacing ``path``."""
     col = F.col(lines) if isinstance(lines, str) else lines
     df.select(col.alias("value")).write.mode("overwrite").text(path)
-
-
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,7 +84,6 @@ def test_approx_quantiles_within_rank_bound(spark):
     n = len(vals)
     rows = P.approx_play_count_quantiles(spark, d).collect()
     assert [r.p for r in rows] == [0.5, 0.9, 0.99]
-    import math
     for r in rows:
         first = vals.index(r.value) + 1
         last = n - vals[::-1].index(r.value)

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir, duck
 from quarry.functions.hashing import murmur3_32, term_buckets
 from quarry.functions.text import filter_tokens, split_words, text_lines
-from quarry.operators.similarity import all_pairs_cosine, unit_rows
+from quarry.operators.similarity import all_pairs_cosine, cosine_for_pairs, unit_rows
 from quarry.plans import posts as T
 
 
@@ -19,7 +20,6 @@ def test_murmur_matches_hashing_tf(spark):
     words = ["", "a", "ab", "abc", "abcd", "abcde", "puck", "hockey", "the", "café", "日本語", "x" * 37]
     words += ["".join(rng.choice("abcdefghijklmnopqrstuvwxyzé_") for _ in range(rng.randint(1, 30))) for _ in range(300)]
     htf = HashingTF(numFeatures=1 << 18)
-    import pandas as pd
     got = term_buckets(pd.Series(words), 1 << 18).tolist()
     assert got == [htf.indexOf(w) for w in words]
     assert murmur3_32([b""]).tolist() == [int(np.int32(np.uint32(0x087FCD5C)))]
@@ -55,8 +55,6 @@ def test_tokenize_and_idf_fixture(spark):
         word_idf[word] = row.weight / row.tf
     assert word_idf == pytest.approx({"puck": 0.287682, "ice": 0.287682, "pixel": 0.693147, "game": 0.0, "unseen": 1.386294}, abs=1e-6)
     units = unit_rows(w.where("path != 'd4'"), doc="path", feature="bucket")
-    pairs = T.cosine_for_pairs if hasattr(T, "cosine_for_pairs") else None
-    from quarry.operators.similarity import cosine_for_pairs
     cand = spark.createDataFrame([("d1", "d2"), ("d1", "d3")], "doc_a string, doc_b string")
     cos = {(r.doc_a, r.doc_b): r.cosine for r in cosine_for_pairs(cand, units).collect()}
     assert cos[("d1", "d2")] == pytest.approx(0.948683, abs=1e-6)
@@ -93,7 +91,6 @@ def test_text_jobs_match_sql(spark, sf):
 def _brute_weights(spark, d):
     """TF-IDF rows recomputed in plain Python from the job's tokens."""
     toks = {r.path: (r.split, r.tokens) for r in T.tokenized_posts(spark, d).collect()}
-    import pandas as pd
     vocab = sorted({t for _, ts in toks.values() for t in ts})
     # Buckets of the distinct tokens; test_murmur_matches_hashing_tf ties them to HashingTF.
     bucket = dict(zip(vocab, term_buckets(pd.Series(vocab, dtype=object), 1 << 18).tolist()))

@@ -111,3 +111,13 @@ def test_row_count_functions(spark):
         "SELECT value, CAST(sum(n) AS INT) AS n FROM (SELECT inline(s) FROM p) GROUP BY value"
     )
     assert {r.value: r.n for r in merged.collect()} == direct
+
+
+def test_scalar_udf_registration(spark):
+    from quarry.functions.udfs import register_code_point_length, register_scalar_udf
+
+    register_scalar_udf(spark, "shout", lambda s: s.str.upper(), "string")
+    register_scalar_udf(spark, "twice", lambda x: None if x is None else 2 * x, "int", vectorized=False)
+    register_code_point_length(spark)
+    row = spark.sql("SELECT shout('héllo') AS a, twice(21) AS b, code_point_length('héllo') AS c, code_point_length(NULL) AS d").first()
+    assert tuple(row) == ("HÉLLO", 42, 5, None)
