@@ -160,11 +160,16 @@ def tf_idf(tf: DataFrame, idf: DataFrame, n_train_docs) -> DataFrame:
     )
 
 
+def training_post_count(spark: SparkSession, data_dir: str):
+    """Scalar column: the number of training posts, read from the paths alone."""
+    return training_posts(spark, data_dir).select("path").agg(F.count("*")).scalar()
+
+
 def post_weights(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(path, split, bucket, tf, weight)`` for every post's buckets."""
     toks = tokenized_posts(spark, data_dir)
     tf = term_frequencies(toks, "path", num_features, keep=("split",))
-    m = toks.where(F.col("split") == "train").agg(F.count("*")).scalar()
+    m = training_post_count(spark, data_dir)
     idf = idf_table(tf.where(F.col("split") == "train"), m)
     return tf_idf(tf, idf, m).select("path", "split", "bucket", "tf", "weight")
 
@@ -183,7 +188,7 @@ def term_weights(spark: SparkSession, data_dir: str, words, num_features: int =
     on the training posts."""
     toks = tokenized_posts(spark, data_dir).where(F.col("split") == "train")
     tf = term_frequencies(toks.select("path", "tokens"), "path", num_features)
-    m = toks.agg(F.count("*")).scalar()
+    m = training_post_count(spark, data_dir)
     idf = idf_table(tf, m)
     given = spark.createDataFrame([(w,) for w in words], "word string").select(
         "word", hash_bucket("word", num_features).alias("bucket")
