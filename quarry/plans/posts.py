@@ -348,20 +348,27 @@ def nearest_words(vectors: DataFrame, word: str, n: int = 20) -> DataFrame:
 
 def word_synonyms(spark: SparkSession, data_dir: str, word: str | None = None, n: int = 20) -> DataFrame:
     """Nearest words in the learned embedding; the default word is the most
-    frequent training token (ties by smaller word)."""
-    tokens = training_tokens(spark, data_dir)
-    if word is None:
-        top = (
-            tokens.select(F.explode("tokens").alias("word"))
-            .groupBy("word")
-            .count()
-            .orderBy(F.col("count").desc(), F.col("word").asc())
-            .first()
-        )
-        if top is None:
-            raise ValueError("no training tokens")
-        word = top.word
-    model = fit_word2vec(tokens, partitions=word2vec_partitions(spark, data_dir))
+    frequent training token (ties by smaller word).
+
+    The training tokens feed both the word count and the fit, so they are kept
+    (memory, then disk) until the model exists; the result reads only the model.
+    """
+    tokens = training_tokens(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if word is None:
+            top = (
+                tokens.select(F.explode("tokens").alias("word"))
+                .groupBy("word")
+                .count()
+                .orderBy(F.col("count").desc(), F.col("word").asc())
+                .first()
+            )
+            if top is None:
+                raise ValueError("no training tokens")
+            word = top.word
+        model = fit_word2vec(tokens, partitions=word2vec_partitions(spark, data_dir))
+    finally:
+        tokens.unpersist()
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     return nearest_words(vectors, word, n)
 
