@@ -108,10 +108,10 @@ def tokenize(
     # Membership is tested against the smaller of the post's rare list and its
     # kept list (array_except is hash-based), so a junk post whose tokens are
     # nearly all rare does not cost tokens x rare comparisons.
-    rare = F.coalesce(F.col("rare"), F.array().cast("array<string>"))
-    kept = F.array_except(F.array_distinct("tokens"), rare)
-    filtered = F.when(F.size(rare) == 0, F.col("tokens")).when(
-        F.size(rare) <= F.size(kept), F.filter("tokens", lambda t: ~F.array_contains(rare, t))
+    listed = F.coalesce(F.col("rare"), F.array().cast("array<string>"))
+    kept = F.array_except(F.array_distinct("tokens"), listed)
+    filtered = F.when(F.size(listed) == 0, F.col("tokens")).when(
+        F.size(listed) <= F.size(kept), F.filter("tokens", lambda t: ~F.array_contains(listed, t))
     ).otherwise(F.filter("tokens", lambda t: F.array_contains(kept, t)))
     return base.join(hits, key, "left").select(key, *keep, filtered.alias("tokens"))
 
