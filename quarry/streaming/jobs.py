@@ -170,8 +170,10 @@ def stream_hourly_artist_plays(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hourly play totals per artist over event time.  An hour is emitted once
-    the watermark (latest event time minus ``lateness``) passes its end; rows
-    arriving later than that are dropped.  Returns the hours emitted so far."""
+    the watermark (latest event time minus ``lateness``) passes its end.  Rows
+    older than the watermark a previous batch closed with are dropped (Spark
+    compares arriving rows with that watermark, so a row is dropped at the
+    latest one batch after it falls behind).  Returns the hours emitted so far."""
     stream, src = _plays_stream(spark, data_dir, source, max_files_per_trigger)
     out = _out(spark, "hourly_artist_plays", src, out_dir)
     rated = resolve_aliases(stream.where(valid_play()), aliases(spark, data_dir))

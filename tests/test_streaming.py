@@ -97,3 +97,27 @@ def test_hourly_windows_close_after_lateness(spark, tmp_path):
     assert all(r.plays <= exact[(r.hour_start, r.artist_id)] for r in hours)
     matched = sum(r.plays == exact[(r.hour_start, r.artist_id)] for r in hours)
     assert matched >= 0.9 * len(hours)
+
+
+def test_hourly_windows_drop_rows_beyond_lateness(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up plays in three arriving files; artist ids are not aliases.
+    d = str(tmp_path / "tables")
+    spark.createDataFrame([("1\t2",)], "line string").write.parquet(f"{d}/alias_lines.parquet")
+    schema = "user_id bigint, artist_id bigint, play_count int, logged_at timestamp_ntz"
+    files = [
+        [(1, 7, 3, dt.datetime(2005, 3, 1, 10, 15)), (1, 7, 4, dt.datetime(2005, 3, 1, 12, 30))],
+        # Watermark now 11:30; 11:45 is on time.
+        [(2, 7, 5, dt.datetime(2005, 3, 1, 11, 45)), (3, 7, 1, dt.datetime(2005, 3, 1, 14, 5))],
+        # 10:50 is older than the watermark the previous batch closed with: dropped.
+        [(2, 7, 6, dt.datetime(2005, 3, 1, 10, 50))],
+    ]
+    src = str(tmp_path / "in")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/b{i}")
+    got = J.stream_hourly_artist_plays(
+        spark, d, "1 hour", str(tmp_path / "out"), source=f"{src}/*/*.parquet", max_files_per_trigger=1
+    ).collect()
+    hours = {r.hour_start.hour: r.plays for r in got}
+    assert hours == {10: 3, 11: 5, 12: 4}
