@@ -13,13 +13,25 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     non-null values, the deviation being the population one (divide by n).
 
     All columns are profiled in a single aggregation pass, then unpivoted.
+    Integer columns use exact sums (n, sum x, sum x^2 as decimals) and round
+    once at the end: mean = sum / n, variance = (n sum x^2 - (sum x)^2) / n^2,
+    so the figures do not depend on partitioning or summation order.
     """
+    types = dict(df.dtypes)
     aggs = []
     for i, c in enumerate(cols):
+        if types[c] in ("tinyint", "smallint", "int", "bigint"):
+            x = F.col(c).cast("decimal(38,0)")
+            total, squares, n = F.sum(x), F.sum(x * x), F.count(c).cast("decimal(38,0)")
+            mean = total.cast("double") / n.cast("double")
+            var = (n * squares - total * total).cast("double") / (n * n).cast("double")
+            sd = F.sqrt(var)
+        else:
+            mean, sd = F.avg(c), F.stddev_pop(c)
         aggs += [
             F.count(c).alias(f"n{i}"),
-            F.avg(c).alias(f"mean{i}"),
-            F.stddev_pop(c).alias(f"sd{i}"),
+            mean.alias(f"mean{i}"),
+            sd.alias(f"sd{i}"),
             F.min(c).cast("double").alias(f"lo{i}"),
             F.max(c).cast("double").alias(f"hi{i}"),
         ]

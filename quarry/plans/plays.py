@@ -319,11 +319,20 @@ ARTIST_PLAY_TOTALS_SQL = _RATINGS_SQL + (
 )
 
 PLAY_ID_STATS_SQL = """
-SELECT 'user_id' AS column, count(user_id) AS n, avg(user_id) AS mean, stddev_pop(user_id) AS stdev,
-       CAST(min(user_id) AS DOUBLE) AS min, CAST(max(user_id) AS DOUBLE) AS max FROM plays
+WITH s AS (
+  SELECT count(user_id) AS nu, sum(CAST(user_id AS HUGEINT)) AS su, sum(CAST(user_id AS HUGEINT) * user_id) AS qu,
+         min(user_id) AS lu, max(user_id) AS hu,
+         count(artist_id) AS na, sum(CAST(artist_id AS HUGEINT)) AS sa, sum(CAST(artist_id AS HUGEINT) * artist_id) AS qa,
+         min(artist_id) AS la, max(artist_id) AS ha
+  FROM plays
+)
+SELECT 'user_id' AS column, nu AS n, CAST(su AS DOUBLE) / CAST(nu AS DOUBLE) AS mean,
+       sqrt(CAST(nu * qu - su * su AS DOUBLE) / CAST(CAST(nu AS HUGEINT) * nu AS DOUBLE)) AS stdev,
+       CAST(lu AS DOUBLE) AS min, CAST(hu AS DOUBLE) AS max FROM s
 UNION ALL
-SELECT 'artist_id', count(artist_id), avg(artist_id), stddev_pop(artist_id),
-       CAST(min(artist_id) AS DOUBLE), CAST(max(artist_id) AS DOUBLE) FROM plays
+SELECT 'artist_id', na, CAST(sa AS DOUBLE) / CAST(na AS DOUBLE),
+       sqrt(CAST(na * qa - sa * sa AS DOUBLE) / CAST(CAST(na AS HUGEINT) * na AS DOUBLE)),
+       CAST(la AS DOUBLE), CAST(ha AS DOUBLE) FROM s
 """
 
 DISTINCT_ARTISTS_PLAYED_SQL = _RATINGS_SQL + "SELECT DISTINCT artist_id FROM ratings"

@@ -48,7 +48,7 @@ def test_play_jobs_match_sql(spark, sf):
     assert_same_rows(P.alias_name_pairs(spark, d), con, P.ALIAS_NAME_PAIRS_SQL)
     assert_same_rows(P.ingest_plays(spark, d), con, P.INGEST_PLAYS_SQL)
     assert_same_rows(P.artist_play_totals(spark, d), con, P.ARTIST_PLAY_TOTALS_SQL)
-    assert_same_rows(P.play_id_stats(spark, d), con, P.PLAY_ID_STATS_SQL, digits=4)
+    assert_same_rows(P.play_id_stats(spark, d), con, P.PLAY_ID_STATS_SQL, digits=9)
     assert_same_rows(P.distinct_artists_played(spark, d), con, P.DISTINCT_ARTISTS_PLAYED_SQL)
     assert_same_rows(P.first_hundred_users(spark, d), con, P.FIRST_HUNDRED_USERS_SQL)
     assert_same_rows(P.top_listeners_per_artist(spark, d), con, P.TOP_LISTENERS_PER_ARTIST_SQL)
