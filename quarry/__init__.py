@@ -14,6 +14,8 @@ Layout:
 * ``quarry.plans``     -- the jobs themselves, each ``job(spark, data_dir, ...)``.
 * ``quarry.streaming`` -- Structured Streaming versions of the ingestion and
   running-total jobs.
+* ``quarry.jobs``      -- the catalogue of job names; ``python -m quarry JOB DIR``
+  runs one of them.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "jobs", "operators", "plans", "sources", "streaming"]
