@@ -19,6 +19,7 @@ from quarry.jobs import JOBS
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="python -m quarry", description="Run one quarry job.")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder of <table>.parquet inputs")

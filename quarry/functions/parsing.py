@@ -23,6 +23,7 @@ OUTER_SPACE_PATTERN = r"\A +| +\z"
 
 
 def to_col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -51,6 +51,7 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The distinct values of ``col``."""
     return df.select(col).distinct()
 
 

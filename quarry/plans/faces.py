@@ -32,6 +32,7 @@ HEIGHT = 50
 
 
 def decoded_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, width, height, channels, data)`` for every face file; -1 sizes and null data when undecodable."""
     files = read_table(spark, data_dir, "face_files").select("path", "content")
     return files.select("path", decode_image("content").alias("img")).select(
         "path", "img.width", "img.height", "img.channels", "img.data"
@@ -53,6 +54,7 @@ def image_vectors(decoded: DataFrame, width: int = WIDTH, height: int = HEIGHT)
 
 
 def face_pixel_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, pixels)``: every decodable face as a 50 x 50 grey vector of 2,500 doubles."""
     return image_vectors(decoded_faces(spark, data_dir))
 
 
@@ -64,6 +66,7 @@ def center_vectors(df: DataFrame, col: str, out: str = "centred") -> DataFrame:
 
 
 def center_face_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, centred)``: face vectors minus each pixel position's mean, not scaled."""
     return center_vectors(face_pixel_vectors(spark, data_dir), "pixels").select("path", "centred")
 
 

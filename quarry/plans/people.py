@@ -48,6 +48,7 @@ def filter_numeric_string(df: DataFrame, col: str, bound: float = 7) -> DataFram
 
 
 def format_person(id_col: Column, name_col: Column, age_col: Column) -> Column:
+    """Text rendering ``id:..., name:..., age:...`` of a person row."""
     return F.format_string("id:%s, name:%s, age:%s", id_col, name_col, age_col)
 
 
@@ -77,11 +78,13 @@ def parse_typed_records(lines: DataFrame, line_col: str = "line") -> tuple[DataF
 
 
 def filter_threshold(df: DataFrame, col: str, bound, inclusive: bool = True) -> DataFrame:
+    """Rows whose ``col`` is at least ``bound`` (``inclusive``) or above it."""
     c = F.col(col)
     return df.where(c >= F.lit(bound) if inclusive else c > F.lit(bound))
 
 
 def typed_people(spark: SparkSession, data_dir: str, bound: int = 7, inclusive: bool = False) -> DataFrame:
+    """Typed people whose age passes the bound."""
     records, _ = parse_typed_records(read_lines(spark, data_dir, "person_lines"))
     return filter_threshold(records, "age", bound, inclusive)
 
@@ -106,6 +109,7 @@ def row_to_map(cols: list[str]) -> Column:
 
 
 def person_field_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id, fields)``: each typed person as a map from field name to text value."""
     people = typed_people(spark, data_dir)
     return people.select("id", row_to_map(["id", "name", "age"]).alias("fields"))
 

@@ -77,10 +77,12 @@ def alias_map(candidates: DataFrame) -> DataFrame:
 
 
 def artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed ``(artist_id, name)`` catalogue rows."""
     return parse_id_names(read_lines(spark, data_dir, "artist_lines"))
 
 
 def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alias map: one ``(alias_id, canonical_id)`` per alias."""
     return alias_map(alias_candidates(read_lines(spark, data_dir, "alias_lines")))
 
 
@@ -168,6 +170,7 @@ def item_popularity(rated: DataFrame) -> DataFrame:
 
 
 def artist_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(artist_id, total)``: summed play counts per canonical artist."""
     return item_popularity(ratings(spark, data_dir))
 
 
@@ -177,14 +180,17 @@ def play_id_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_artists_played(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(artist_id)``: every distinct artist of the ratings."""
     return distinct_values(ratings(spark, data_dir), "artist_id")
 
 
 def smallest_users(rated: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` smallest distinct user ids, ascending."""
     return rated.select("user_id").distinct().orderBy("user_id").limit(n)
 
 
 def first_hundred_users(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """``(user_id)``: the hundred smallest user ids of the ratings."""
     return smallest_users(ratings(spark, data_dir), n)
 
 

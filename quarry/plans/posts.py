@@ -58,10 +58,12 @@ def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, split, topic)`` of every post."""
     return labelled_posts(spark, data_dir).select("path", "split", "topic")
 
 
 def training_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts of the training split."""
     return labelled_posts(spark, data_dir).where(F.col("split") == "train")
 
 
@@ -77,14 +79,17 @@ def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def corpus_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(token, n)``: word-piece occurrences over the training posts."""
     return token_counts(training_posts(spark, data_dir))
 
 
 def rare_tokens(counts: DataFrame, min_count: int = 2) -> DataFrame:
+    """``(token)``: tokens counted fewer than ``min_count`` times."""
     return counts.where(F.col("n") < min_count).select("token")
 
 
 def rare_training_tokens(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
+    """``(token)``: training tokens occurring fewer than ``min_count`` times."""
     return rare_tokens(corpus_token_counts(spark, data_dir), min_count)
 
 
@@ -124,6 +129,7 @@ def tokenized_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, tokens)``: every post's filtered tokens, order and repeats kept."""
     return tokenized_posts(spark, data_dir).select("path", "tokens")
 
 
@@ -176,11 +182,13 @@ def post_weights(spark: SparkSession, data_dir: str, num_features: int = DEFAULT
 
 
 def post_term_frequencies(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``(path, bucket, tf)``: hashed term counts of every post."""
     toks = tokenized_posts(spark, data_dir).select("path", "tokens")
     return term_frequencies(toks, "path", num_features)
 
 
 def post_tf_idf(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``(path, bucket, weight)``: TF-IDF weights, document frequencies from training posts."""
     return post_weights(spark, data_dir, num_features).select("path", "bucket", "weight")
 
 
@@ -200,6 +208,7 @@ def term_weights(spark: SparkSession, data_dir: str, words, num_features: int =
 
 
 def term_weights_for_words(spark: SparkSession, data_dir: str, words=("you", "do", "we")) -> DataFrame:
+    """TF-IDF weights of the given words as one document (default: you, do, we)."""
     return term_weights(spark, data_dir, list(words))
 
 
@@ -215,6 +224,7 @@ def index_labels(df: DataFrame, col: str = "topic") -> DataFrame:
 
 
 def topic_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(topic, label_index)``: training topics numbered from 0 in code-point order."""
     return index_labels(training_posts(spark, data_dir).select("topic"))
 
 
@@ -279,6 +289,7 @@ def classifier_metrics(predictions: DataFrame, label: str = "label", prediction:
 
 
 def topic_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: accuracy and class-weighted F1 of the topic classifier."""
     return classifier_metrics(classify_post_topics(spark, data_dir))
 
 
@@ -304,6 +315,7 @@ def fit_word2vec(tokens: DataFrame, seed: int = 42, vector_size: int = 100, wind
 
 
 def training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(tokens)`` of the training posts, one row per post."""
     return tokenized_posts(spark, data_dir).where(F.col("split") == "train").select("tokens")
 
 
@@ -317,6 +329,7 @@ def word2vec_partitions(spark: SparkSession, data_dir: str) -> int:
 
 
 def word_vectors(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """``(word, vector)``: Word2Vec embeddings (size 100) of the training tokens."""
     tokens = training_tokens(spark, data_dir)
     model = fit_word2vec(tokens, partitions=partitions or word2vec_partitions(spark, data_dir))
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
@@ -441,6 +454,7 @@ def sample_topic_posts(
 # ----------------------------------------------------------- near duplicates --
 
 def post_unit_vectors(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``(doc, feature, u)``: every post's TF-IDF vector scaled to unit length."""
     return unit_rows(post_weights(spark, data_dir, num_features), doc="path", feature="bucket", weight="weight")
 
 

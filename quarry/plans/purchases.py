@@ -51,6 +51,7 @@ def group_sum(df: DataFrame, keys: list[str], col: str, alias: str) -> DataFrame
 
 
 def daily_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(day, total)``: summed amounts per day, null days as one group."""
     return group_sum(purchases(spark, data_dir), ["day"], "amount", "total")
 
 
@@ -65,6 +66,7 @@ def filtered_sum(df: DataFrame, col: str, **equals) -> DataFrame:
 def buyer_day_purchase_total(
     spark: SparkSession, data_dir: str, buyer: int = 1, day: str = "2016-3-24"
 ) -> DataFrame:
+    """One row: the summed amounts of one buyer on one day (text day)."""
     return filtered_sum(purchases(spark, data_dir), "amount", buyer_id=buyer, day=day)
 
 
@@ -74,6 +76,7 @@ def top_row(df: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def largest_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single purchase with the largest amount, ties broken by day, buyer and url."""
     order = [
         F.col("amount").desc(),
         F.col("day").asc_nulls_first(),
@@ -90,14 +93,17 @@ def rows_at_max(df: DataFrame, col: str) -> DataFrame:
 
 
 def purchases_at_max_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase tied at the largest amount."""
     return rows_at_max(purchases(spark, data_dir), "amount").select(*PURCHASE_COLUMNS)
 
 
 def group_max(df: DataFrame, keys: list[str], col: str, alias: str) -> DataFrame:
+    """The largest ``col`` per key."""
     return df.groupBy(*keys).agg(F.max(col).alias(alias))
 
 
 def max_amount_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(day, max_amount)``: the largest amount per day."""
     return group_max(purchases(spark, data_dir), ["day"], "amount", "max_amount")
 
 

@@ -53,6 +53,7 @@ def save_as_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded ``(name, score)`` rows of the score lines."""
     return parse_scores(read_lines(spark, data_dir, "score_lines"))
 
 
@@ -82,10 +83,12 @@ def top_values_padded(df: DataFrame, key: str, col: str, n: int = 5) -> DataFram
 
 
 def top_five_scores_per_name(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """``(name, scores)``: each name's five highest scores, descending."""
     return top_values_per_group(score_rows(spark, data_dir), "name", "score", n)
 
 
 def top_five_scores_padded(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """``(name, scores)``: five slots per name, padded with nulls."""
     return top_values_padded(score_rows(spark, data_dir), "name", "score", n)
 
 

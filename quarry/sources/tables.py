@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Path of ``table`` under ``data_dir``."""
     return os.path.join(data_dir, f"{table}.parquet")
 
 

@@ -67,6 +67,7 @@ def run_until_drained(query) -> None:
 
 
 def start(df: DataFrame, out: str, on_batch, mode: str = "append"):
+    """Start ``df`` as an ``availableNow`` stream handing each batch to ``on_batch``."""
     return (
         df.writeStream.outputMode(mode)
         .foreachBatch(on_batch)
