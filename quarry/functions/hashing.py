@@ -100,29 +100,3 @@ def hash_bucket(term: str | Column, num_features: int = DEFAULT_NUM_FEATURES) ->
         return term_buckets(terms, num_features)
 
     return _bucket(F.col(term) if isinstance(term, str) else term)
-
-
-def array_buckets(arrays: pd.Series, num_features: int) -> pd.Series:
-    """Bucket arrays for a Series of term arrays: all terms of the batch are
-    flattened, each distinct term hashed once, and the buckets split back."""
-    lengths = np.fromiter((0 if a is None else len(a) for a in arrays), dtype=np.int64, count=len(arrays))
-    flat = [t for a in arrays if a is not None for t in a]
-    if not flat:
-        return pd.Series([[] if a is not None else None for a in arrays], index=arrays.index)
-    codes, uniques = pd.factorize(pd.Series(flat, dtype=object))
-    hashed = np.mod(murmur3_32([t.encode("utf-8") for t in uniques]).astype(np.int64), num_features)
-    buckets = hashed[codes].astype(np.int32)
-    parts = np.split(buckets, np.cumsum(lengths)[:-1])
-    return pd.Series([None if a is None else part for a, part in zip(arrays, parts)], index=arrays.index)
-
-
-def hash_buckets(terms: str | Column, num_features: int = DEFAULT_NUM_FEATURES) -> Column:
-    """Column: ``array<int>`` of the feature buckets of an ``array<string>`` of terms."""
-    ship_package()
-
-    @F.pandas_udf("array<int>")
-    def _buckets(arrays: pd.Series) -> pd.Series:
-        return array_buckets(arrays, num_features)
-
-    return _buckets(F.col(terms) if isinstance(terms, str) else terms)
-

@@ -9,7 +9,7 @@ Tokens: word pieces (runs of ASCII letters, digits, underscore), lower-cased;
 pieces with a digit, the 28 stop words, one-letter pieces and tokens that occur
 fewer than twice in training are dropped; order and repeats are kept.
 
-Scale notes: term buckets come from a hashing UDF over each post's token array
+Scale notes: term buckets come from a hashing UDF over the exploded tokens
 (distinct terms of an Arrow batch hashed once, no shuffle); the
 document-frequency table has at most ``num_features`` rows, so broadcasting it
 is bounded by construction; rare-token removal joins only the distinct
@@ -29,7 +29,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import DEFAULT_NUM_FEATURES, hash_bucket, hash_buckets
+from quarry.functions.hashing import DEFAULT_NUM_FEATURES, hash_bucket
 from quarry.functions.text import (
     corpus_tokens,
     filter_tokens,
@@ -141,8 +141,8 @@ def term_frequencies(
     """``(key, *keep, bucket, tf)``: token counts per hashed bucket; collisions add
     up.  ``keep`` columns must be fixed per key (they ride along the grouping)."""
     return (
-        tokens.select(key, *keep, hash_buckets("tokens", num_features).alias("buckets"))
-        .select(key, *keep, F.explode("buckets").alias("bucket"))
+        tokens.select(key, *keep, F.explode("tokens").alias("token"))
+        .select(key, *keep, hash_bucket("token", num_features).alias("bucket"))
         .groupBy(key, *keep, "bucket")
         .agg(F.count("*").cast("double").alias("tf"))
     )

@@ -209,14 +209,3 @@ def test_word_neighbours_share_topics(spark):
     assert same / total > 1 / n_topics
     with pytest.raises(ValueError):
         T.nearest_words(vectors, "no-such-word-here", 5)
-
-
-def test_array_buckets_match_single_terms():
-    from quarry.functions.hashing import array_buckets
-
-    arrays = pd.Series([["puck", "ice", "puck"], [], None, ["café", "ice"]], dtype=object)
-    got = array_buckets(arrays, 1 << 18)
-    single = dict(zip(["puck", "ice", "café"], term_buckets(pd.Series(["puck", "ice", "café"]), 1 << 18).tolist()))
-    assert [None if g is None else list(g) for g in got] == [
-        [single["puck"], single["ice"], single["puck"]], [], None, [single["café"], single["ice"]]
-    ]
