@@ -9,6 +9,7 @@ per block gives offsets, so any block decodes alone, one selector at a time over
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -129,29 +130,76 @@ class WordEncoder:
     are nearly all frequent ones; others are encoded whenever they occur.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 600_000):
+    def __init__(self, tokenizer_file: str, most: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
         self.most = most
+        self.pieces: dict[str, bytes] = {}
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        # Full stop and comma, where the tokenizer always parts them from the letters before.
+        self.marks = {}
+        for mark in ".,":
+            word, alone, both = self._whole(["ab", mark, f"ab{mark}"])
+            if len(self._pieces(f"ab{mark}")) == 2 and both == word + alone:
+                self.marks[mark.encode()] = alone
+
+    def _pieces(self, text: str) -> list[str]:
+        tokenizer = self.tokenizer
+        if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return [text]
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    def _whole(self, strings: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+
+    def _new_words(self, strings: list[str]) -> list[bytes]:
+        """Ids of words never seen before.
+
+        The words are cut into the tokenizer's own pieces in one go, since new words mostly share pieces
+        with known ones (all but a comma, say).  The gap left by a dropped space tells where a word ends.
+        """
+        tokenizer, pieces = self.tokenizer, self.pieces
+        text = " ".join(strings)
+        if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None or self.special.search(text):
+            return self._whole(strings)
+        coded: list[list[bytes]] = []
+        last = -1
+        for piece, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text)):
+            ids = pieces.get(piece)
+            if ids is None:
+                ids = struct.pack("<" + "I" * len(t := tokenizer.model.tokenize(piece)), *[x.id for x in t])
+                if len(pieces) < self.most // 4:
+                    pieces[piece] = ids
+            if start != last:
+                coded.append([])
+            coded[-1].append(ids)
+            last = end
+        if len(coded) != len(strings):  # a word that holds other white space, or vanishes
+            return self._whole(strings)
+        return [b"".join(word) for word in coded]
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and each text's number of ids."""
         split = [(text or "").encode("utf-8", "surrogatepass").split() for text in texts]
         known = self.known
-        new = list({word for words in split for word in words if word not in known})
-        fresh = {}
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            strings = [word.decode("utf-8", "replace") for word in part]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False), strict=True):
-                fresh[word] = np.array(found.ids, "<u4").tobytes()
-        if len(known) < self.most:
-            known |= fresh
+        full = len(known) >= self.most
+        unseen = set().union(*split).difference(known)
+        marked = [w for w in unseen if w[-1:] in self.marks and w[:-1].decode("utf-8", "replace").isalpha()]
+        new = list(unseen.difference(marked).union(w[:-1] for w in marked).difference(known))
+        for start in range(0, len(new), 1000):
+            part = new[start : start + 1000]
+            known |= zip(part, self._new_words([word.decode("utf-8", "replace") for word in part]), strict=True)
+        known |= {word: known[word[:-1]] + self.marks[word[-1:]] for word in marked}
         end = struct.pack("<I", end_id)
-        coded = [b"".join([known[word] if word in known else fresh[word] for word in words]) + end for words in split]
+        coded = [b"".join(map(known.__getitem__, words)) + end for words in split]
+        if full:
+            for word in new + marked:
+                del known[word]
         return np.frombuffer(b"".join(coded), "<u4"), np.array([len(c) // 4 for c in coded], np.int64)
 
 
