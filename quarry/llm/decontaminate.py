@@ -75,18 +75,18 @@ def _occurrences(texts: DataFrame, windows: DataFrame) -> DataFrame:
         .where("least.count > 0")  # a window with a word that no document has occurs nowhere
         .select("window_id", "least.token", "least.offset")
     )
-    prefixes = written(rarest.join(windows, "window_id").withColumnRenamed("words", "wanted"), "window-prefixes")
+    wanted = windows.select("window_id", F.size("words").alias("length"), F.array_join("words", " ").alias("wanted"))
+    prefixes = written(rarest.join(wanted, "window_id"), "window-prefixes")
     first = F.col("at") - F.col("offset")
-    length = F.size("wanted")
-    there = F.transform(F.slice("words", F.col("first") + 1, F.size("wanted")), _folded)
+    # Only expressions that compile: a lambda here would make Spark copy a text's words for every hit.
+    there = _folded(F.array_join(F.slice("words", first + 1, F.col("length")), " "))
     return (
         texts.select("_doc", "words", F.posexplode("words").alias("at", "word"))
         .withColumn("token", _token(F.col("word")))
         .join(F.broadcast(prefixes), "token")
-        .where((first >= 0) & (first + length <= F.size("words")))
-        .withColumn("first", first)
+        .where((first >= 0) & (first + F.col("length") <= F.size("words")))
         .where(there == F.col("wanted"))
-        .select("_doc", "window_id", "first", (F.col("first") + length).alias("last"))
+        .select("_doc", "window_id", first.alias("first"), (first + F.col("length")).alias("last"))
     )
 
 
