@@ -91,7 +91,25 @@ def _shrunk(level: DataFrame, key: str, above: str, floor: float = 1.0, ceiling:
     strength = min(max(moments["room"] / extra - 1, floor), ceiling) if extra > 0 and moments["room"] else ceiling
     return level.withColumn(
         f"{key}_share", (F.col("bad") + strength * centre) / (F.col("pages") + strength)
-    ).withColumn(f"{key}_weight", F.col("pages") + strength)
+    ).withColumns(
+        {
+            f"{key}_weight": F.col("pages") + strength,
+            f"{key}_prior": F.lit(strength) * centre,  # bad pages that the prior stands for
+            f"{key}_strength": F.lit(strength),
+            f"{key}_pages": F.col("pages"),
+            f"{key}_bad": F.col("bad"),
+        }
+    )
+
+
+def _share_of_others(key: str) -> Column:
+    """The share of bad pages in the group above a row without the row's own pages, which must not count twice."""
+    bad = F.col(f"{key}_bad") - F.col("bad") + F.col(f"{key}_prior")
+    return bad / (F.col(f"{key}_pages") - F.col("pages") + F.col(f"{key}_strength"))
+
+
+def _totals(level: DataFrame, key: str) -> DataFrame:
+    return level.select(key, *(f"{key}_{c}" for c in ("bad", "pages", "prior", "strength")))
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
@@ -115,8 +133,10 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     seen = suffixes.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()
     overall = ((seen["bad"] or 0) + 0.5) / ((seen["pages"] or 0) + 1)
     suffixes = _shrunk(suffixes.withColumn("overall", F.lit(overall)), "suffix", "overall")
-    domains = _shrunk(domains.join(suffixes.select("suffix", "suffix_share"), "suffix"), "domain", "suffix_share")
-    hosts = _shrunk(hosts.join(domains.select("domain", "domain_share"), "domain"), "host", "domain_share")
+    domains = domains.join(_totals(suffixes, "suffix"), "suffix").withColumn("centre", _share_of_others("suffix"))
+    domains = _shrunk(domains, "domain", "centre")
+    hosts = hosts.join(_totals(domains, "domain"), "domain").withColumn("centre", _share_of_others("domain"))
+    hosts = _shrunk(hosts, "host", "centre")
     share = F.col("host_share")
     deviation = F.sqrt(share * (1 - share) / (F.col("host_weight") + 1))
     return hosts.select("host", "pages", "bad", share.alias("share"), (share - z * deviation).alias("lower"))

@@ -44,9 +44,11 @@ class OrdinalModel:
     thresholds: tuple[float, ...]
 
     def severity(self, text: str | None) -> float:
-        """Expected grade of ``text``."""
-        get = self.weights.get
-        score = sum(sorted(get(f, 0.0) for f in text_features(text) if f in self.weights))
+        """Expected grade of ``text``; 0 for a text without words."""
+        features = text_features(text)
+        if not features:
+            return 0.0
+        score = sum(sorted(self.weights[f] for f in features if f in self.weights))
         return float(sum(1 / (1 + np.exp(np.clip(t - score, -500, 500))) for t in self.thresholds))
 
 
