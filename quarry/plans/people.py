@@ -124,15 +124,23 @@ def parse_json_people(lines: DataFrame, line_col: str = "line") -> tuple[DataFra
     integral value (``12.0`` gives 12; ``"12"`` and ``12.5`` give null).  Lines
     that are not one complete JSON object go to the quarantine.
     """
-    v = F.try_parse_json(F.col(line_col))
-    parsed = lines.select(F.col(line_col).alias("line"), v.alias("v"))
+    # The parser stops after the first value.  Only a single complete value also parses both as the
+    # one element of an array and as the value of a field.
+    line = F.col(line_col)
+    single = (
+        F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
+    )
+    parsed = lines.select(line.alias("line"), F.when(single, F.try_parse_json(line)).alias("v"))
     name_t = F.schema_of_variant(F.variant_get("v", "$.name", "variant"))
     age_v = F.variant_get("v", "$.age", "variant")
     age_t = F.schema_of_variant(age_v)
     numeric = age_t.rlike(r"\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)\z")
     as_long = F.try_variant_get("v", "$.age", "bigint")
-    as_dec = F.try_variant_get("v", "$.age", "decimal(38,10)")
-    integral = numeric & as_long.isNotNull() & (as_dec == as_long.cast("decimal(38,10)"))
+    whole = F.when(
+        age_t.startswith("DECIMAL"), F.try_variant_get("v", "$.age", "string").rlike(r"\A-?[0-9]+(\.0*)?\z")
+    ).otherwise(F.try_variant_get("v", "$.age", "double") == as_long.cast("double"))
+    integral = numeric & as_long.isNotNull() & whole
     rows = parsed.select(
         "line",
         F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)).alias("ok"),

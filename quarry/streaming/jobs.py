@@ -78,10 +78,15 @@ def start(df: DataFrame, out: str, on_batch, mode: str = "append"):
 
 
 def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
-    """All rows written by the batches under ``root`` (empty before the first batch)."""
+    """All rows written by the batches under ``root`` (empty before the first batch).
+
+    Anything but a missing or still empty folder, such as a damaged file, is an error.
+    """
     try:
         return spark.read.parquet(root)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema_ddl + ", batch_id bigint")
 
 

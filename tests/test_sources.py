@@ -47,9 +47,9 @@ def test_json_delimited_views_rows(spark, tmp_path):
     d.write_text("b x\nc\nd 4 extra\n")
     loaded = files.read_delimited(spark, str(d), "name string, score int")
     assert sorted(map(tuple, loaded.collect())) == [("b", None), ("c", None), ("d", 4)]
-    sales = files.table_from_rows(spark, [("2016-3-24", 1, 1260), ("2016-3-24", 1, 1550)], "day string, id int, amount int")
+    sales = files.table_from_rows(spark, [("2019-7-4", 1, 300), ("2019-7-4", 1, 25)], "day string, id int, amount int")
     total = files.sql_on_views(spark, "SELECT sum(amount) AS s FROM sales WHERE id = 1", sales=sales).first().s
-    assert total == 2810
+    assert total == 325
     renamed = files.project_rename(sales, {"day": "date", "amount": "value"})
     assert renamed.columns == ["date", "value"]
 

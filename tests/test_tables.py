@@ -7,19 +7,19 @@ from quarry.plans import people, purchases, scores, search
 def test_sales_fixture(spark):
     # Made-up sale records.
     rows = [
-        ("2016-3-28", 2, "a.example", 1210), ("2016-3-22", 2, "b.example", 1850),
-        ("2016-3-26", 3, "c.example", 1270), ("2016-3-24", 1, "d.example", 1260),
-        ("2016-3-24", 1, "e.example", 1550), ("2016-3-28", 2, "a.example", 1350),
+        ("2019-7-4", 11, "tea.test", 300), ("2019-7-4", 12, "ink.test", 450), ("2019-7-9", 11, "tea.test", 80),
+        ("2019-7-4", 11, "oak.test", 25), ("2019-7-9", 13, "ink.test", 700),
     ]
     df = spark.createDataFrame(rows, "day string, buyer_id long, url string, amount int")
     sums = {r.day: r.total for r in purchases.group_sum(df, ["day"], "amount", "total").collect()}
-    assert sums == {"2016-3-22": 1850, "2016-3-24": 2810, "2016-3-26": 1270, "2016-3-28": 2560}
-    assert purchases.filtered_sum(df, "amount", buyer_id=1, day="2016-3-24").first().total == 2810
-    assert purchases.filtered_sum(df, "amount", buyer_id=9).first().total is None
-    two = df.unionByName(spark.createDataFrame([("2016-3-29", 4, "f.example", 1850)], df.schema))
-    assert two.transform(lambda d: purchases.rows_at_max(d, "amount")).count() == 2
+    assert sums == {"2019-7-4": 775, "2019-7-9": 780}
+    assert purchases.filtered_sum(df, "amount", buyer_id=11, day="2019-7-4").first().total == 325
+    assert purchases.filtered_sum(df, "amount", buyer_id=99).first().total is None
+    two = df.unionByName(spark.createDataFrame([("2019-7-12", 14, "elm.test", 700)], df.schema))
+    assert {r.buyer_id for r in purchases.rows_at_max(two, "amount").collect()} == {13, 14}
     import pyspark.sql.functions as F
-    assert purchases.top_row(two, [F.col("amount").desc(), F.col("day")]).count() == 1
+    top = purchases.top_row(two, [F.col("amount").desc(), F.col("day")]).collect()
+    assert [tuple(r) for r in top] == [("2019-7-12", 14, "elm.test", 700)]
 
 
 def test_score_fixtures(spark):
@@ -52,11 +52,13 @@ def test_json_people_rules(spark):
     lines = spark.createDataFrame([(x,) for x in [
         '{"name":"A","age":12}', '{"name":"B","age":12.0}', '{"name":"C","age":"12"}',
         '{"name":"D","age":12.5}', '{"name":5}', '{"name":"E\\u00e9","age":null}', '{"name":"F"', '[1]',
+        '{"name":"G","age":1} trailing', '{"name":"H"}}', '{"name":"I"} {"name":"J"}', '{"name":"K"},{"name":"L"}',
+        '{"name":"M","age":12.00000000001}',
     ]], "line string")
     rows, bad = people.parse_json_people(lines)
     assert sorted(map(tuple, rows.collect()), key=str) == sorted(
-        [("A", 12), ("B", 12), ("C", None), ("D", None), (None, None), ("Eé", None)], key=str)
-    assert bad.count() == 2
+        [("A", 12), ("B", 12), ("C", None), ("D", None), (None, None), ("Eé", None), ("M", None)], key=str)
+    assert bad.count() == 6
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
