@@ -160,7 +160,7 @@ def test_bulk_recommendations_match_brute_force(spark):
     model = R.fit_implicit_als(_planted(spark), rank=4, iterations=5, reg=0.1, alpha=10.0)
     users = spark.createDataFrame([(u,) for u in range(1, 41)], "user_id long")
     got = {}
-    for r in R.recommend_for_users(model, users, 5).collect():
+    for r in R.recommend_for_users(model, users, 5, max_users=3).collect():
         got.setdefault(r.user_id, []).append((r.rank, r.artist_id, r.score))
     uf = {r.id: r.features for r in model.userFactors.collect()}
     items = [(r.id, r.features) for r in model.itemFactors.collect()]
