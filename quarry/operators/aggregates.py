@@ -13,21 +13,23 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     non-null values, the deviation being the population one (divide by n).
 
     All columns are profiled in a single aggregation pass, then unpivoted.
-    Integer columns use exact sums (n, sum x, sum x^2 as decimals) and round
-    once at the end: mean = sum / n, variance = (n sum x^2 - (sum x)^2) / n^2,
-    so the figures do not depend on partitioning or summation order.
+    Integer columns use exact sums and round once at the end, so the figures do not
+    depend on summation order: mean = sum / n, variance = (n sum x^2 - (sum x)^2) / n^2.
+    Where these products pass 38 digits, the deviation comes from ``stddev_pop`` instead.
     """
     types = dict(df.dtypes)
     aggs = []
     for i, c in enumerate(cols):
+        mean, sd = F.avg(c), F.stddev_pop(c)
         if types[c] in ("tinyint", "smallint", "int", "bigint"):
-            x = F.col(c).cast("decimal(38,0)")
-            total, squares, n = F.sum(x), F.sum(x * x), F.count(c).cast("decimal(38,0)")
-            mean = total.cast("double") / n.cast("double")
-            var = (n * squares - total * total).cast("double") / (n * n).cast("double")
-            sd = F.sqrt(var)
-        else:
-            mean, sd = F.avg(c), F.stddev_pop(c)
+            x, n = F.col(c).cast("decimal(38,0)"), F.count(c).cast("decimal(38,0)")
+            total = F.try_sum(x)
+            # One square past 38 digits makes its row null, which the count of squares shows.
+            square = F.try_multiply(x, x)
+            squares = F.when(F.count(square) == F.count(c), F.try_sum(square))
+            spread = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(total, total))
+            mean = F.coalesce(total.cast("double") / n.cast("double"), mean)
+            sd = F.coalesce(F.sqrt(spread.cast("double") / F.pow(n.cast("double"), F.lit(2))), sd)
         aggs += [
             F.count(c).alias(f"n{i}"),
             mean.alias(f"mean{i}"),

@@ -4,9 +4,9 @@ decode -> 50 x 50 grey vectors -> centred (mean removed, not scaled) -> the top
 ``k`` eigenvectors of the pixel covariance matrix.
 
 The covariance matrix is accumulated across the cluster (one Gram matrix per
-partition from a NumPy matrix product, merged by tree reduction), so its size
-is fixed by the pixel count (2,500 x 2,500), not by the number of images.  Only that matrix reaches the driver, where NumPy's
-symmetric eigensolver takes the top axes; ``ml.feature.PCA`` would instead run
+partition from a NumPy matrix product, merged on the executors), so its size
+is fixed by the pixel count (2,500 x 2,500), not by the number of images.  Only
+that one matrix reaches the driver, where NumPy's symmetric eigensolver takes the top axes; ``ml.feature.PCA`` would instead run
 a full SVD of it on the JVM, which is far slower at this width.
 """
 
@@ -16,6 +16,8 @@ import logging
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -70,47 +72,50 @@ def center_face_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return center_vectors(face_pixel_vectors(spark, data_dir), "pixels").select("path", "centred")
 
 
-def _partial_gram(rows, chunk: int = 1024):
-    """(X^T X, column sums, row count) of one partition, built chunk by chunk so
-    a partition never holds more than ``chunk`` vectors as a matrix."""
+def _partial_gram(batches, chunk: int = 1024):
+    """(X^T X, column sums, row count) of one partition, built ``chunk`` vectors at a time."""
     gram = total = None
     n = 0
-    buf = []
-
-    def flush():
-        nonlocal gram, total
-        x = np.asarray(buf, dtype=np.float64)
-        g, s = x.T @ x, x.sum(axis=0)
-        gram = g if gram is None else gram + g
-        total = s if total is None else total + s
-        buf.clear()
-
-    for r in rows:
-        buf.append(r[0])
-        n += 1
-        if len(buf) == chunk:
-            flush()
-    if buf:
-        flush()
+    for whole in batches:
+        for start in range(0, whole.num_rows, chunk):
+            vectors = whole.column(0).slice(start, chunk)
+            x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+            g, s = x.T @ x, x.sum(axis=0)
+            gram, total, n = (g, s, len(x)) if gram is None else (gram + g, total + s, n + len(x))
     if n:
-        yield gram, total, n
+        yield pa.RecordBatch.from_pydict({"gram": [gram.tobytes()], "total": [total.tobytes()], "n": [n]})
 
 
 def _add_partials(a, b):
     return a[0] + b[0], a[1] + b[1], a[2] + b[2]
 
 
+def merged_on_executors(partials: RDD, fan_in: int = 16) -> RDD:
+    """``partials`` added up to one state in one partition, ``fan_in`` partitions at a time."""
+    left = partials.getNumPartitions()
+    while left > 1:
+        left = -(-left // fan_in)
+        keyed = partials.mapPartitionsWithIndex(lambda i, states, left=left: ((i % left, s) for s in states))
+        partials = keyed.reduceByKey(_add_partials, left, int).values()
+    return partials
+
+
 def covariance_matrix(df: DataFrame, col: str) -> np.ndarray:
-    """Sample covariance of an ``array<double>`` column.
+    """Sample covariance of an ``array<double>`` column; the mean need not be subtracted before.
 
     Each partition contributes its Gram matrix, column sums and row count (one
-    matrix product per chunk of rows); the partial states, each ``d x d``
-    whatever the row count, are added up by a tree reduction.
+    matrix product per chunk of rows).  These states, each ``d x d`` whatever the row
+    count, are added up on the executors, and only the last one reaches the driver.
     """
     ship_package(df.sparkSession)
-    gram, total, n = df.select(col).rdd.mapPartitions(_partial_gram).treeReduce(_add_partials, depth=2)
+    states = df.select(col).where(F.col(col).isNotNull()).mapInArrow(_partial_gram, "gram binary, total binary, n bigint")
+    partials = states.rdd.map(lambda r: (np.frombuffer(r.gram), np.frombuffer(r.total), r.n))
+    state = merged_on_executors(partials).collect()
+    if not state:
+        raise ValueError(f"no vectors in {col}")
+    gram, total, n = state[0]
     mean = total / n
-    return (gram - n * np.outer(mean, mean)) / max(n - 1, 1)
+    return (gram.reshape(len(mean), -1) - n * np.outer(mean, mean)) / max(n - 1, 1)
 
 
 def principal_axes(cov: np.ndarray, k: int) -> np.ndarray:
@@ -132,8 +137,7 @@ def principal_components(spark: SparkSession, df: DataFrame, col: str, k: int =
 
 def reduce_face_images(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` principal axes (2,500 x k loadings) of the centred face vectors."""
-    centred = center_face_vectors(spark, data_dir)
-    return principal_components(spark, centred, "centred", k)
+    return principal_components(spark, face_pixel_vectors(spark, data_dir), "pixels", k)
 
 
 def project(df: DataFrame, col: str, axes: np.ndarray, out: str = "coords") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import strict_int
 from quarry.operators.ordering import value_at_rank
-from quarry.session import output_path
+from quarry.session import job_path
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_lines
 
@@ -34,7 +34,7 @@ def number_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_number_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One ``value bigint`` row per integer piece; other pieces go to a quarantine table."""
-    out_dir = out_dir or output_path(spark, "number_lines")
+    out_dir = out_dir or job_path(spark, data_dir, "number_lines")
     pieces = integer_pieces(read_lines(spark, data_dir, "number_lines"))
     write_table(pieces.where(F.col("value").isNull()).select("piece"), f"{out_dir}/quarantine")
     return pieces.where(F.col("value").isNotNull()).select("value")
@@ -70,10 +70,15 @@ def top_five_numbers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
     return top_n_pieces(integer_pieces(read_lines(spark, data_dir, "number_lines")), n)
 
 
-def approx_median_of_numbers(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Lower median from Spark's quantile sketch; rank error at most n / accuracy."""
-    values = number_values(spark, data_dir)
-    return values.agg(F.percentile_approx("value", 0.5, accuracy).cast("bigint").alias("median"))
+def approx_median_of_numbers(spark: SparkSession, data_dir: str, sketch_size: int = 20_000) -> DataFrame:
+    """Lower median from a KLL sketch of whole integers, so it is always one of the values.
+
+    A sketch of 20,000 items misses the true rank by about 0.0003 n.
+    """
+    sketch = number_values(spark, data_dir).agg(
+        F.count("value").alias("n"), F.kll_sketch_agg_bigint("value", sketch_size).alias("sketch")
+    )
+    return sketch.select(F.when(F.col("n") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.5))).alias("median"))
 
 
 # DuckDB statements stating what each job returns, over tables registered as

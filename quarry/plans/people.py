@@ -55,7 +55,7 @@ def format_person(id_col: Column, name_col: Column, age_col: Column) -> Column:
 def people_text_age_filter(spark: SparkSession, data_dir: str, bound: float = 7, out_dir: str | None = None) -> DataFrame:
     """String columns of people whose age is at least ``bound``; short lines are
     quarantined and the kept rows are also written as text lines."""
-    out_dir = out_dir or output_path(spark, "people_text")
+    out_dir = out_dir or job_path(spark, data_dir, "people_text")
     records, bad = parse_string_records(read_lines(spark, data_dir, "person_lines"))
     write_table(bad, f"{out_dir}/quarantine")
     kept = filter_numeric_string(records, "age", bound)
@@ -94,7 +94,7 @@ def typed_people_age_filter(
 ) -> DataFrame:
     """Typed ``(id, name, age)`` rows with age above ``bound`` (or at least, when
     ``inclusive``); malformed lines are quarantined."""
-    out_dir = out_dir or output_path(spark, "people_typed")
+    out_dir = out_dir or job_path(spark, data_dir, "people_typed")
     _, bad = parse_typed_records(read_lines(spark, data_dir, "person_lines"))
     write_table(bad, f"{out_dir}/quarantine")
     return typed_people(spark, data_dir, bound, inclusive)

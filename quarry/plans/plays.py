@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import fields, strict_int, strip_outer_control
 from quarry.operators.aggregates import column_stats, distinct_values, names_for_ids
-from quarry.session import output_path
+from quarry.session import job_path
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_lines, read_table
 
@@ -88,14 +88,14 @@ def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_artist_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the catalogue lines into ``(artist_id, name)`` and write the catalogue table."""
-    path = f"{out_dir or output_path(spark, 'catalogue')}/artist_names"
+    path = f"{out_dir or job_path(spark, data_dir, 'catalogue')}/artist_names"
     write_table(artist_names(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
 def parse_artist_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse alias lines into one canonical id per alias; malformed lines are quarantined."""
-    out_dir = out_dir or output_path(spark, "catalogue")
+    out_dir = out_dir or job_path(spark, data_dir, "catalogue")
     cands = alias_candidates(read_lines(spark, data_dir, "alias_lines"))
     valid = F.col("alias_id").isNotNull() & F.col("canonical_id").isNotNull()
     write_table(cands.where(~valid).select("line"), f"{out_dir}/alias_quarantine")
@@ -132,20 +132,31 @@ def resolve_aliases(plays: DataFrame, alias_df: DataFrame) -> DataFrame:
     )
 
 
-def with_row_key(plays: DataFrame) -> DataFrame:
-    """Adds ``row_key``: a stable identity of each input row (file name and row
-    position in it), independent of how Spark partitions the work."""
-    file_name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    return plays.withColumn("row_key", F.xxhash64(file_name, F.col("_metadata.row_index")))
+COPIES_AT_ONCE = 10_000
+
+
+def with_row_key(rated: DataFrame) -> DataFrame:
+    """Adds ``row_key``: an identity that depends on the rows alone, not on files or partitions.
+
+    Equal rows are counted and numbered from 1; the key hashes a row's values and its number.
+    Numbers are made ``COPIES_AT_ONCE`` at a time, so a row repeated very often stays out of one array.
+    """
+    last = F.floor((F.col("copies") - 1) / COPIES_AT_ONCE)
+    start = F.col("part") * COPIES_AT_ONCE
+    return (
+        rated.groupBy(*rated.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+        .withColumn("number", F.explode(F.sequence(start + 1, F.least(start + COPIES_AT_ONCE, "copies"))))
+        .select(*rated.columns, F.xxhash64(*rated.columns, "number").alias("row_key"))
+    )
 
 
 def ratings(spark: SparkSession, data_dir: str, row_key: bool = False) -> DataFrame:
     """The cleaned plays: valid rows with aliases resolved, nothing summed."""
     plays = read_table(spark, data_dir, "plays")
-    if row_key:
-        plays = with_row_key(plays)
-    cols = PLAY_COLUMNS + (["row_key"] if row_key else [])
-    return resolve_aliases(plays.where(valid_play()), aliases(spark, data_dir)).select(*cols)
+    rated = resolve_aliases(plays.where(valid_play()), aliases(spark, data_dir)).select(*PLAY_COLUMNS)
+    return with_row_key(rated) if row_key else rated
 
 
 def ingest_plays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,7 +165,7 @@ def ingest_plays(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Output rows plus quarantined rows equal the input rows.  Both tables are
     replaced on a rerun.  Returns the ratings table read back.
     """
-    out_dir = out_dir or output_path(spark, "plays")
+    out_dir = out_dir or job_path(spark, data_dir, "plays")
     plays = read_table(spark, data_dir, "plays")
     write_table(plays.where(~valid_play()), f"{out_dir}/quarantine")
     rated = resolve_aliases(plays.where(valid_play()), aliases(spark, data_dir)).select(*PLAY_COLUMNS)

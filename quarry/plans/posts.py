@@ -39,7 +39,7 @@ from quarry.functions.text import (
     whitespace_words,
 )
 from quarry.operators.similarity import all_pairs_cosine, simhash_pairs, unit_rows
-from quarry.session import output_path
+from quarry.session import job_path
 from quarry.sources.sinks import write_table, write_text
 from quarry.sources.tables import read_table
 
@@ -259,7 +259,7 @@ def classify_post_topics(spark: SparkSession, data_dir: str, out_dir: str | None
     The tokenised posts are kept in memory (spilling to disk) while the
     indexer, IDF and Naive Bayes passes read them.
     """
-    path = f"{out_dir or output_path(spark, 'posts')}/predictions"
+    path = f"{out_dir or job_path(spark, data_dir, 'posts')}/predictions"
     posts = tokenized_posts(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(classify(posts), path)
@@ -289,17 +289,31 @@ def classifier_metrics(predictions: DataFrame, label: str = "label", prediction:
 
 
 def topic_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: accuracy and class-weighted F1 of the topic classifier."""
-    return classifier_metrics(classify_post_topics(spark, data_dir))
+    """One row: accuracy and class-weighted F1 of the topic classifier.
+
+    Its predictions have a folder of their own, so those of :func:`classify_post_topics` stay readable.
+    """
+    return classifier_metrics(classify_post_topics(spark, data_dir, job_path(spark, data_dir, "posts-metrics")))
 
 
 # -------------------------------------------------------------- embeddings --
 
-def fit_word2vec(tokens: DataFrame, seed: int = 42, vector_size: int = 100, window: int = 5, min_count: int = 5, partitions: int = 1):
+#: Tasks that train word vectors side by side, whatever the corpus or the cluster.
+WORD2VEC_PARTITIONS = 4
+
+
+def fit_word2vec(
+    tokens: DataFrame,
+    seed: int = 42,
+    vector_size: int = 100,
+    window: int = 5,
+    min_count: int = 5,
+    partitions: int = WORD2VEC_PARTITIONS,
+):
     """Skip-gram embeddings, one sentence per document.
 
-    ``partitions`` > 1 trains data-parallel (each partition updates its own copy,
-    then they are averaged): needed at scale, slightly noisier per iteration.
+    With ``partitions`` > 1 each partition updates its own copy and the copies are
+    added up.  Raise it for a corpus that few tasks cannot train on in time; the vectors depend on it.
     """
     w2v = Word2Vec(
         vectorSize=vector_size,
@@ -319,19 +333,10 @@ def training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized_posts(spark, data_dir).where(F.col("split") == "train").select("tokens")
 
 
-def word2vec_partitions(spark: SparkSession, data_dir: str) -> int:
-    """Partitions for Word2Vec training: the number of input splits of the posts
-    table (a file listing, no pass over the data), capped by the cluster's
-    parallelism.  A small corpus is one split and trains in one partition
-    (best quality); a large one spreads training over the cluster."""
-    splits = read_table(spark, data_dir, "posts").rdd.getNumPartitions()
-    return int(max(1, min(spark.sparkContext.defaultParallelism, splits)))
-
-
-def word_vectors(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+def word_vectors(spark: SparkSession, data_dir: str, partitions: int = WORD2VEC_PARTITIONS) -> DataFrame:
     """``(word, vector)``: Word2Vec embeddings (size 100) of the training tokens."""
     tokens = training_tokens(spark, data_dir)
-    model = fit_word2vec(tokens, partitions=partitions or word2vec_partitions(spark, data_dir))
+    model = fit_word2vec(tokens, partitions=partitions)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
@@ -379,7 +384,7 @@ def word_synonyms(spark: SparkSession, data_dir: str, word: str | None = None, n
             if top is None:
                 raise ValueError("no training tokens")
             word = top.word
-        model = fit_word2vec(tokens, partitions=word2vec_partitions(spark, data_dir))
+        model = fit_word2vec(tokens, partitions=WORD2VEC_PARTITIONS)
     finally:
         tokens.unpersist()
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
@@ -397,7 +402,7 @@ def inverted_index(docs: DataFrame, key: str = "path", text_col: str = "text") -
 
 def posts_inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The inverted index of all posts, also written as ``word TAB path,path,...`` lines."""
-    out = f"{out_dir or output_path(spark, 'posts')}/inverted_index"
+    out = f"{out_dir or job_path(spark, data_dir, 'posts')}/inverted_index"
     index = inverted_index(read_table(spark, data_dir, "posts"))
     write_table(index, out)
     result = spark.read.parquet(out)
@@ -412,20 +417,24 @@ def line_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def count_identical_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts of identical lines over all posts, also written as ``line:n`` text."""
-    out = f"{out_dir or output_path(spark, 'posts')}/line_counts"
+    out = f"{out_dir or job_path(spark, data_dir, 'posts')}/line_counts"
     write_table(line_counts(read_table(spark, data_dir, "posts")), out)
     result = spark.read.parquet(out)
     write_text(F.concat(F.col("line"), F.lit(":"), F.col("n").cast("string")), result, f"{out}-text")
     return result
 
 
+#: Largest mean number of copies of a row; the table of probabilities covers every count that can occur below it.
+MOST_COPIES = 100
+
+
 def poisson_cdf(mean: float, tail: float = 1e-17) -> list[float]:
     """Cumulative Poisson probabilities P(K <= k) for k = 0, 1, ... until the tail is negligible."""
     out, p, total, k = [], math.exp(-mean), 0.0, 0
     while True:
         total += p
         out.append(total)
-        if 1.0 - total < tail or k > 1000:
+        if 1.0 - total < tail or k > 10 * MOST_COPIES:
             return out
         k += 1
         p *= mean / k
@@ -435,6 +444,8 @@ def sample_rows(df: DataFrame, key: str, fraction: float = 0.1, seed: int = 42)
     """Poisson sampling with replacement: each row appears k ~ Poisson(fraction)
     times, k drawn from a hash of (seed, key), so the sample does not depend on
     partitioning."""
+    if not 0 <= fraction <= MOST_COPIES:
+        raise ValueError(f"fraction must lie between 0 and {MOST_COPIES}, not {fraction}")
     cdf = F.array(*[F.lit(c) for c in poisson_cdf(fraction)])
     u = (F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
     k = F.size(F.filter(cdf, lambda c: c <= u))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import DIGITS_PATTERN, strict_int, strip_spaces
-from quarry.session import output_path
+from quarry.session import job_path
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed purchases table and the quarantine of unparseable buyer ids."""
-    out_dir = out_dir or output_path(spark, "purchases")
+    out_dir = out_dir or job_path(spark, data_dir, "purchases")
     raw = read_table(spark, data_dir, "purchases")
     write_table(raw.where(~valid_buyer(F.col("buyer_id"))), f"{out_dir}/quarantine")
     write_table(purchases(spark, data_dir), f"{out_dir}/typed")

@@ -9,6 +9,7 @@ without that setting (a test or a laptop run) gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -55,6 +56,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "quarry", *parts)
 
 
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """The output path of a job for the tables of ``data_dir``.
+
+    A rerun on the same folder replaces its earlier output; runs on other folders keep theirs.
+    """
+    return output_path(spark, *parts, f"input-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:10]}")
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the shared folder, for jobs that must start empty."""
     return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
@@ -77,7 +86,6 @@ def ship_package(spark: SparkSession | None = None) -> None:
     registered with ``addPyFile``.  Nothing happens when the package already
     comes from a zip or wheel (``--py-files``, ``pip install``).
     """
-    import hashlib
     import zipfile
 
     import quarry

@@ -9,9 +9,9 @@ instead of adding a second copy, and a restart resumes after the last
 committed batch: no row is lost or counted twice.
 
 Running totals use ``outputMode("update")``: each batch emits the new absolute
-values of the keys it changed.  The maintained table is the latest emitted row
-of every key (:func:`latest_rows`); writing absolute values, never increments,
-keeps replays harmless.
+values of the keys it changed, which replace those keys' rows in a table with one row
+per key.  The table alternates between two folders: a batch reads the one its predecessor
+wrote and writes the other, so a replayed batch starts from the same rows again.
 """
 
 from __future__ import annotations
@@ -28,10 +28,21 @@ from quarry.session import output_path
 from quarry.sources.tables import read_table, table_path
 
 
+def _written_at(spark: SparkSession, source: str) -> str:
+    """When ``source`` was last replaced, if it is a single file; a folder only ever gains files.
+
+    A stream never reads a path twice, so a replaced file needs an output folder and progress of its own.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length").limit(2).collect()
+    if len(files) == 1 and files[0].path.rstrip("/").endswith(source.rstrip("/").rpartition("/")[2]):
+        return f"{files[0].modificationTime} {files[0].length}"
+    return ""
+
+
 def _out(spark: SparkSession, name: str, source: str, out_dir: str | None) -> str:
     if out_dir:
         return out_dir
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
+    tag = hashlib.sha1(f"{source} {_written_at(spark, source)}".encode()).hexdigest()[:10]
     return output_path(spark, "stream", f"{name}-{tag}")
 
 
@@ -90,11 +101,27 @@ def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
         return spark.createDataFrame([], schema_ddl + ", batch_id bigint")
 
 
-def latest_rows(spark: SparkSession, root: str, keys: list[str], values: list[str], schema_ddl: str) -> DataFrame:
-    """The table maintained by upserts: for each key, the row of its latest batch."""
-    changes = read_batches(spark, root, schema_ddl)
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__r"))
-    return latest.select(*keys, *[F.col(f"__r.{v}").alias(v) for v in values])
+def _slot(root: str, batch_id: int) -> str:
+    return f"{root}/slot={batch_id % 2}"
+
+
+def upsert(changed: DataFrame, root: str, keys: list[str], batch_id: int) -> None:
+    """Write the table below ``root`` as it stands after ``batch_id``: earlier rows, with those of ``changed`` in place."""
+    table = changed.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    if batch_id:
+        earlier = changed.sparkSession.read.schema(table.schema).parquet(_slot(root, batch_id - 1)).alias("earlier")
+        same = [F.col(f"earlier.{k}").eqNullSafe(F.col(f"changed.{k}")) for k in keys]
+        kept = earlier.join(changed.select(*keys).alias("changed"), same, "left_anti")
+        table = table.unionByName(kept.withColumn("batch", F.lit(batch_id).cast("bigint")))
+    table.write.mode("overwrite").parquet(_slot(root, batch_id))
+
+
+def maintained_table(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
+    """The table that :func:`upsert` keeps below ``root`` after its latest batch: one row per key."""
+    slots = read_batches(spark, root, schema_ddl + ", batch bigint, slot int")
+    latest = slots.agg(F.max_by("slot", "batch")).first()[0]
+    names = [c for c in slots.columns if c not in ("batch", "slot", "batch_id")]
+    return slots.where(F.col("slot") == F.lit(latest or 0)).select(*names)
 
 
 # ------------------------------------------------------------------- plays --
@@ -125,11 +152,12 @@ def stream_ingest_plays(
     return read_batches(spark, f"{out}/ratings", PLAYS_DDL).select(*PLAY_COLUMNS)
 
 
-def _upsert_job(stream: DataFrame, out: str) -> None:
+def _upsert_job(stream: DataFrame, out: str, keys: list[str], schema_ddl: str) -> DataFrame:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_folder(batch, f"{out}/changes", batch_id)
+        upsert(batch, f"{out}/table", keys, batch_id)
 
     run_until_drained(start(stream, out, on_batch, mode="update"))
+    return maintained_table(stream.sparkSession, f"{out}/table", schema_ddl)
 
 
 def stream_artist_totals(
@@ -140,8 +168,7 @@ def stream_artist_totals(
     out = _out(spark, "artist_totals", src, out_dir)
     rated = resolve_aliases(stream.where(valid_play()), aliases(spark, data_dir))
     totals = rated.groupBy("artist_id").agg(F.sum("play_count").cast("bigint").alias("total"))
-    _upsert_job(totals, out)
-    return latest_rows(spark, f"{out}/changes", ["artist_id"], ["total"], "artist_id bigint, total bigint")
+    return _upsert_job(totals, out, ["artist_id"], "artist_id bigint, total bigint")
 
 
 def stream_daily_user_plays(
@@ -155,11 +182,7 @@ def stream_daily_user_plays(
         .groupBy("user_id", F.to_date("logged_at").alias("day"))
         .agg(F.sum("play_count").cast("bigint").alias("plays"), F.count("*").alias("play_rows"))
     )
-    _upsert_job(daily, out)
-    return latest_rows(
-        spark, f"{out}/changes", ["user_id", "day"], ["plays", "play_rows"],
-        "user_id bigint, day date, plays bigint, play_rows bigint",
-    )
+    return _upsert_job(daily, out, ["user_id", "day"], "user_id bigint, day date, plays bigint, play_rows bigint")
 
 
 def event_time_utc(c: Column) -> Column:
@@ -213,8 +236,7 @@ def stream_post_token_counts(
     counts = stream.select(F.explode(corpus_tokens(F.col("text"))).alias("token")).groupBy("token").agg(
         F.count("*").alias("n")
     )
-    _upsert_job(counts, out)
-    return latest_rows(spark, f"{out}/changes", ["token"], ["n"], "token string, n bigint")
+    return _upsert_job(counts, out, ["token"], "token string, n bigint")
 
 
 def stream_daily_purchase_totals(
@@ -227,8 +249,7 @@ def stream_daily_purchase_totals(
     out = _out(spark, "daily_purchase_totals", src, out_dir)
     typed = stream.where(valid_buyer(F.col("buyer_id"))).select("day", typed_buyer(F.col("buyer_id")).alias("buyer_id"), "amount")
     totals = typed.groupBy("day").agg(F.sum("amount").cast("bigint").alias("total"))
-    _upsert_job(totals, out)
-    return latest_rows(spark, f"{out}/changes", ["day"], ["total"], "day string, total bigint")
+    return _upsert_job(totals, out, ["day"], "day string, total bigint")
 
 
 STREAM_DAILY_USER_PLAYS_SQL = """

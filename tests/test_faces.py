@@ -115,3 +115,12 @@ def test_face_projection_matches_numpy(spark):
     assert got.keys() == centred.keys()
     for p, x in centred.items():
         assert np.allclose(got[p], x @ axes, atol=1e-6)
+
+
+def test_one_covariance_state_is_left_for_many_partitions(spark):
+    x = np.random.default_rng(5).normal(100, 3, size=(1500, 4))
+    df = spark.createDataFrame([(row.tolist(),) for row in x], "v array<double>").repartition(500)
+    assert np.allclose(faces.covariance_matrix(df, "v"), np.cov(x.T))
+    states = spark.sparkContext.parallelize([(1, 1, 1)] * 500, 500)
+    merged = faces.merged_on_executors(states)
+    assert merged.getNumPartitions() == 1 and merged.collect() == [(500, 500, 500)]

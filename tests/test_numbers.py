@@ -81,3 +81,10 @@ def test_approx_median_within_rank_bound(spark):
     k = (n + 1) // 2
     slack = 0.001 * n + 1
     assert first - slack <= k <= last + slack
+
+
+def test_approx_median_keeps_large_integers(spark, tmp_path):
+    spark.createDataFrame([("9007199254740993",)], "line string").write.parquet(str(tmp_path / "one" / "number_lines.parquet"))
+    assert N.approx_median_of_numbers(spark, str(tmp_path / "one")).first().median == 9007199254740993
+    spark.createDataFrame([("no number",)], "line string").write.parquet(str(tmp_path / "none" / "number_lines.parquet"))
+    assert N.approx_median_of_numbers(spark, str(tmp_path / "none")).first().median is None

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
+from quarry.operators.aggregates import column_stats
 from quarry.plans import plays as P
 
 
@@ -100,3 +101,16 @@ def test_quantiles_of_empty_input_are_null(spark, tmp_path):
     spark.createDataFrame([("1\t2",)], "line string").write.parquet(f"{d}/alias_lines.parquet")
     rows = P.approx_play_count_quantiles(spark, d).collect()
     assert [(r.p, r.value) for r in rows] == [(0.5, None), (0.9, None), (0.99, None)]
+
+
+def test_statistics_of_very_large_ids(spark):
+    ids = spark.createDataFrame([(9 * 10**18,), (9 * 10**18 + 4096,), (None,)], "id bigint")
+    row = column_stats(ids, ["id"]).first()
+    assert (row.n, row.min, row.max) == (2, 9e18, 9e18 + 4096)
+    assert row.mean == pytest.approx(9e18) and row.stdev == pytest.approx(2048)
+
+
+def test_runs_on_two_folders_keep_both_results(spark):
+    small, large = (P.parse_artist_names(spark, data_dir(sf)) for sf in ("sf0.001", "sf0.01"))
+    assert small.count() == P.artist_names(spark, data_dir("sf0.001")).count()
+    assert large.count() == P.artist_names(spark, data_dir("sf0.01")).count()

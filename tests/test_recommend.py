@@ -182,3 +182,32 @@ def test_bulk_recommendations_break_ties_by_artist(spark):
     model = SimpleNamespace(userFactors=users, itemFactors=items)
     got = sorted((r.user_id, r.rank, r.artist_id) for r in R.recommend_for_users(model, users.selectExpr("id AS user_id"), 3).collect())
     assert got == [(1, 1, 10), (1, 2, 20), (1, 3, 30), (2, 1, 5), (2, 2, 20), (2, 3, 40)]
+
+
+def test_split_follows_rows_not_files(spark, tmp_path):
+    d = data_dir("sf0.001")
+    spark.read.parquet(f"{d}/plays.parquet").repartition(3).write.parquet(str(tmp_path / "plays.parquet"))
+    spark.read.parquet(f"{d}/alias_lines.parquet").write.parquet(str(tmp_path / "alias_lines.parquet"))
+    one, three = (Counter(tuple(r) for r in R.split_plays_train_test(spark, x).collect()) for x in (d, str(tmp_path)))
+    assert one == three
+
+
+def test_copies_of_a_row_are_numbered_in_parts(spark):
+    rows = spark.createDataFrame([(1, None)] * 5 + [(2, 3)], "user_id bigint, artist_id bigint")
+    many = rows.where("user_id = 1").crossJoin(spark.range(4_001).select()).unionByName(rows.where("user_id = 2"))
+    keyed = P.with_row_key(many)
+    assert keyed.count() == 5 * 4_001 + 1
+    assert keyed.select("row_key").distinct().count() == 5 * 4_001 + 1
+
+
+def test_ids_beyond_32_bits(spark, tmp_path):
+    user, artist = 3_000_000_000, 5_000_000_000
+    plays = [(user + i, artist + j, 3) for i in range(12) for j in range(8) if i % 2 == j % 2]
+    rated = spark.createDataFrame(plays, "user_id bigint, artist_id bigint, play_count int")
+    model = R.fit_implicit_als(rated, rank=4, iterations=5)
+    found = {(r.side, r.id) for r in R.factors(model).collect()}
+    assert found == {("user", user + i) for i in range(12)} | {("artist", artist + j) for j in range(8)}
+    best = R.top_items_for_user(model, user + 1, 4).collect()
+    assert {r.artist_id for r in best} == {artist + j for j in (1, 3, 5, 7)}
+    R.save_model(model, str(tmp_path / "model"))
+    assert spark.read.parquet(str(tmp_path / "model" / "users")).count() == 12

@@ -1,4 +1,5 @@
 import os
+import shutil
 from collections import Counter
 
 import pytest
@@ -121,3 +122,23 @@ def test_hourly_windows_drop_rows_beyond_lateness(spark, tmp_path):
     ).collect()
     hours = {r.hour_start.hour: r.plays for r in got}
     assert hours == {10: 3, 11: 5, 12: 4}
+
+
+def test_table_on_disk_follows_every_batch_and_a_replay(spark, tmp_path):
+    root = str(tmp_path / "totals")
+    ddl = "day string, total bigint"
+    batches = [[("mon", 1), (None, 2)], [("mon", 5), ("tue", 3)], [(None, 7)]]
+    after = [{("mon", 1), (None, 2)}, {("mon", 5), (None, 2), ("tue", 3)}, {("mon", 5), (None, 7), ("tue", 3)}]
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # the second write is a replay
+            J.upsert(spark.createDataFrame(rows, ddl), root, ["day"], i)
+            assert _rows(J.maintained_table(spark, root, ddl)) == Counter(after[i])
+
+
+def test_replaced_input_file_is_read_again(spark, tmp_path):
+    table = tmp_path / "purchases.parquet"
+    for sf in ("sf0.001", "sf0.01"):
+        shutil.copy(f"{data_dir(sf)}/purchases.parquet", table)
+        assert _rows(J.stream_daily_purchase_totals(spark, str(tmp_path))) == _rows(
+            S.daily_purchase_totals(spark, data_dir(sf))
+        )
