@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import decimal_value, fields, strict_int, strip_spaces
-from quarry.session import fresh_path, output_path
+from quarry.session import fresh_path, job_path
 from quarry.sources.sinks import append_parquet, write_table, write_text
 from quarry.sources.tables import read_lines
 

@@ -142,3 +142,11 @@ def test_replaced_input_file_is_read_again(spark, tmp_path):
         assert _rows(J.stream_daily_purchase_totals(spark, str(tmp_path))) == _rows(
             S.daily_purchase_totals(spark, data_dir(sf))
         )
+
+
+def test_only_a_missing_folder_reads_as_empty(spark, tmp_path):
+    assert J.read_batches(spark, str(tmp_path / "none"), "n bigint").count() == 0
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part.parquet").write_bytes(b"made-up damaged file for this test")
+    with pytest.raises(Exception):
+        J.read_batches(spark, str(tmp_path / "bad"), "n bigint").count()
