@@ -31,6 +31,8 @@ BANDS, ROWS = 26, 5
 PAIRWISE = 12
 #: Pairs whose signatures agree on a smaller share are not compared: five deviations below the threshold.
 LEAST_AGREEMENT = 0.62
+#: Slots of the filter that keeps texts without a likely partner out of the shuffle: 8 MB whatever the input.
+FILTER_SLOTS = 1 << 26
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -258,6 +260,23 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _likely_rows(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id is in ``ids``, and the few whose hash shares a slot with one of them.
+
+    The slots in use are bitmaps of ``FILTER_SLOTS`` bits altogether, small enough to send to every task.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS)) + 1
+    bit = F.bitmap_bit_position(slot)
+    used = ids.groupBy(F.bitmap_bucket_number(slot).alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    return (
+        documents.withColumn("_part", F.bitmap_bucket_number(slot))
+        .join(F.broadcast(used), "_part")
+        .where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+        .drop("_part", "_bits")
+    )
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id of every row of ``documents`` (doc_id, text).
 
@@ -282,9 +301,9 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
         "likely-pairs",
     )
     involved = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = written(
-        documents.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "pair-texts"
-    )
+    likely = _likely_rows(documents.select("doc_id", "text"), involved)
+    # An inner join with distinct ids: Spark would move a semi-join ahead of the filter.
+    texts = written(likely.join(involved, "doc_id").dropDuplicates(["doc_id"]), "pair-texts")
     links = _verified(
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
