@@ -17,7 +17,7 @@ from quarry.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose expected severity stays below the limit, by a model of the labelled ones among them."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
     return toxicity.score_toxicity(docs, model, "_severity").where(F.col("_severity") < toxicity.REJECT).drop("_severity")
 
 

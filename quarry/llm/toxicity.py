@@ -96,6 +96,18 @@ def fit_ordinal(
     return state[:n_columns], state[n_columns] + np.concatenate([[0.0], np.cumsum(np.exp(state[n_columns + 1 :]))])
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """doc_id, text and grade of those labelled documents that :func:`fit_toxicity` takes.
+
+    ``labels`` has doc_id and grade.  The rows are chosen by their ids alone, so no text is shuffled; the
+    broadcast side has at most ``max_labelled`` rows.
+    """
+    graded = labels.where("grade IS NOT NULL").select("doc_id", "grade")
+    known = documents.select("doc_id").join(graded, "doc_id").distinct()
+    chosen = written(known.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_labelled), "labelled-ids")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def fit_toxicity(labelled: DataFrame, max_labelled: int = MAX_LABELLED, max_features: int = MAX_FEATURES) -> OrdinalModel:
     """Fits a model on ``labelled`` (doc_id, text, grade from 0).
 
@@ -178,7 +190,7 @@ def score_toxicity(documents: DataFrame, model: OrdinalModel, output: str = "sev
 def labelled_toxicity(spark: SparkSession, data_dir: str) -> OrdinalModel:
     """The model for the labelled documents of ``data_dir``, whose grades are 0 and 1."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return fit_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(labelled_texts(read_table(spark, data_dir, "documents"), labels))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

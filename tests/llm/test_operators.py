@@ -98,6 +98,11 @@ def test_toxicity_grades(spark):
     assert model.severity(prose(902, 60)) < 0.5 < mild < 1.5 < bad
     scored = toxicity.score_toxicity(spark.createDataFrame([(1, None, 5)], "doc_id long, text string, severity int"), model)
     assert scored.columns == ["doc_id", "text", "severity"] and scored.first().severity < 0.5
+    texts = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (3, "c"), (4, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, None), (5, 1)], "doc_id long, grade int")
+    labelled = toxicity.labelled_texts(texts, labels)
+    assert sorted((r.doc_id, r.grade) for r in labelled.collect()) == [(1, 0), (2, 1), (3, 1), (3, 1)]
+    assert toxicity.labelled_texts(texts.distinct(), labels, 2).count() == 2
     empty = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id long, text string, grade int"))
     assert empty.severity("anything") == 0
 
