@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import fields, strict_int, strip_outer_control
 from quarry.operators.aggregates import column_stats, distinct_values, names_for_ids
-from quarry.session import job_path
+from quarry.session import ensure_checkpoint_dir, job_path
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_lines, read_table
 
@@ -116,6 +116,38 @@ def alias_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def final_ids(links: DataFrame) -> DataFrame:
+    """``(alias_id, final_id)``: where the links from each alias end.
+
+    ``links`` has one ``(alias_id, canonical_id)`` per alias.  Links that run into a cycle end at the
+    smallest id on it.  Every pass doubles the number of links followed, so a chain of n links takes
+    about log2(n) joins.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    reached = F.col("canonical_id")
+    state = links.select("alias_id", reached.alias("next"), reached.alias("smallest")).checkpoint()
+    followed, before = 1, -1
+    while True:
+        onward = state.select(
+            F.col("alias_id").alias("next"), F.col("next").alias("after"), F.col("smallest").alias("smallest_after")
+        )
+        ahead = state.join(onward, "next", "left")
+        unfinished = ahead.where("after IS NOT NULL").count()
+        # Each pass finishes some aliases of any chain that is left.  When none finishes, only cycles remain, and
+        # once as many links were followed as there are aliases left, every one has been round its cycle.
+        if unfinished == 0 or (unfinished == before and followed >= unfinished):
+            return ahead.select("alias_id", F.coalesce("smallest_after", "next").alias("final_id"))
+        state = ahead.select(
+            "alias_id", F.coalesce("after", "next").alias("next"), F.least("smallest", "smallest_after").alias("smallest")
+        ).checkpoint()
+        followed, before = 2 * followed, unfinished
+
+
+def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(alias_id, final_id)``: every alias followed through all further aliases."""
+    return final_ids(aliases(spark, data_dir))
+
+
 # ------------------------------------------------------------------ ratings --
 
 def valid_play(df: DataFrame | None = None) -> Column:
@@ -382,3 +414,9 @@ USER_PLAY_HISTORY_SQL = "WITH " + _NAMES_SQL.strip() + """
 SELECT DISTINCT n.artist_id, n.name FROM names n
 JOIN (SELECT DISTINCT artist_id FROM plays WHERE user_id = 990001 AND artist_id IS NOT NULL) p USING (artist_id)
 """
+
+LAST_PLAYED_SQL = _RATINGS_SQL + """
+SELECT user_id, artist_id, logged_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY logged_at DESC, artist_id DESC) AS rn FROM ratings)
+WHERE rn = 1
+"""

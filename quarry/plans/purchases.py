@@ -107,6 +107,33 @@ def max_amount_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_max(purchases(spark, data_dir), ["day"], "amount", "max_amount")
 
 
+def month_of(day: Column) -> Column:
+    """``YYYY-MM`` of a year-month-day text, padded or not; "" for null and for what is no calendar date."""
+    date = F.when(day.rlike(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), day.try_cast("date"))
+    return F.coalesce(F.substring(date.cast("string"), 1, 7), F.lit(""))
+
+
+def site_of(url: Column) -> Column:
+    """The lower-cased host of ``url``; "" without ``://``."""
+    return F.lower(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")))
+
+
+def site_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, distinct buyers and summed amounts by month and site.
+
+    Rows with a null site cover all sites of a month, rows with a null month all months of a
+    site, and the row with both null is the grand total.  Buyers are counted anew at each level.
+    """
+    rows = purchases(spark, data_dir).select(
+        month_of(F.col("day")).alias("month"), site_of(F.col("url")).alias("site"), "buyer_id", "amount"
+    )
+    return rows.cube("month", "site").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_distinct("buyer_id").alias("buyers"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("total"),
+    )
+
+
 _TYPED_SQL = """
 WITH typed AS (
   SELECT day,
@@ -133,3 +160,11 @@ PURCHASES_AT_MAX_AMOUNT_SQL = _TYPED_SQL + (
     "SELECT * FROM purchases_t WHERE amount = (SELECT max(amount) FROM purchases_t)"
 )
 MAX_AMOUNT_PER_DAY_SQL = _TYPED_SQL + "SELECT day, max(amount) AS max_amount FROM purchases_t GROUP BY day"
+SITE_SALES_REPORT_SQL = _TYPED_SQL + """
+SELECT month, site, count(*) AS purchases, count(DISTINCT buyer_id) AS buyers, CAST(coalesce(sum(amount), 0) AS BIGINT) AS total
+FROM (SELECT CASE WHEN regexp_matches(day, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+                  THEN coalesce(strftime(TRY_CAST(day AS DATE), '%Y-%m'), '') ELSE '' END AS month,
+             lower(coalesce(regexp_extract(url, '://([^/?#]*)', 1), '')) AS site, buyer_id, amount
+      FROM purchases_t)
+GROUP BY CUBE (month, site)
+"""

@@ -172,6 +172,25 @@ def stream_artist_totals(
     return _upsert_job(totals, out, ["artist_id"], "artist_id bigint, total bigint")
 
 
+def stream_last_played(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """What every user played last, by logged_at; of several artists at that time, the largest id.
+
+    A row that arrives late never replaces a newer one.
+    """
+    stream, src = _plays_stream(spark, data_dir, source, max_files_per_trigger)
+    out = _out(spark, "last_played", src, out_dir)
+    rated = resolve_aliases(stream.where(valid_play()), aliases(spark, data_dir))
+    last = rated.groupBy("user_id").agg(F.max(F.struct("logged_at", "artist_id")).alias("last"))
+    return _upsert_job(
+        last.select("user_id", "last.artist_id", "last.logged_at"),
+        out,
+        ["user_id"],
+        "user_id bigint, artist_id bigint, logged_at timestamp_ntz",
+    )
+
+
 def stream_daily_user_plays(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:

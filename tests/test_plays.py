@@ -114,3 +114,23 @@ def test_runs_on_two_folders_keep_both_results(spark):
     small, large = (P.parse_artist_names(spark, data_dir(sf)) for sf in ("sf0.001", "sf0.01"))
     assert small.count() == P.artist_names(spark, data_dir("sf0.001")).count()
     assert large.count() == P.artist_names(spark, data_dir("sf0.01")).count()
+
+
+def test_alias_chains_and_cycles(spark):
+    import random
+
+    draw = random.Random(4)
+    links = {i: i + 1 for i in range(100, 140)}  # one long chain
+    links |= {1: 2, 2: 3, 3: 1, 4: 3, 5: 4, 6: 6, 7: 6}  # cycles and what leads into them
+    links |= {i: draw.randrange(1000, 1400) for i in range(1000, 1300)}
+
+    def end(alias):
+        seen = []
+        while alias in links and alias not in seen:
+            seen.append(alias)
+            alias = links[alias]
+        return min(seen[seen.index(alias):]) if alias in seen else alias
+
+    frame = spark.createDataFrame(list(links.items()), "alias_id long, canonical_id long")
+    assert {r.alias_id: r.final_id for r in P.final_ids(frame).collect()} == {a: end(a) for a in links}
+    assert P.final_ids(frame.limit(0)).count() == 0

@@ -62,6 +62,7 @@ def test_stream_aggregates_equal_batch(spark, tmp_path, sf):
     d = data_dir(sf)
     con = duck(d)
     assert_same_rows(J.stream_daily_user_plays(spark, d, str(tmp_path / "daily")), con, J.STREAM_DAILY_USER_PLAYS_SQL)
+    assert_same_rows(J.stream_last_played(spark, d, str(tmp_path / "last")), con, P.LAST_PLAYED_SQL)
     assert_same_rows(J.stream_daily_purchase_totals(spark, d, str(tmp_path / "sales")), con, S.DAILY_PURCHASE_TOTALS_SQL)
     assert_same_rows(J.stream_post_token_counts(spark, d, str(tmp_path / "tokens")), con, T.ALL_POSTS_TOKEN_COUNTS_SQL)
 

@@ -72,6 +72,7 @@ def test_table_jobs_match_sql(spark, sf):
     assert_same_rows(P.largest_purchase(spark, d), con, P.LARGEST_PURCHASE_SQL)
     assert_same_rows(P.purchases_at_max_amount(spark, d), con, P.PURCHASES_AT_MAX_AMOUNT_SQL)
     assert_same_rows(P.max_amount_per_day(spark, d), con, P.MAX_AMOUNT_PER_DAY_SQL)
+    assert_same_rows(P.site_sales_report(spark, d), con, P.SITE_SALES_REPORT_SQL)
     S = scores
     assert_same_rows(S.load_scores_top_four(spark, d), con, S.LOAD_SCORES_TOP_FOUR_SQL)
     assert_same_rows(S.top_five_scores_per_name(spark, d), con, S.TOP_FIVE_SCORES_PER_NAME_SQL)
@@ -123,3 +124,39 @@ def test_scalar_udf_registration(spark):
     register_code_point_length(spark)
     row = spark.sql("SELECT shout('héllo') AS a, twice(21) AS b, code_point_length('héllo') AS c, code_point_length(NULL) AS d").first()
     assert tuple(row) == ("HÉLLO", 42, 5, None)
+
+
+def test_site_sales_report(spark, tmp_path):
+    # Made-up sale records: two spellings of a month, a day that does not exist, a refund and no address.
+    rows = [
+        ("2020-3-1", "1", "http://Tea.test/a", 5), ("2020-03-30", "1", "http://tea.test?b", -2), ("2020-2-30", "2", "tea.test", 7),
+        (None, None, "http://ink.test", None),
+    ]
+    spark.createDataFrame(rows, "day string, buyer_id string, url string, amount int").write.parquet(f"{tmp_path}/purchases.parquet")
+    got = {(r.month, r.site): (r.purchases, r.buyers, r.total) for r in purchases.site_sales_report(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("2020-03", "tea.test"): (2, 1, 3), ("", ""): (1, 1, 7), ("", "ink.test"): (1, 0, 0),
+        ("2020-03", None): (2, 1, 3), ("", None): (2, 1, 7),
+        (None, "tea.test"): (2, 1, 3), (None, ""): (1, 1, 7), (None, "ink.test"): (1, 0, 0), (None, None): (4, 2, 10),
+    }
+
+
+def test_ranked_posts(spark):
+    import math
+
+    posts = [("a", "train", ["oak", "oak", "elm"]), ("b", "train", ["elm"]), ("c", "test", ["oak"]), ("d", "test", ["oak"]), ("e", "train", [])]
+    found = search.rank_posts(
+        spark.createDataFrame([(["fir", "oak"], 3), (["fir"], 1)], "term_list array<string>, searches long"),
+        spark.createDataFrame(posts, "path string, split string, tokens array<string>"),
+        n=2,
+    )
+    # Three training posts: oak is in one of them, fir in none.
+    oak, fir = math.log(4 / 2), math.log(4)
+    score = round(oak / math.hypot(oak, fir), 9)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [("fir oak", 3, 1, "c", score), ("fir oak", 3, 2, "d", score)]
+
+
+def test_search_of_the_posts(spark):
+    rows = search.search_posts(spark, data_dir("sf0.001")).collect()
+    assert all(0 < r.score <= 1 and 1 <= r.rank <= 10 and r.terms == " ".join(sorted(set(r.terms.split()))) for r in rows)
+    assert len({(r.terms, r.rank) for r in rows}) == len(rows) > 0
