@@ -3,11 +3,15 @@
 The trie counts which byte follows each context of up to six bytes.  A byte is coded in
 the longest context that the trie knows; if it never followed there, an escape leads to
 the next shorter context, where bytes already ruled out no longer take probability.
-Contexts start at a word's beginning, so a word costs the same wherever it stands: each
-distinct word is scored once, and a text costs the sum of its words and its end.
+Contexts start at a word's beginning, so a word costs the same wherever it stands.
 
-Words shared by many documents are broadcast with their scores, which is bounded because only
-so many words can each make up a given share of all tokens.  The rest are joined.
+What a byte costs depends only on itself and the six bytes before it: its gram.  So grams are
+counted, each distinct one is scored once, and a text costs the sum of its grams.  All
+contexts that a gram can fall back to end in the same three bytes.  Dealt by these, every part of
+the gram table holds all it needs but the counts of contexts of up to two bytes, which are few.
+
+Grams and words that each make up a given share of the corpus are broadcast with their scores, which is
+bounded because only so many can.  The rest are joined.
 """
 
 from __future__ import annotations
@@ -26,13 +30,18 @@ from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 ORDER = 6
-#: Shares of all bytes and tokens from which a trie edge is kept and a word is broadcast: at most one million
-#: edges per context length, and 100,000 words.
-EDGE_SHARE, WORD_SHARE = 1e-6, 1e-5
-#: Stands for a text's end; white space never occurs in a word.
+#: Bytes at the end of a context by which grams are dealt; shorter contexts are known to every task.
+TAIL = 3
+#: Shares of all bytes and tokens from which a gram and a word are broadcast: at most ten million grams and 100,000 words.
+GRAM_SHARE, WORD_SHARE = 1e-7, 1e-5
+#: Stands for a text's end and for what comes before its start; white space never occurs in a word.
 END = b"\n"
-#: Distinct words a task counts before it passes them on.
-HELD_WORDS = 500_000
+#: Distinct words a task counts before it passes them on, and the same for grams.
+HELD_WORDS, HELD_GRAMS = 500_000, 4_000_000
+#: Grams that are sorted or scored at a time.
+STEP = 1 << 20
+
+_NONE = np.uint64(2**64 - 1)
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -40,47 +49,51 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(ASCII_LOWER).split()
 
 
-def _symbols(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte to code, its position in its word, and its word's number.
-
-    A word is its bytes and a closing space; the end of the text is one byte.
-    """
-    joined = np.frombuffer(b"".join(w if w == END else w + b" " for w in words), np.uint8).astype(np.uint64)
-    lengths = np.array([len(w) + (w != END) for w in words], np.int64)
-    owner = np.repeat(np.arange(len(words)), lengths)
-    return joined, np.arange(len(joined)) - np.repeat(np.cumsum(lengths) - lengths, lengths), owner
-
-
-def _contexts(symbols: np.ndarray, position: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which bytes have a context of ``order`` bytes, the space before the word included, and its key."""
-    there = np.flatnonzero(position + 1 >= order)
-    key = np.zeros(len(there), np.uint64)
-    for back in range(order, 0, -1):
-        source = there - back
-        byte = np.where(position[there] >= back, symbols[np.maximum(source, 0)], np.uint64(32))
-        key = key << np.uint64(8) | byte
-    return there, key | np.uint64(order << 48)
+def _last_bytes(keys: np.ndarray, n: int) -> np.ndarray:
+    return keys & np.uint64((1 << 8 * n) - 1)
 
 
-def _edges(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    return context << np.uint64(8) | symbol
+def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte of ``texts`` and the text it belongs to.
 
-
-def count_edges(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of all trie edges of ``words``, each taken as often as ``counts`` says."""
-    symbols, position, owner = _symbols(words)
-    keys, totals = [], []
-    for order in range(ORDER + 1):
-        there, context = _contexts(symbols, position, order)
-        found, inverse = np.unique(_edges(context, symbols[there]), return_inverse=True)
-        keys.append(found)
-        totals.append(np.bincount(inverse, counts[owner[there]], len(found)))
-    return np.concatenate(keys), np.concatenate(totals)
+    A text is its words with a space between them, and its end.  A gram holds the coded byte lowest and
+    the ``ORDER`` bytes before it above.
+    """
+    if not texts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    parts = [END * ORDER + b" ".join(text_words(t)) + END for t in texts]
+    lengths = np.array([len(p) for p in parts], np.int64)
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    grams = np.zeros(len(data), np.uint64)
+    for back in range(ORDER, -1, -1):
+        grams <<= np.uint64(8)
+        grams[back:] |= data[: len(data) - back]
+    # A context reaches back to the white space before its word.
+    at = np.arange(len(data))
+    space = np.maximum.accumulate(np.where((data == 32) | (data == END[0]), at, 0))
+    reach = np.minimum(at - np.append(0, space[:-1]), ORDER).astype(np.uint64)
+    grams &= (np.uint64(1) << (np.uint64(8) * (reach + np.uint64(1)))) - np.uint64(1)
+    inside = at - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER
+    return grams[inside], np.repeat(np.arange(len(texts)), lengths - ORDER)
+
+
+def add_up_keys(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, and the sums of their ``counts``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[start], *(np.add.reduceat(c[order], start) if len(keys) else c for c in counts)
+
+
+def _find(among: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` in the sorted array ``among``, and whether they are there."""
+    at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
+    return at, among[at] == keys
 
 
 @dataclass(frozen=True)
-class Trie:
-    """Edges by key with their counts, and per context what its bytes and its escape weigh.
+class Level:
+    """Edges (context and next byte) of one context length with their counts, and what each context weighs.
 
     Every byte known in a context is known in all shorter ones.  So what is ruled out after an escape
     depends only on the context escaped from, and is worked out once, here.
@@ -89,66 +102,91 @@ class Trie:
     edges: np.ndarray
     counts: np.ndarray
     contexts: np.ndarray
-    kept: np.ndarray  # counts of the known bytes
+    totals: np.ndarray
     distinct: np.ndarray
-    unseen: np.ndarray  # occurrences of the context followed by a byte too rare to keep
-    ruled_out: np.ndarray  # what its known bytes count in the next shorter context
+    ruled_out: np.ndarray  # what the context's known bytes count in the next shorter context
+
+
+def build_levels(grams: np.ndarray, counts: np.ndarray, order: int = ORDER, shorter: tuple[Level, ...] = ()) -> tuple[Level, ...]:
+    """Levels 0 to ``order`` of the trie of ``grams``; those already in ``shorter`` are taken from there."""
+    edges = []
+    for length in range(order, len(shorter) - 1, -1):
+        grams, counts = add_up_keys(_last_bytes(grams, length + 1), counts)
+        edges.append((grams, counts.astype(np.float64)))
+    levels = list(shorter)
+    for keys, n in reversed(edges):
+        contexts, start = np.unique(keys >> np.uint64(8), return_index=True)
+        ruled_out = np.zeros(len(contexts))
+        if levels and len(keys):
+            below = levels[-1]
+            ruled_out = np.add.reduceat(below.counts[np.searchsorted(below.edges, _last_bytes(keys, len(levels)))], start)
+        totals = np.add.reduceat(n, start) if len(keys) else n
+        levels.append(Level(keys, n, contexts, totals, np.diff(np.append(start, len(keys))).astype(np.float64), ruled_out))
+    return tuple(levels)
+
+
+def score_grams(grams: np.ndarray, levels: tuple[Level, ...]) -> np.ndarray:
+    """log10 probability of each gram's last byte after the bytes before it."""
+    total, mass, gone = np.zeros(len(grams)), np.zeros(len(grams)), np.zeros(len(grams))
+    left = np.arange(len(grams))
+    for order in range(len(levels) - 1, -1, -1):
+        level = levels[order]
+        if not len(level.edges):
+            continue
+        edge = _last_bytes(grams[left], order + 1)
+        at, known = _find(level.contexts, edge >> np.uint64(8))
+        left_known, edge, at = left[known], edge[known], at[known]
+        place, follows = _find(level.edges, edge)
+        # A byte seen c times weighs 2c - 1; each known byte leaves 1 to the escape.
+        weight = 2 * (level.totals[at] - mass[left_known])
+        share = np.where(follows, 2 * level.counts[place] - 1, level.distinct[at] - gone[left_known])
+        some = weight > 0
+        total[left_known[some]] += np.log10(share[some] / weight[some])
+        mass[left_known], gone[left_known] = level.ruled_out[at], level.distinct[at]
+        coded = np.zeros(len(grams), bool)
+        coded[left_known[follows]] = True
+        left = left[~coded[left]]
+    total[left] -= np.log10(np.maximum(256 - gone[left], 1))
+    return total
+
+
+@dataclass(frozen=True)
+class ScoreTable:
+    """Scores by gram in an open hash table."""
+
+    keys: np.ndarray
+    scores: np.ndarray
 
     @staticmethod
-    def build(edges: np.ndarray, counts: np.ndarray) -> Trie:
-        order = np.argsort(edges)
-        edges, counts = edges[order], counts[order].astype(np.float64)
-        context = edges >> np.uint64(8)
-        contexts, start = np.unique(context, return_index=True)
-        if not len(edges):
-            empty = np.zeros(0)
-            return Trie(edges, counts, contexts, empty, empty, empty, empty)
-        kept = np.add.reduceat(counts, start)
-        distinct = np.diff(np.append(start, len(edges))).astype(np.float64)
-        length = context >> np.uint64(48)
-        body = context & np.uint64((1 << 48) - 1)
-        shorter = np.where(length > 0, length - np.uint64(length.any()), np.uint64(0))
-        mask = (np.uint64(1) << (np.uint64(8) * shorter)) - np.uint64(1)
-        below = _edges(shorter << np.uint64(48) | body & mask, edges & np.uint64(255))
-        ruled_out = np.add.reduceat(np.where(length > 0, counts[np.searchsorted(edges, below)], 0.0), start)
-        # A context of two bytes or more occurs as often as its last byte follows the others.
-        deep = (contexts >> np.uint64(48)) >= 2
-        own = contexts & np.uint64((1 << 48) - 1)
-        path = ((contexts >> np.uint64(48)) - np.uint64(1)) << np.uint64(48) | own >> np.uint64(8)
-        at = np.minimum(np.searchsorted(edges, _edges(path, own & np.uint64(255))), len(edges) - 1)
-        unseen = np.where(deep, np.maximum(counts[at] - kept, 0.0), 0.0)
-        return Trie(edges, counts, contexts, kept, distinct, unseen, ruled_out)
-
-    def scores(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with what closes it."""
-        if not words:
-            return np.zeros(0)
-        symbols, position, owner = _symbols(words)
-        total = np.zeros(len(symbols))
-        open_ = np.ones(len(symbols), bool)
-        gone_mass, gone = np.zeros(len(symbols)), np.zeros(len(symbols))
-        for order in range(ORDER, -1, -1):
-            if not len(self.contexts):
-                break
-            there, context = _contexts(symbols, position, order)
-            mine = open_[there]
-            there, context = there[mine], context[mine]
-            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-            known = self.contexts[at] == context
-            there, context, at = there[known], context[known], at[known]
-            edge = _edges(context, symbols[there])
-            place = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
-            follows = self.edges[place] == edge
-            # A byte seen c times weighs 2c - 1; each known byte leaves 1 to the escape.
-            escape = 2 * self.unseen[at] + self.distinct[at] - gone[there]
-            weight = 2 * np.maximum(self.kept[at] - gone_mass[there] + self.unseen[at], 0.0)
-            share = np.where(follows, 2 * self.counts[place] - 1, escape)
-            total[there] += np.log10(np.where(weight > 0, share, 1.0) / np.where(weight > 0, weight, 1.0))
-            open_[there[follows]] = False
-            left = ~follows
-            gone_mass[there[left]], gone[there[left]] = self.ruled_out[at[left]], self.distinct[at[left]]
-        total[open_] -= np.log10(np.maximum(256 - gone[open_], 1))
-        return np.bincount(owner, total, len(words))
+    def _slots(grams: np.ndarray, size: int) -> np.ndarray:
+        mixed = (grams ^ (grams >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+        return ((mixed >> np.uint64(32)) & np.uint64(size - 1)).astype(np.int64)
+
+    @staticmethod
+    def build(grams: np.ndarray, scores: np.ndarray) -> ScoreTable:
+        size = 1 << max(4, int(len(grams) * 3 // 2).bit_length())
+        table = ScoreTable(np.full(size, _NONE), np.zeros(size))
+        slot, left = ScoreTable._slots(grams, size), np.arange(len(grams))
+        while len(left):
+            free = left[table.keys[slot[left]] == _NONE]
+            table.keys[slot[free]] = grams[free]
+            mine = table.keys[slot[left]] == grams[left]
+            table.scores[slot[left[mine]]] = scores[left[mine]]
+            left = left[~mine]
+            slot[left] = (slot[left] + 1) & (size - 1)
+        return table
+
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        """Score of each gram; NaN for those not in the table."""
+        found = np.full(len(grams), np.nan)
+        slot, left = self._slots(grams, len(self.keys)), np.arange(len(grams))
+        while len(left):
+            there = self.keys[slot]
+            hit = there == grams[left]
+            found[left[hit]] = self.scores[slot[hit]]
+            on = ~hit & (there != _NONE)
+            left, slot = left[on], (slot[on] + 1) & (len(self.keys) - 1)
+        return found
 
 
 def _count_words(documents: DataFrame) -> DataFrame:
@@ -186,36 +224,127 @@ def _count_words(documents: DataFrame) -> DataFrame:
     )
 
 
-def fit_trie(words: DataFrame) -> Trie:
-    """The trie of ``words`` (word binary, trained bigint).
-
-    Edges that make up less than ``EDGE_SHARE`` of all bytes are dropped, except those of the empty context, so that
-    the trie is bounded however large the corpus.
-    """
+def _count_grams(documents: DataFrame) -> DataFrame:
+    """gram, trained (occurrences in training texts) and used (in all), with a row per task or more for each gram."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        fresh: list[np.ndarray] = []
+
+        def merged() -> tuple[np.ndarray, ...]:
+            # The highest bit marks grams of held-out texts.
+            keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *fresh]), return_counts=True)
+            fresh.clear()
+            new = (_last_bytes(keys, ORDER + 1), np.where(keys >> np.uint64(63), 0, n), n)
+            return add_up_keys(*(np.concatenate(x) for x in zip(total, new, strict=True)))
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in total], ["gram", "trained", "used"])
+
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                grams, owner = text_grams(batch.column("text").to_pylist())
+                held_out = np.array([bool(h) for h in batch.column("held_out").to_pylist()], np.uint64)
+                fresh.append(grams | held_out[owner] << np.uint64(63))
+                if sum(map(len, fresh)) > 8 * STEP:
+                    total = merged()
+                    if len(total[0]) > HELD_GRAMS:
+                        yield rows()
+                        total = tuple(x[:0] for x in total)
+        total = merged()
+        yield rows()
+
+    return documents.select("text", "held_out").mapInArrow(count, "gram bigint, trained bigint, used bigint")
+
+
+def gram_scores(documents: DataFrame) -> DataFrame:
+    """gram, used (its occurrences) and score of every distinct gram of ``documents`` (text, held_out)."""
+    counted = written(_count_grams(documents), "gram-counts")
+    short = (
+        counted.where("trained > 0")
+        .groupBy(F.col("gram").bitwiseAND((1 << 8 * TAIL) - 1).alias("gram"))
+        .agg(F.sum("trained").alias("n"))
+        .toArrow()
+    )
+    shorter = documents.sparkSession.sparkContext.broadcast(
+        build_levels(short.column("gram").to_numpy().view(np.uint64), short.column("n").to_numpy(), TAIL - 1)
+    )
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(part: np.ndarray) -> pa.RecordBatch:
+            grams, trained, used = add_up_keys(part[0].view(np.uint64), part[1], part[2])
+            known = trained > 0
+            scores = score_grams(grams, build_levels(grams[known], trained[known], ORDER, shorter.value))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(grams.view(np.int64)), pa.array(used), pa.array(scores)], ["gram", "used", "score"]
+            )
+
+        held: list[np.ndarray] = []
+        size, limit = 0, STEP
         for batch in batches:
-            for start in range(0, batch.num_rows, 50_000):
-                part = batch.slice(start, 50_000)
-                keys, totals = count_edges(
-                    part.column("word").to_pylist(), part.column("trained").to_numpy(zero_copy_only=False)
-                )
+            held.append(np.stack([batch.column(c).to_numpy() for c in ("gram", "trained", "used")]))
+            size += batch.num_rows
+            if size >= limit:
+                # Rows come in order of their tails; the last tail may go on in the next batch.
+                part = np.concatenate(held, axis=1)
+                tails = part[0] >> 8 & (1 << 8 * TAIL) - 1
+                cut = int(np.searchsorted(tails, tails[-1]))
+                if cut:
+                    yield rows(part[:, :cut])
+                held = [part[:, cut:]]
+                size -= cut
+                limit = 2 * size + STEP
+        if size:
+            yield rows(np.concatenate(held, axis=1))
+
+    tail = F.shiftright("gram", 8).bitwiseAND((1 << 8 * TAIL) - 1)
+    return written(
+        counted.repartition(tail).sortWithinPartitions(tail).mapInArrow(score, "gram bigint, used bigint, score double"),
+        "gram-scores",
+    )
+
+
+def trie_scores(documents: DataFrame) -> DataFrame:
+    """doc_id, held_out and score (log10 probability under the trie), in one or more rows to be added up for each document."""
+    scored = gram_scores(documents)
+    total = scored.agg(F.sum("used")).first()[0] or 0
+    common = F.col("used") >= GRAM_SHARE * total
+    frequent = scored.where(common).select("gram", "score").toArrow()
+    frequent = documents.sparkSession.sparkContext.broadcast(
+        ScoreTable.build(frequent.column("gram").to_numpy().view(np.uint64), frequent.column("score").to_numpy())
+    )
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per document for its frequent grams, under a key below 0 that is no gram, and one for each other gram."""
+        done = 0
+        for whole in batches:
+            for start in range(0, whole.num_rows, 100):
+                batch = whole.slice(start, 100)
+                grams, owner = text_grams(batch.column("text").to_pylist())
+                scores = frequent.value.look_up(grams)
+                rare = np.isnan(scores)
+                sums = np.bincount(owner[~rare], scores[~rare], batch.num_rows)
+                own = np.arange(batch.num_rows)
+                rows = pa.array(np.concatenate([own, owner[rare]]))
+                keys = np.concatenate([-1 - done - own, grams[rare].view(np.int64)])
+                done += batch.num_rows
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(totals.astype(np.int64))], ["edge", "n"]
+                    [
+                        batch.column("doc_id").take(rows),
+                        batch.column("held_out").take(rows),
+                        pa.array(keys),
+                        pa.array(np.concatenate([sums, np.zeros(rare.sum())])),
+                    ],
+                    ["doc_id", "held_out", "gram", "sum"],
                 )
 
-    edges = written(
-        words.where("trained > 0")
-        .select("word", "trained")
-        .mapInArrow(count, "edge bigint, n bigint")
-        .groupBy("edge")
-        .agg(F.sum("n").alias("n")),
-        "trie-edges",
+    return (
+        documents.select("doc_id", "held_out", "text")
+        .mapInArrow(add_up, "doc_id bigint, held_out boolean, gram bigint, sum double")
+        .join(scored.where(~common).select("gram", "score"), "gram", "left")
+        .select("doc_id", "held_out", (F.col("sum") + F.coalesce("score", F.lit(0.0))).alias("score"))
     )
-    first = F.shiftright("edge", 56) == 0
-    size = edges.where(first).agg(F.sum("n")).first()[0] or 0
-    kept = edges.where(first | (F.col("n") >= EDGE_SHARE * size)).toArrow()
-    return Trie.build(kept.column("edge").to_numpy().view(np.uint64), kept.column("n").to_numpy())
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -232,24 +361,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
         F.sum("trained").alias("trained"), F.sum("used").alias("used"), F.count(F.when(F.col("trained") > 0, 1)).alias("types")
     ).first()
     trained, types = sizes["trained"] or 0, sizes["types"] or 0
-    trie = spark.sparkContext.broadcast(fit_trie(words))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 20_000):
-                part = batch.slice(start, 20_000)
-                scores = trie.value.scores(part.column("word").to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], ["word", "trained", "used", "score"])
-
-    scored = written(
-        words.mapInArrow(score, "word binary, trained bigint, used bigint, score double"), "word-scores"
-    )
     common = F.col("used") >= WORD_SHARE * (sizes["used"] or 0)
-    frequent = scored.where(common).toArrow()
+    frequent = words.where(common).toArrow()
     frequent = spark.sparkContext.broadcast(
         {
-            word: (n > 0, float(np.log10(n + 1)), s)
-            for word, n, s in zip(*(frequent.column(c).to_pylist() for c in ("word", "trained", "score")), strict=True)
+            word: (n > 0, float(np.log10(n + 1)))
+            for word, n in zip(*(frequent.column(c).to_pylist() for c in ("word", "trained")), strict=True)
         }
     )
 
@@ -265,37 +382,35 @@ def score_texts(documents: DataFrame) -> DataFrame:
                 ):
                     counts = Counter(text_words(text))
                     counts[END] += 1
-                    known, base, own = 0, 0.0, 0.0
+                    known, base = 0, 0.0
                     for word, n in counts.items():
                         found = table.get(word)
                         if found is None:
-                            rows.append((doc_id, held_out, word, n, 0, 0.0, 0.0))
+                            rows.append((doc_id, held_out, word, n, 0, 0.0))
                         else:
                             known += n * found[0]
                             base += n * found[1]
-                            own += n * found[2]
-                    rows.append((doc_id, held_out, None, counts.total(), known, base, own))
+                    rows.append((doc_id, held_out, None, counts.total(), known, base))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PARTS.types, strict=True)], _PARTS.names
                 )
 
     parts = written(
         documents.select("doc_id", "held_out", "text").mapInArrow(
-            add_up, "doc_id bigint, held_out boolean, word binary, n bigint, known bigint, base double, score double"
+            add_up, "doc_id bigint, held_out boolean, word binary, n bigint, known bigint, base double"
         ),
         "document-parts",
     )
     rare = (
         parts.where("word IS NOT NULL")
         .select("doc_id", "held_out", "word", "n")
-        .join(scored.where(~common).select("word", "trained", F.col("score").alias("own")), "word")
+        .join(words.where(~common).select("word", "trained"), "word")
         .select(
             "doc_id",
             "held_out",
             F.lit(0).cast("long").alias("n"),
             F.when(F.col("trained") > 0, F.col("n")).otherwise(0).alias("known"),
             (F.col("n") * F.log10(F.col("trained") + 1)).alias("base"),
-            (F.col("n") * F.col("own")).alias("score"),
         )
     )
     seen = float(np.log10(trained + types + 1))
@@ -303,6 +418,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         parts.where("word IS NULL")
         .drop("word")
         .unionByName(rare)
+        .unionByName(trie_scores(documents), allowMissingColumns=True)
         .groupBy("doc_id", "held_out")
         .agg(*(F.sum(c).alias(c) for c in ("n", "known", "base", "score")))
         .select(
@@ -325,7 +441,6 @@ _PARTS = pa.schema(
         ("n", pa.int64()),
         ("known", pa.int64()),
         ("base", pa.float64()),
-        ("score", pa.float64()),
     ]
 )
 

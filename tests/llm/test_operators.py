@@ -108,22 +108,28 @@ def test_toxicity_grades(spark):
 
 
 def test_trie_probabilities(spark, docs):
-    words = [b"the", b"then", b"that", b"a", language_model.END]
-    trie = language_model.Trie.build(*(np.asarray(x) for x in merged(words, [9, 2, 4, 5, 3])))
-    # All words of up to two letters and the text's end are distinct outcomes of one distribution.
-    letters = [bytes([b]) for b in range(256) if b not in (9, 10, 11, 12, 13, 32)]
-    one = 10 ** trie.scores([*letters, language_model.END])
-    assert 0.2 < one.sum() < 1
+    grams, _ = language_model.text_grams(["the", "then that", "a", "the thé", None])
+    levels = language_model.build_levels(*np.unique(grams, return_counts=True))
+    # All bytes are distinct outcomes after any context, known or not.
+    for context in (b"\n\n\n\n\n\n", b"\n\n\n\nth", b"xxxthe", b"xxxxxx"):
+        after = np.array([int.from_bytes(context + bytes([b])) for b in range(256)], np.uint64)
+        assert (10 ** language_model.score_grams(after, levels)).sum() == pytest.approx(1)
     scored = language_model.score_texts(docs.withColumn("held_out", F.col("doc_id") == 4)).toPandas().set_index("doc_id")
     assert len(scored) == 9 and scored.n_tokens[5] == scored.n_tokens[6] == 1
     assert scored.n_tokens[4] == 301 and (scored.score < 0).all()
     assert scored.score[4] > -301 * 3  # far better than the 3 bytes and more per word would cost evenly
 
 
-def merged(words, counts):
-    keys, totals = language_model.count_edges(words, np.array(counts))
-    found, place = np.unique(keys, return_inverse=True)
-    return found, np.bincount(place, totals)
+def test_trie_keeps_rare_contexts(spark, monkeypatch):
+    # A made-up name stands twice in four million bytes.
+    rows = [(1, "ba ke li mo " * 340_000, False), (2, "qzxjvk", False), (3, "qzxjvk", False), (4, "qzxjvk", True), (5, "kvjxzq é", True)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(texts).collect()}
+    assert scores[4] > -3 and scores[5] < -20
+    # Grams looked up by join score the same as broadcast ones.
+    monkeypatch.setattr(language_model, "GRAM_SHARE", 0.01)
+    monkeypatch.setattr(language_model, "STEP", 10)
+    assert {r.doc_id: r.score for r in language_model.score_texts(texts).collect()} == pytest.approx(scores)
 
 
 def test_archives_round_trip(spark, tmp_path):
