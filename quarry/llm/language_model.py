@@ -3,7 +3,7 @@
 The trie counts which byte follows each context of up to six bytes.  A byte is coded in
 the longest context that the trie knows; if it never followed there, an escape leads to
 the next shorter context, where bytes already ruled out no longer take probability.
-Contexts start at a word's beginning, so a word costs the same wherever it stands.
+Contexts run on across words, back to the text's start.
 
 What a byte costs depends only on itself and the six bytes before it: its gram.  So grams are
 counted, each distinct one is scored once, and a text costs the sum of its grams.  All
@@ -68,12 +68,7 @@ def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     for back in range(ORDER, -1, -1):
         grams <<= np.uint64(8)
         grams[back:] |= data[: len(data) - back]
-    # A context reaches back to the white space before its word.
-    at = np.arange(len(data))
-    space = np.maximum.accumulate(np.where((data == 32) | (data == END[0]), at, 0))
-    reach = np.minimum(at - np.append(0, space[:-1]), ORDER).astype(np.uint64)
-    grams &= (np.uint64(1) << (np.uint64(8) * (reach + np.uint64(1)))) - np.uint64(1)
-    inside = at - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER
+    inside = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER
     return grams[inside], np.repeat(np.arange(len(texts)), lengths - ORDER)
 
 

@@ -132,6 +132,13 @@ def test_trie_keeps_rare_contexts(spark, monkeypatch):
     assert {r.doc_id: r.score for r in language_model.score_texts(texts).collect()} == pytest.approx(scores)
 
 
+def test_trie_contexts_cross_words(spark):
+    rows = [(1, "to be or so " * 50, False), (2, "to be or so to be or so", True), (3, "so or be to so or be to", True)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(texts).collect()}
+    assert scores[2] > scores[3] + 5
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "é text " * 40
     rows = [(3, "http://x.test/\n", page), (2, None, page), (5, "u", None), (7, "u", ""), (9, "v", "short"), (8, "v", "short")]
