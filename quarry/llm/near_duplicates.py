@@ -6,8 +6,12 @@ coordinate of the signature, and the earliest dart that hits a text fills it.  T
 coordinate with the probability of their weighted Jaccard similarity.
 
 Texts whose signatures agree in a band meet in a bucket.  Exact copies are folded before, and a
-large bucket is linked through its most central text instead of pair by pair, so the work
+large bucket is first linked through its most central text instead of pair by pair, so the work
 follows the number of texts.  Every candidate pair is then compared exactly.
+
+Where that leaves a large bucket in several classes, its texts are joined on their rarest shingles:
+two texts that are similar enough must share one of these.  Texts that share only a template
+do not meet there.
 """
 
 from __future__ import annotations
@@ -27,12 +31,14 @@ from quarry.sources.tables import read_table
 SHINGLE, SIMILARITY = 5, 0.8
 #: 26 bands of 5 coordinates: of pairs with similarity 0.8, 3 in 100,000 share no band.
 BANDS, ROWS = 26, 5
-#: Buckets up to this many distinct texts are compared pair by pair.
+#: Buckets up to this many distinct texts are compared pair by pair at once, larger ones through their most central text first.
 PAIRWISE = 12
 #: Pairs whose signatures agree on a smaller share are not compared: five deviations below the threshold.
 LEAST_AGREEMENT = 0.62
 #: Slots of the filter that keeps texts without a likely partner out of the shuffle: 8 MB whatever the input.
 FILTER_SLOTS = 1 << 26
+#: Slots in which shingles are counted to tell rare from common ones: 32 MB whatever the input.
+COUNT_SLOTS = 1 << 22
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,13 +159,12 @@ def sign_texts(documents: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs a < b of ``signed`` (doc_id, bands) that should be compared.
+def candidate_pairs(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs a < b of ``signed`` (doc_id, bands) that should be compared first, and the large buckets (band, doc_id).
 
     Small buckets give all their pairs.  In a larger one every text is paired with the most central one, the one whose
     buckets hold the most texts: the original that the others were made from agrees with more of them than they do with
-    each other.  Texts that are closer to each other than to it share bands in which it has no part, and so
-    meet in smaller buckets too.
+    each other.  Texts that are close to each other but not to it are left to ``rare_shingle_pairs``.
     """
     entries = signed.select("doc_id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
@@ -184,7 +189,94 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
         .where("doc_id <> hub")
         .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
     )
-    return small.unionByName(stars).distinct()
+    return small.unionByName(stars).distinct(), large.select("band", "doc_id")
+
+
+def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of each text as a set, the n-th occurrence of one apart from the others, and the texts they belong to."""
+    elements, owner, weights = weigh(*shingle_elements([words_of(t) for t in texts]))
+    times = weights.astype(np.int64)
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return _mix(np.repeat(elements, times) + nth.astype(np.uint64) * _ODD), np.repeat(owner, times)
+
+
+def rare_shingle_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs a < b of ``texts`` (doc_id, class_id, text) in different classes, with all that are as similar as ``threshold``.
+
+    Sets of m and n shingles that similar have at least threshold / (1 + threshold) * (m + n) in common.  With all
+    shingles in one order, rare ones first, the first common one comes early enough in both for that many to follow.
+    """
+    slots = np.uint64(COUNT_SLOTS - 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_SLOTS, np.int64)
+        for whole in batches:
+            for start in range(0, whole.num_rows, 250):
+                tokens, _ = _tokens(whole.slice(start, 250).column("text").to_pylist())
+                np.add.at(total, (tokens & slots).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(COUNT_SLOTS, np.int64)
+    table[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    common = texts.sparkSession.sparkContext.broadcast(table)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 250):
+                batch = whole.slice(start, 250)
+                tokens, owner = _tokens(batch.column("text").to_pylist())
+                order = np.lexsort((tokens, common.value[(tokens & slots).astype(np.int64)], owner))
+                tokens, owner = tokens[order], owner[order]
+                sizes = np.bincount(owner, minlength=batch.num_rows)
+                rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(tokens))  # this one and all after it
+                early = rest >= threshold * sizes[owner] - 1e-6
+                rows = pa.array(owner[early])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(tokens[early].view(np.int64)),
+                        batch.column("doc_id").take(rows),
+                        batch.column("class_id").take(rows),
+                        pa.array(sizes[owner[early]]),
+                        pa.array(rest[early]),
+                    ],
+                    ["token", "doc_id", "class_id", "size", "rest"],
+                )
+
+    entries = written(
+        texts.select("doc_id", "class_id", "text").mapInArrow(
+            first, "token bigint, doc_id bigint, class_id bigint, size bigint, rest bigint"
+        ),
+        "rare-shingles",
+    )
+    # Texts of a token's largest class meet only those of its other classes, never each other.
+    largest = (
+        entries.groupBy("token", "class_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("token")
+        .agg(F.max(F.struct("n", "class_id"))["class_id"].alias("largest"), F.count(F.lit(1)).alias("classes"))
+        .where("classes > 1")
+        .select("token", "largest")
+    )
+    entries = written(entries.join(largest, "token"), "shared-shingles")
+    share = threshold / (1 + threshold)
+    # The smaller set's first common shingle comes earlier still.
+    smaller = entries.where(F.col("rest") >= 2 * share * F.col("size") - 1e-6)
+
+    def meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+        x, y = larger.alias("x"), smaller.alias("y")
+        enough = share * (F.col("x.size") + F.col("y.size")) - 1e-6
+        return x.join(
+            y,
+            (F.col("x.token") == F.col("y.token"))
+            & (F.col("x.class_id") != F.col("y.class_id"))
+            & (F.col("x.size") >= F.col("y.size"))
+            & (F.least("x.rest", "y.rest") >= enough),
+        ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+
+    other = F.col("class_id") != F.col("largest")
+    return meet(entries.where(other), smaller).unionByName(meet(entries.where(~other), smaller.where(other))).distinct()
 
 
 def _agreeing(pairs: DataFrame) -> DataFrame:
@@ -277,6 +369,23 @@ def _likely_rows(documents: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of ``documents`` (doc_id, text) for each row of ``ids``, whose doc_id is distinct, with the columns of both."""
+    likely = _likely_rows(documents.select("doc_id", "text"), ids)
+    # An inner join with distinct ids: Spark would move a semi-join ahead of the filter.
+    return written(likely.join(ids, "doc_id").dropDuplicates(["doc_id"]), "pair-texts")
+
+
+def _close_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``pairs`` (a, b) whose ``texts`` (doc_id, text) are as similar as ``threshold``."""
+    return _verified(
+        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+        ),
+        threshold,
+    )
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id of every row of ``documents`` (doc_id, text).
 
@@ -290,7 +399,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
     )
     distinct = signed.join(folded.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").where("digest IS NOT NULL")
     distinct = distinct.dropDuplicates(["doc_id"])
-    pairs = written(candidate_pairs(distinct), "candidates")
+    pairs, large = candidate_pairs(distinct)
+    pairs = written(pairs, "candidates")
     sketch = distinct.select("doc_id", "sketch")
     pairs = written(
         _agreeing(
@@ -301,16 +411,18 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY)
         "likely-pairs",
     )
     involved = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    likely = _likely_rows(documents.select("doc_id", "text"), involved)
-    # An inner join with distinct ids: Spark would move a semi-join ahead of the filter.
-    texts = written(likely.join(involved, "doc_id").dropDuplicates(["doc_id"]), "pair-texts")
-    links = _verified(
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
-        ),
-        threshold,
-    )
+    links = written(_close_pairs(pairs, _texts_of(documents, involved), threshold), "close-pairs")
     classes = connected(links)
+    # Large buckets whose texts are not all in one class by now.
+    members = large.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id")
+    )
+    split = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    members = written(members.join(split, "band").select("doc_id", "class_id").distinct(), "split-buckets")
+    if not members.isEmpty():
+        texts = _texts_of(documents, members)
+        pairs = written(rare_shingle_pairs(texts, threshold), "rare-pairs")
+        classes = connected(links.unionByName(_close_pairs(pairs, texts, threshold)))
     return (
         signed.select("doc_id", "digest")
         .join(folded, "digest", "left")

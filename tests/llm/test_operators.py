@@ -54,6 +54,15 @@ def test_near_copies(docs):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_within_a_template(spark):
+    # Sixty made-up forms are 0.77 alike; two and two share twelve more words, which makes them 0.82 alike.
+    template = prose(50, 352)
+    rows = [(i, f"{template} {prose(1000 + i // 2, 12)} {prose(2000 + i, 40)}") for i in range(60)]
+    forms = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(forms).collect()}
+    assert classes == {i: i - i % 2 for i in range(60)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     elements = np.array([1, 2, 3, 4, 1, 2, 3, 5], np.uint64)
     weights = np.array([3.0, 1.5, 0.5, 2.0, 3.0, 0.5, 0.5, 1.0])
