@@ -3,6 +3,10 @@
 The page is cut into blocks of text.  The first pass decides the clear blocks by
 length, link density and stop-word density.  The second gives every short or
 otherwise ambiguous block the label of its nearest decided neighbour.
+
+Names such as "comments" mark what surrounds an article, but also wrappers of whole pages
+("with-comments").  So blocks inside elements named like that are judged apart, and taken only
+where the page has no article element with text and they hold far more text than what is outside.
 """
 
 from __future__ import annotations
@@ -59,6 +63,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 _PART = re.compile(r"[a-z]+")
 
 SHORT, LONG = 70, 200
+#: Parts of a page: the article, and what is never text.  Others are numbered by how many hinted elements they stand in.
+ARTICLE, OFF = -1, -2
+#: Hinted elements are taken if they hold this many times the text outside.  Comments are often longer than their
+#: article, but rarely so much.
+OUTWEIGH = 4
 MAX_LINK_DENSITY = 0.33
 MIN_STOP_DENSITY = 0.2
 
@@ -70,21 +79,22 @@ def _surrounds(attributes: str) -> bool:
     )
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
+def blocks(page: str) -> Iterator[tuple[str, int, int]]:
     """The page's blocks outside hidden and surrounding elements, in order.
 
     Yields text (references decoded, white space folded), the number of its
-    characters inside links, and whether it stands in the article element.
+    characters inside links, and its part: ``ARTICLE``, or the number of hinted elements
+    around it.  An article element inside a hinted one is an article again.
     """
-    opened: list[tuple[str, str]] = []  # element and its part: "", "main" or "off"
+    opened: list[tuple[str, int]] = []  # element and its part
     text: list[str] = []
     linked = 0
     links = 0
-    part = ""
+    part = 0
     at = 0
     found = _TOKEN.search(page)
     while True:
-        if part != "off":
+        if part != OFF:
             piece = page[at : found.start() if found else len(page)]
             if piece:
                 text.append(piece)
@@ -94,7 +104,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
         if (not found or (name and name not in INLINE)) and text:
             block = " ".join(html.unescape("".join(text)).split())
             if block:
-                yield block, linked, part == "main"
+                yield block, linked, part
             text, linked = [], 0
         if not found:
             return
@@ -107,7 +117,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
                 links = max(0, links - 1)
             if depth is not None:
                 del opened[depth:]
-                part = opened[-1][1] if opened else ""
+                part = opened[-1][1] if opened else 0
         elif name in HIDDEN:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else (len(page) if name in ("script", "style") else at)
@@ -122,13 +132,16 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool]]:
                     top -= 1
                 if top and (opened[top - 1][0] == "p" or opened[top - 1][0] == name in SIBLINGS):
                     del opened[top - 1 :]
-                    part = opened[-1][1] if opened else ""
-            if part != "off" and name not in ("html", "body"):
-                if name in SURROUNDINGS or (name == "header" and part != "main") or _surrounds(found[3]):
-                    part = "off"
+                    part = opened[-1][1] if opened else 0
+            if part != OFF and name not in ("html", "body"):
+                hinted = _surrounds(found[3])
+                if name in SURROUNDINGS or (name == "header" and part != ARTICLE) or (hinted and name in INLINE):
+                    part = OFF
+                elif hinted:
+                    part = max(part, 0) + 1
                 elif name in MAIN:
-                    part = "main"
-            if name not in INLINE or part == "off":
+                    part = ARTICLE
+            if name not in INLINE or part == OFF:
                 opened.append((name, part))
         found = _TOKEN.search(page, at)
 
@@ -146,17 +159,14 @@ def _first_pass(block: str, linked: int, main: bool) -> bool | None:
     return None if dense or main else False
 
 
-def main_text(page: str | None) -> str:
-    """The article of ``page``, one line per block; "" for null and for pages without text.
+def _text_blocks(found: list[tuple[str, int, bool]]) -> list[int]:
+    """Places of the blocks (text, characters in links, in the article) that are text.
 
     Inside an article element an undecided block looks only at its neighbours
     there and counts as text when none is decided.  Elsewhere it takes the label of
     the nearest decided block, the earlier one on a tie, and is left out if there
     is none.
     """
-    if not page:
-        return ""
-    found = list(blocks(page))
     labels = [_first_pass(*block) for block in found]
     before: list[tuple[int, bool] | None] = []
     last: dict[bool, tuple[int, bool]] = {}
@@ -173,8 +183,27 @@ def main_text(page: str | None) -> str:
         near = [x for x in (before[i], last.get(main)) if x]
         label = min(near, key=lambda x: abs(x[0] - i))[1] if near else main
         if label:
-            kept.append(found[i][0])
-    return "\n".join(reversed(kept))
+            kept.append(i)
+    return kept
+
+
+def main_text(page: str | None) -> str:
+    """The article of ``page``, one line per block; "" for null and for pages without text."""
+    if not page:
+        return ""
+    found = list(blocks(page))
+    kept: list[int] = []
+    size = 0
+    for depth in sorted({max(part, 0) for _, _, part in found}):
+        if depth and any(found[i][2] == ARTICLE for i in kept):
+            break
+        places = [i for i, (_, _, part) in enumerate(found) if max(part, 0) == depth]
+        text = [places[k] for k in _text_blocks([(found[i][0], found[i][1], found[i][2] == ARTICLE) for i in places])]
+        length = sum(len(found[i][0]) for i in text)
+        if length > OUTWEIGH * size:
+            kept += text
+            size += length
+    return "\n".join(found[i][0] for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", output: str = "main_text") -> DataFrame:

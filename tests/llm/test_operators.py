@@ -237,3 +237,16 @@ def test_main_text():
     plain = f"<div><a href=x>Home and more</a></div><div>Short</div><p>{article * 3}</p><div>The end.</div>"
     assert html_text.main_text(plain).endswith("The end.") and "Home" not in html_text.main_text(plain)
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
+
+
+def test_main_text_inside_hinted_wrappers():
+    article = "The cat sat on the mat and it was the best of all the mats that we have ever seen in this house. " * 3
+    comments = f"<div id='comments'><article class='comment-body'><p>I saw it. {article}</p></article></div>"
+    text = f"<h1>Cats</h1><p>{article}</p>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><p>Menu</p><article>{text}</article>{comments}</div>",
+        f"<div class='with-comments'>{text}{comments}</div>",
+        f"<main class='has-sidebar'>{text}</main>",
+        f"{text}{comments}",
+    ):
+        assert html_text.main_text(page).endswith(f"Cats\n{article.strip()}"), page
