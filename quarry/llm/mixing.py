@@ -166,22 +166,29 @@ def copies_for_targets(
 
 
 def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: float = 3.0) -> DataFrame:
-    """``documents``, each row repeated as often as the mix takes it (not at all for 0 copies)."""
+    """``documents``, each row repeated as often as the mix takes it (not at all for 0 copies).
+
+    Rows with a null doc_id or source take part like all others.
+    """
     copies = (
         copies_for_targets(documents.select("doc_id", "source", "text"), weights, most_copies)
         .where("copies > 0")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "copies"))).alias("_copies"))
-    )
-    # Rows that share an id are served in turn: their texts have the sizes that were counted.
-    nth = F.row_number().over(
-        Window.partitionBy("doc_id").orderBy(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), "text")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"))
+        .agg(F.sort_array(F.collect_list("copies"), asc=False).alias("_copies"))
     )
+    # Rows that share id, source and size are served in turn.
+    nth = F.row_number().over(Window.partitionBy("doc_id", "source", "_words").orderBy("text"))
     columns = [F.col(f"`{c}`") for c in documents.columns]
     return (
-        documents.join(copies, "doc_id")
+        documents.withColumn("_words", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))
+        .join(
+            copies,
+            F.col("doc_id").eqNullSafe(F.col("_id"))
+            & F.col("source").eqNullSafe(F.col("_source"))
+            & (F.col("_words") == F.col("_size")),
+        )
         .withColumn("_nth", nth)
-        .withColumn("_times", F.get("_copies", F.col("_nth") - 1)["copies"])
+        .withColumn("_times", F.get("_copies", F.col("_nth") - 1))
         .where("_times > 0")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
         .select(*columns)

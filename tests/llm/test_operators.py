@@ -85,6 +85,16 @@ def test_mix_reaches_its_targets(spark, docs):
     assert mixing.copies_for_targets(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_rows_without_id(spark):
+    rows = [(None if i % 2 else i // 4, prose(i, 5 + i % 7), (None, "p", "q")[i % 3]) for i in range(120)]
+    some = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counted = mixing.copies_for_targets(some).groupBy("source").agg(F.sum(F.col("copies") * F.col("size"))).collect()
+    words = F.size(F.split("text", " "))
+    mixed = mixing.mix(some)
+    assert mixed.where("doc_id IS NULL").count() > 0
+    assert {tuple(r) for r in mixed.groupBy("source").agg(F.sum(words)).collect()} == {tuple(r) for r in counted}
+
+
 def test_benchmark_passages(spark, docs):
     base = prose(1, 200).split()
     items = [(1, " ".join(base[20:35]).upper()), (2, prose(99, 30)), (3, None), (4, "ONE"), (10, " ".join(base[20:35])), (5, "..")]
