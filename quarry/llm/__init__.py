@@ -14,5 +14,8 @@ Every module holds one operator with its own general interface, and a thin job
 ``vector_search``       exact nearest vectors by inner product
 ``token_files``         token ids in packed binary files
 ``html_text``           main text of web pages
+``lexical_search``      best documents for a text by its terms
+``packing``             token pieces packed into as few sequences as possible
+``prefix_trie``         shared beginnings of conversations
 ======================  ==========================================================
 """
