@@ -23,6 +23,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import label_from_path
+from quarry.operators.nearest import nearest_others
 from quarry.session import ship_package
 from quarry.sources.images import decode_image, grey_vector
 from quarry.sources.tables import read_table
@@ -164,3 +166,19 @@ def face_projection(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     centred = center_face_vectors(spark, data_dir)
     axes = principal_axes(covariance_matrix(centred, "centred"), k)
     return project(centred, "centred", axes).select("path", "coords")
+
+
+def recognise_faces(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The person on every face, taken to be that on the most similar other one.
+
+    Similarity is the Euclidean distance on the top ``k`` principal axes.  Returns path, subject (its folder), nearest_path,
+    distance and predicted_subject; the last three are null if there is only one face.
+    """
+    points = face_projection(spark, data_dir, k).select(F.col("path").alias("id"), F.col("coords").alias("point"))
+    return nearest_others(points).select(
+        F.col("id").alias("path"),
+        label_from_path("id").alias("subject"),
+        F.col("other").alias("nearest_path"),
+        "distance",
+        label_from_path("other").alias("predicted_subject"),
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import fields, strict_int, strip_outer_control
 from quarry.operators.aggregates import column_stats, distinct_values, names_for_ids
+from quarry.operators.overlap import most_similar_sets
 from quarry.session import ensure_checkpoint_dir, job_path
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_lines, read_table
@@ -304,6 +305,12 @@ def approx_listeners_per_artist(spark: SparkSession, data_dir: str, rsd: float =
     )
 
 
+def similar_artists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every artist, the ``n`` artists whose listeners overlap most with its own, for "fans also like" lists."""
+    listeners = ratings(spark, data_dir).select(F.col("artist_id").alias("item"), F.col("user_id").alias("member"))
+    return most_similar_sets(listeners, n).withColumnsRenamed({"item": "artist_id", "other": "similar_id"})
+
+
 def approx_play_count_quantiles(
     spark: SparkSession, data_dir: str, probs: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 1000
 ) -> DataFrame:
@@ -420,3 +427,16 @@ SELECT user_id, artist_id, logged_at FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY logged_at DESC, artist_id DESC) AS rn FROM ratings)
 WHERE rn = 1
 """
+
+SIMILAR_ARTISTS_SQL = _RATINGS_SQL + """
+, heard AS (SELECT DISTINCT artist_id, user_id FROM ratings),
+sizes AS (SELECT artist_id, count(*) AS n FROM heard GROUP BY 1),
+pairs AS (
+  SELECT a.artist_id, b.artist_id AS similar_id, count(*) AS shared
+  FROM heard a JOIN heard b ON a.user_id = b.user_id AND a.artist_id <> b.artist_id GROUP BY 1, 2),
+scored AS (
+  SELECT p.*, shared / (x.n + y.n - shared) AS similarity
+  FROM pairs p JOIN sizes x ON x.artist_id = p.artist_id JOIN sizes y ON y.artist_id = similar_id)
+SELECT artist_id, CAST(row_number() OVER w AS INTEGER) AS rank, similar_id, shared, similarity FROM scored
+WINDOW w AS (PARTITION BY artist_id ORDER BY similarity DESC, similar_id) QUALIFY rank <= 10
+"""

@@ -19,6 +19,7 @@ array in place.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark import StorageLevel
@@ -39,24 +40,44 @@ from quarry.functions.text import (
     whitespace_words,
 )
 from quarry.operators.similarity import all_pairs_cosine, simhash_pairs, unit_rows
-from quarry.session import job_path
-from quarry.sources.sinks import write_table, write_text
+from quarry.session import fresh_path, job_path
+from quarry.sources.files import scan_named_files
+from quarry.sources.sinks import write_files, write_table, write_text
 from quarry.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SMOOTHING = 0.1
 
 
 # ------------------------------------------------------------------ inputs --
 
-def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(path, text, split, topic)`` for every post file."""
-    posts = read_table(spark, data_dir, "posts")
+def with_labels(posts: DataFrame) -> DataFrame:
+    """``(path, text, split, topic)``: split is the path's part after ``corpus``, topic the parent folder."""
     parts = F.split(F.col("path"), "/", -1)
     at = F.array_position(parts, "corpus").cast("int")
     split = F.when(at > 0, F.get(parts, at))
     return posts.select("path", "text", split.alias("split"), label_from_path("path").alias("topic"))
 
 
+def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, text, split, topic)`` for every post file."""
+    return with_labels(read_table(spark, data_dir, "posts"))
+
+
+def scan_whole_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, split, topic, text)`` of posts kept as one file each, exact names and whole texts included.
+
+    The posts are first written as such a folder, a new one for each run, and then read from it alone.
+    """
+    folder = fresh_path(spark, "posts", "files")
+    posts = read_table(spark, data_dir, "post_files")
+    written = write_files(posts, folder)
+    log.info("wrote %d post files to %s", written, folder)
+    found = scan_named_files(spark, folder) if written else posts.limit(0)
+    return with_labels(found).select("path", "split", "topic", "text")
+
+
 def post_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, split, topic)`` of every post."""
     return labelled_posts(spark, data_dir).select("path", "split", "topic")

@@ -2,6 +2,7 @@
 
 * ``scan_text_lines``    -- one row per line of text files.
 * ``scan_whole_files``   -- one row per file: ``(path, text)``.
+* ``scan_named_files``   -- the same with each file's exact name below the folder, empty files included.
 * ``scan_images``        -- Spark's image source: ``(path, width, height, channels, data)``.
 * ``scan_json``          -- JSON records, with an explicit schema when given.
 * ``read_delimited``     -- delimited text with a fixed schema, no quoting.
@@ -12,11 +13,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir, ship_package
+from quarry.sources.sinks import file_store
+
 
 def scan_text_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """``(value)``: one row per line.  ``min_partitions`` asks for at least that
@@ -37,6 +43,51 @@ def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, bytes)`` of every file below ``folder`` (an absolute path or URI), path being its exact name relative to it.
+
+    Spark's own readers leave out empty files and names beginning with '_' or '.'; this does not.  Tasks list the folders, one
+    level after the other.
+    """
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        store, root = file_store(folder)
+        for batch in batches:
+            for inside in batch.column("path").to_pylist():
+                found = store.get_file_info(fs.FileSelector(f"{root}/{inside}" if inside else root))
+                names = [f"{inside}/{f.base_name}" if inside else f.base_name for f in found]
+                sizes = [f.size if f.type == fs.FileType.File else None for f in found]
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(sizes, pa.int64())], ["path", "bytes"])
+
+    level, files = spark.createDataFrame([("",)], "path string"), []
+    while not level.isEmpty():
+        listed = level.repartition("path").mapInArrow(entries, "path string, bytes bigint").checkpoint()
+        files.append(listed.where("bytes IS NOT NULL"))
+        level = listed.where("bytes IS NULL").select("path")
+    return reduce(DataFrame.unionByName, files)
+
+
+def scan_named_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, text)``: every file below ``folder``, an absolute path or URI, with its name relative to it.
+
+    Names are returned as they are on disk, not percent-encoded, and texts whole: empty files are ``''``, and line ends stay.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = file_store(folder)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                with store.open_input_stream(f"{root}/{path}") as stream:
+                    yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([stream.read()], pa.binary())], ["path", "content"])
+
+    files = list_files(spark, folder).repartition("path").mapInArrow(read, "path string, content binary")
+    return files.select("path", F.col("content").cast("string").alias("text"))
+
+
 def scan_images(spark: SparkSession, path: str, drop_invalid: bool = False) -> DataFrame:
     """Image files decoded by Spark's image source.
 

@@ -4,7 +4,7 @@ from quarry.jobs import JOBS
 
 
 def test_catalogue_and_run(spark, tmp_path, capsys):
-    assert len(JOBS) == 71 and all(callable(f) for f in JOBS.values())
+    assert all(name == job.__name__ for name, job in JOBS.items())
     assert main(["--list"]) == 0
     assert "median_of_numbers" in capsys.readouterr().out.split()
     out = str(tmp_path / "totals")

@@ -124,3 +124,17 @@ def test_one_covariance_state_is_left_for_many_partitions(spark):
     states = spark.sparkContext.parallelize([(1, 1, 1)] * 500, 500)
     merged = faces.merged_on_executors(states)
     assert merged.getNumPartitions() == 1 and merged.collect() == [(500, 500, 500)]
+
+
+def test_most_similar_other_face(spark):
+    d = data_dir("sf0.01")
+    projected = faces.face_projection(spark, d).collect()
+    coords = np.array([r.coords for r in projected])
+    distances = np.linalg.norm(coords[:, None] - coords[None], axis=2)
+    np.fill_diagonal(distances, np.inf)
+    got = {r.path: r for r in faces.recognise_faces(spark, d).collect()}
+    assert len(got) == len(projected)
+    for face, row in zip(projected, distances, strict=True):
+        found = got[face.path]
+        assert found.nearest_path == projected[row.argmin()].path and abs(found.distance - row.min()) < 1e-6
+        assert [found.subject, found.predicted_subject] == [p.split("/")[-2] for p in (face.path, found.nearest_path)]

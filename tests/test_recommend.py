@@ -2,11 +2,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
 from quarry.operators.auc import mean_user_auc, pairwise_wins
+from quarry.operators.inner_product import best_items, score_block
 from quarry.plans import plays as P
 from quarry.plans import recommend as R
 
@@ -160,7 +162,7 @@ def test_bulk_recommendations_match_brute_force(spark):
     model = R.fit_implicit_als(_planted(spark), rank=4, iterations=5, reg=0.1, alpha=10.0)
     users = spark.createDataFrame([(u,) for u in range(1, 41)], "user_id long")
     got = {}
-    for r in R.recommend_for_users(model, users, 5, max_users=3).collect():
+    for r in R.recommend_for_users(model, users, 5).collect():
         got.setdefault(r.user_id, []).append((r.rank, r.artist_id, r.score))
     uf = {r.id: r.features for r in model.userFactors.collect()}
     items = [(r.id, r.features) for r in model.itemFactors.collect()]
@@ -211,3 +213,53 @@ def test_ids_beyond_32_bits(spark, tmp_path):
     assert {r.artist_id for r in best} == {artist + j for j in (1, 3, 5, 7)}
     R.save_model(model, str(tmp_path / "model"))
     assert spark.read.parquet(str(tmp_path / "model" / "users")).count() == 12
+
+
+def test_longest_items_first_equals_the_full_product(spark):
+    draw = np.random.default_rng(2)
+    items = draw.integers(-4, 5, (900, 3)) * draw.choice([1, 10], (900, 1))
+    users = draw.integers(-4, 5, (40, 3))
+    tables = [
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows.astype(float))], "id long, features array<double>") for rows in (users, items)
+    ]
+    want = []
+    for user, scores in enumerate(users @ items.T):
+        best = np.lexsort((np.arange(900), -scores))[:7]
+        want += [(user, rank, int(i), float(scores[i])) for rank, i in enumerate(best, 1)]
+    for block in (200, 100_000):
+        assert sorted(map(tuple, best_items(*tables, 7, block).collect())) == want
+    assert best_items(tables[0].limit(0), tables[1], 7).count() == 0
+    assert best_items(tables[0], tables[1].limit(0), 7).count() == 0
+
+
+def test_short_items_are_not_scored():
+    draw = np.random.default_rng(3)
+    items = draw.normal(size=(20_000, 5)) * np.linspace(10, 0.1, 20_000)[:, None]
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    users = draw.normal(size=(50, 5))
+    best = [(np.zeros(0), np.zeros(0, np.int64))] * 50
+    made = score_block(users, np.linalg.norm(users, axis=1), best, items, np.arange(20_000), np.linalg.norm(items, axis=1), 5)
+    assert made < 0.5 * 50 * 20_000
+    assert all(np.array_equal(i, np.argsort(-(items @ u), kind="stable")[:5]) for u, (_, i) in zip(users, best, strict=True))
+
+
+def test_listener_factors_without_a_new_fit(spark, tmp_path):
+    plays = _planted(spark)
+    R.save_model(R.fit_implicit_als(plays, rank=4, iterations=5, reg=0.1, alpha=10.0), str(tmp_path / "model"))
+    model = R.load_model(spark, str(tmp_path / "model"))
+    user = plays.first().user_id
+    twin = plays.where(F.col("user_id") == user).withColumn("user_id", F.lit(10**12))  # a listener the model has never seen
+    odd = spark.createDataFrame([(5 * 10**12, 999_999, 3)], "user_id long, artist_id long, play_count int")
+    known = plays.select("user_id", "artist_id", "play_count")
+    solved = R.fold_in(known.unionByName(twin.select(known.columns)).unionByName(odd), model.itemFactors, reg=0.1, alpha=10.0)
+    new = {r.id: np.array(r.features) for r in solved.collect()}
+    fitted = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = np.array([r.features for r in model.itemFactors.collect()])
+    assert set(new) == set(fitted) | {10**12}
+    assert max(np.abs(items @ (new[u] - fitted[u])).max() for u in fitted) < 1e-3
+    assert np.allclose(new[10**12], new[user])
+
+
+def test_recommender_beats_popularity_on_separate_groups(spark):
+    row = R.recommender_planted_auc(spark, data_dir("sf0.001")).first()
+    assert 0 <= row.popularity_auc <= 1 and row.popularity_auc + 0.1 <= row.als_auc <= 1

@@ -1,11 +1,15 @@
 import os
 
 import numpy as np
+import pytest
+from conftest import data_dir
 
 from quarry.functions.text import decoded_parent
 from quarry.operators.aggregates import column_stats
+from quarry.plans import posts
 from quarry.sources import files
-from quarry.sources.sinks import append_parquet
+from quarry.sources.sinks import append_parquet, write_files
+from quarry.sources.tables import read_table
 from test_faces import encode_png
 
 
@@ -59,3 +63,25 @@ def test_column_stats(spark):
     rows = {r.column: r for r in column_stats(df, ["a", "b"]).collect()}
     assert rows["a"].n == 3 and rows["a"].mean == 3.0 and abs(rows["a"].stdev - (8 / 3) ** 0.5) < 1e-12
     assert rows["b"].n == 2 and rows["b"].min == 10.0 and rows["b"].max == 30.0 and rows["b"].stdev == 10.0
+
+
+def test_one_file_per_row_keeps_names_and_texts(spark, tmp_path):
+    # Made-up posts; the names look encoded or hidden but are meant as they stand.
+    texts = {
+        "corpus/train/misc%20trades/a b+c": "x\r\ny\n\n", "corpus/test/100% wool/é#&?.txt": "", "corpus/train/k=v/_1": "été", "top": "\n", "a/.b": "z",
+    }
+    rows = spark.createDataFrame([*texts.items(), ("none", None)], "path string, text string").repartition(3)
+    folder = str(tmp_path / "files")
+    for _ in range(2):  # a second run leaves the same files
+        assert write_files(rows, folder) == 6
+        assert {r.path: r.text for r in files.scan_named_files(spark, f"file://{folder}/").collect()} == texts | {"none": ""}
+    for name in ("../out", None, "a//b"):
+        with pytest.raises(Exception, match="not the name of a file"):
+            write_files(spark.createDataFrame([(name, "x")], "path string, text string"), folder)
+
+
+def test_post_files_equal_their_table(spark):
+    table = read_table(spark, data_dir("sf0.01"), "post_files").collect()
+    got = posts.scan_whole_post_files(spark, data_dir("sf0.01")).collect()
+    assert sorted((r.path, r.text) for r in got) == sorted((r.path, r.text) for r in table)
+    assert all(r.path.split("/")[1:3] == [r.split, r.topic] for r in got)

@@ -139,7 +139,7 @@ def test_table_on_disk_follows_every_batch_and_a_replay(spark, tmp_path):
 def test_replaced_input_file_is_read_again(spark, tmp_path):
     table = tmp_path / "purchases.parquet"
     for sf in ("sf0.001", "sf0.01"):
-        shutil.copy(f"{data_dir(sf)}/purchases.parquet", table)
+        shutil.copyfile(f"{data_dir(sf)}/purchases.parquet", table)
         assert _rows(J.stream_daily_purchase_totals(spark, str(tmp_path))) == _rows(
             S.daily_purchase_totals(spark, data_dir(sf))
         )
