@@ -20,6 +20,7 @@ _NAMES = {
         "artist_play_totals", "play_id_stats", "distinct_artists_played", "first_hundred_users",
         "top_listeners_per_artist", "listener_profiles", "artist_chart", "approx_listeners_per_artist",
         "approx_play_count_quantiles", "resolve_alias_chains", "similar_artists",
+        "rolling_artist_listeners",
     ],
     recommend: [
         "recommend_artists_for_user", "recommend_artists_for_users", "recommender_grid_auc", "popularity_baseline_auc",

@@ -298,10 +298,46 @@ def user_play_history(spark: SparkSession, data_dir: str, user: int = HEAVY_USER
     return names_for_ids(artist_names(spark, data_dir), played).select("artist_id", "name")
 
 
-def approx_listeners_per_artist(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct listeners per artist from HyperLogLog++ sketches (relative sd ``rsd``)."""
-    return ratings(spark, data_dir).groupBy("artist_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("listeners")
+#: Size of a listener sketch: 2^14 registers, a standard error below 1%.  Few listeners take little room and count exactly.
+SKETCH_BITS = 14
+
+
+def approx_listeners_per_artist(spark: SparkSession, data_dir: str, bits: int = SKETCH_BITS) -> DataFrame:
+    """``(artist_id, listeners)``: distinct listeners per artist from sketches, within about 1.04 / sqrt(2^bits)."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits))
+    return ratings(spark, data_dir).groupBy("artist_id").agg(sketch.alias("listeners"))
+
+
+def daily_listeners(rated: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """``(artist_id, day, sketch)``: one mergeable summary of an artist's listeners per day."""
+    day = F.to_date("logged_at").alias("day")
+    return rated.groupBy("artist_id", day).agg(F.hll_sketch_agg("user_id", bits).alias("sketch"))
+
+
+def listeners_between(summaries: DataFrame, first: str, last: str) -> DataFrame:
+    """``(artist_id, listeners)`` from ``first`` to ``last``, both included, from stored daily summaries alone."""
+    days = summaries.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return days.groupBy("artist_id").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners"))
+
+
+def rolling_artist_listeners(spark: SparkSession, data_dir: str, weeks: int = 4, out_dir: str | None = None) -> DataFrame:
+    """``(artist_id, week, listeners)``: distinct listeners in the ``weeks`` weeks that end with the week from Monday ``week`` on.
+
+    The plays are read once, into daily summaries stored by day; every window is merged from those.  An artist has a
+    row for each window in which it was played, up to the last week with any play.
+    """
+    out = f"{out_dir or job_path(spark, data_dir, 'plays')}/daily_listeners"
+    write_table(daily_listeners(ratings(spark, data_dir)), out, ["day"])
+    monday = F.date_trunc("week", "day").cast("date")
+    weekly = spark.read.parquet(out).groupBy("artist_id", monday.alias("played")).agg(F.hll_union_agg("sketch").alias("sketch")).checkpoint()
+    last = weekly.agg(F.max("played")).scalar()
+    ends = F.sequence(F.lit(0), F.lit(weeks - 1))
+    return (
+        weekly.select("artist_id", "sketch", "played", F.explode(ends).alias("later"))
+        .select("artist_id", "sketch", F.date_add("played", 7 * F.col("later")).alias("week"))
+        .where(F.col("week") <= last)
+        .groupBy("artist_id", "week")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners"))
     )
 
 

@@ -9,8 +9,7 @@ Tokens: word pieces (runs of ASCII letters, digits, underscore), lower-cased;
 pieces with a digit, the 28 stop words, one-letter pieces and tokens that occur
 fewer than twice in training are dropped; order and repeats are kept.
 
-Scale notes: term buckets come from a hashing UDF over the exploded tokens
-(distinct terms of an Arrow batch hashed once, no shuffle); the
+Scale notes: term buckets come from ``HashingTF``, post by post and without a shuffle; the
 document-frequency table has at most ``num_features`` rows, so broadcasting it
 is bounded by construction; rare-token removal joins only the distinct
 (post, token) pairs against the rare list, then filters each post's token
@@ -30,7 +29,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import DEFAULT_NUM_FEATURES, hash_bucket
 from quarry.functions.text import (
     corpus_tokens,
     filter_tokens,
@@ -48,6 +46,8 @@ from quarry.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 SMOOTHING = 0.1
+#: Buckets that terms are hashed into.
+DEFAULT_NUM_FEATURES = 1 << 18
 
 
 # ------------------------------------------------------------------ inputs --
@@ -159,14 +159,11 @@ def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_frequencies(
     tokens: DataFrame, key: str = "path", num_features: int = DEFAULT_NUM_FEATURES, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """``(key, *keep, bucket, tf)``: token counts per hashed bucket; collisions add
-    up.  ``keep`` columns must be fixed per key (they ride along the grouping)."""
-    return (
-        tokens.select(key, *keep, F.explode("tokens").alias("token"))
-        .select(key, *keep, hash_bucket("token", num_features).alias("bucket"))
-        .groupBy(key, *keep, "bucket")
-        .agg(F.count("*").cast("double").alias("tf"))
-    )
+    """``(key, *keep, bucket, tf)``: token counts per hashed bucket of every row; collisions add up."""
+    hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=num_features).transform(tokens.select(key, *keep, "tokens"))
+    vector = F.unwrap_udt("hashed")
+    counts = F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("tf"))
+    return hashed.select(key, *keep, F.inline(counts).alias("bucket", "tf"))
 
 
 def idf_table(train_tf: DataFrame, n_train_docs) -> DataFrame:
@@ -216,16 +213,14 @@ def post_tf_idf(spark: SparkSession, data_dir: str, num_features: int = DEFAULT_
 def term_weights(spark: SparkSession, data_dir: str, words, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """TF-IDF weights of ``words`` treated as one document, under the idf fitted
     on the training posts."""
+    given = term_frequencies(spark.createDataFrame([(w, [w]) for w in set(words)], "word string, tokens array<string>"), "word", num_features)
+    counts = term_frequencies(spark.createDataFrame([("all", list(words))], "doc string, tokens array<string>"), "doc", num_features)
     toks = tokenized_posts(spark, data_dir).where(F.col("split") == "train")
-    tf = term_frequencies(toks.select("path", "tokens"), "path", num_features)
+    # One row per word: only the buckets of the given words are counted in the corpus.
+    tf = term_frequencies(toks, "path", num_features).join(F.broadcast(counts.select("bucket")), "bucket", "left_semi")
     m = training_post_count(spark, data_dir)
-    idf = idf_table(tf, m)
-    given = spark.createDataFrame([(w,) for w in words], "word string").select(
-        "word", hash_bucket("word", num_features).alias("bucket")
-    )
-    counts = given.groupBy("bucket").agg(F.count("*").cast("double").alias("tf"))
-    weighted = tf_idf(counts, idf, m)
-    return given.distinct().join(weighted, "bucket").select("word", "bucket", "weight")
+    weighted = tf_idf(counts, idf_table(tf, m), m)
+    return given.join(weighted, "bucket").select("word", "bucket", "weight")
 
 
 def term_weights_for_words(spark: SparkSession, data_dir: str, words=("you", "do", "we")) -> DataFrame:

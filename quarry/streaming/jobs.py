@@ -102,27 +102,53 @@ def read_batches(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
         return spark.createDataFrame([], schema_ddl + ", batch_id bigint")
 
 
-def _slot(root: str, batch_id: int) -> str:
-    return f"{root}/slot={batch_id % 2}"
+#: Parts that a maintained table is dealt into by key.
+BUCKETS = 64
 
 
-def upsert(changed: DataFrame, root: str, keys: list[str], batch_id: int) -> None:
-    """Write the table below ``root`` as it stands after ``batch_id``: earlier rows, with those of ``changed`` in place."""
-    table = changed.withColumn("batch", F.lit(batch_id).cast("bigint"))
-    if batch_id:
-        earlier = changed.sparkSession.read.schema(table.schema).parquet(_slot(root, batch_id - 1)).alias("earlier")
-        same = [F.col(f"earlier.{k}").eqNullSafe(F.col(f"changed.{k}")) for k in keys]
-        kept = earlier.join(changed.select(*keys).alias("changed"), same, "left_anti")
-        table = table.unionByName(kept.withColumn("batch", F.lit(batch_id).cast("bigint")))
-    table.write.mode("overwrite").parquet(_slot(root, batch_id))
+def _current(spark: SparkSession, root: str, batch_id: int | None = None) -> dict[int, int]:
+    """Which of its two slots each bucket of the table below ``root`` uses after ``batch_id``, or after the latest batch."""
+    listed = read_batches(spark, f"{root}/manifest", "batch bigint, bucket int, slot int, parity int")
+    after = listed.agg(F.max("batch")).scalar() if batch_id is None else F.lit(batch_id)
+    return {r["bucket"]: r["slot"] for r in listed.where(F.col("batch") == after).select("bucket", "slot").collect()}
+
+
+def _rows_now(spark: SparkSession, root: str, schema_ddl: str, current: dict[int, int]) -> DataFrame:
+    """The rows in the ``current`` slots; Spark reads no other folders."""
+    slots = [F.col("bucket").isin([b for b, s in current.items() if s == slot]) & (F.col("slot") == slot) for slot in (0, 1)]
+    return read_batches(spark, f"{root}/rows", schema_ddl + ", bucket int, slot int").where(slots[0] | slots[1])
+
+
+def upsert(changed: DataFrame, root: str, keys: list[str], batch_id: int, buckets: int = BUCKETS) -> None:
+    """Bring the table below ``root`` to its state after ``batch_id``: earlier rows, with those of ``changed`` in place.
+
+    Rows are dealt into buckets by key, and only buckets with a changed row are written: each into the one of its two
+    slots that the batch before does not use.  A small manifest then names the slots in use.  A batch that is run again
+    starts from the same slots and so leaves the same table.
+    """
+    spark = changed.sparkSession
+    changed = changed.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    try:
+        before = _current(spark, root, batch_id - 1)
+        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+        after = before | {b: 1 - before.get(b, 1) for b in touched}
+        if touched:
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in changed.drop("bucket").schema)
+            earlier = _rows_now(spark, root, ddl, {b: before[b] for b in touched if b in before}).drop("slot", "batch_id").alias("earlier")
+            same = [F.col(f"earlier.{k}").eqNullSafe(F.col(f"changed.{k}")) for k in keys]
+            kept = earlier.join(changed.select(*keys).alias("changed"), same, "left_anti")
+            slot = F.when(F.col("bucket").isin([b for b in touched if after[b]]), 1).otherwise(0)
+            table = changed.unionByName(kept).withColumn("slot", slot)
+            table.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(f"{root}/rows")
+        manifest = spark.createDataFrame([(batch_id, b, s) for b, s in after.items()], "batch bigint, bucket int, slot int")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{root}/manifest/parity={batch_id % 2}")
+    finally:
+        changed.unpersist()
 
 
 def maintained_table(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
     """The table that :func:`upsert` keeps below ``root`` after its latest batch: one row per key."""
-    slots = read_batches(spark, root, schema_ddl + ", batch bigint, slot int")
-    latest = slots.agg(F.max_by("slot", "batch")).first()[0]
-    names = [c for c in slots.columns if c not in ("batch", "slot", "batch_id")]
-    return slots.where(F.col("slot") == F.lit(latest or 0)).select(*names)
+    return _rows_now(spark, root, schema_ddl, _current(spark, root)).drop("bucket", "slot", "batch_id")
 
 
 # ------------------------------------------------------------------- plays --

@@ -34,7 +34,7 @@ def test_median_matches_sorting_for_random_inputs(spark):
         vals = [rng.choice([rng.randint(-50, 50), rng.randint(-10**15, 10**15), 3]) for _ in range(rng.randint(1, 400))]
         df = spark.createDataFrame([(v,) for v in vals], "value bigint").repartition(3)
         want = sorted(vals)[(len(vals) + 1) // 2 - 1]
-        got = value_at_rank(df, "value", F.ceil(F.col("n") / 2), buckets=8).first()[0]
+        got = value_at_rank(df, "value", F.ceil(F.col("n") / 2), most=4).first()[0]
         assert got == want
 
 

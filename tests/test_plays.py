@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +135,25 @@ def test_alias_chains_and_cycles(spark):
     frame = spark.createDataFrame(list(links.items()), "alias_id long, canonical_id long")
     assert {r.alias_id: r.final_id for r in P.final_ids(frame).collect()} == {a: end(a) for a in links}
     assert P.final_ids(frame.limit(0)).count() == 0
+
+
+def test_listeners_of_four_weeks(spark, tmp_path):
+    d = data_dir("sf0.01")
+    got = {(r.artist_id, r.week): r.listeners for r in P.rolling_artist_listeners(spark, d, out_dir=str(tmp_path)).collect()}
+    plays = P.ratings(spark, d).selectExpr("artist_id", "user_id", "CAST(logged_at AS DATE) AS day").distinct().collect()
+    last = max(r.day - dt.timedelta(r.day.weekday()) for r in plays)
+    exact = defaultdict(set)
+    for r in plays:
+        for later in range(4):
+            week = r.day - dt.timedelta(r.day.weekday()) + dt.timedelta(7 * later)
+            if week <= last:
+                exact[r.artist_id, week].add(r.user_id)
+    assert got.keys() == exact.keys()
+    assert all(abs(n - len(exact[k])) <= max(2, 0.05 * len(exact[k])) for k, n in got.items())
+    heard = defaultdict(set)
+    for r in plays:
+        if dt.date(2005, 3, 10) <= r.day <= dt.date(2005, 4, 2):
+            heard[r.artist_id].add(r.user_id)
+    some = P.listeners_between(spark.read.parquet(f"{tmp_path}/daily_listeners"), "2005-03-10", "2005-04-02").collect()
+    assert {r.artist_id for r in some} == heard.keys()
+    assert all(abs(r.listeners - len(heard[r.artist_id])) <= max(2, 0.05 * len(heard[r.artist_id])) for r in some)

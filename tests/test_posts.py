@@ -3,28 +3,16 @@ import random
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
-from quarry.functions.hashing import murmur3_32, term_buckets
 from quarry.functions.text import filter_tokens, split_words, text_lines
-from quarry.operators.similarity import all_pairs_cosine, cosine_for_pairs, unit_rows
+from quarry.operators.similarity import all_pairs_cosine, cosine_for_pairs, equal_vectors, pairs_by_key, unit_rows
 from quarry.plans import posts as T
 
 
-def test_murmur_matches_hashing_tf(spark):
-    rng = random.Random(1)
-    words = ["", "a", "ab", "abc", "abcd", "abcde", "puck", "hockey", "the", "café", "日本語", "x" * 37]
-    words += ["".join(rng.choice("abcdefghijklmnopqrstuvwxyzé_") for _ in range(rng.randint(1, 30))) for _ in range(300)]
-    htf = HashingTF(numFeatures=1 << 18)
-    got = term_buckets(pd.Series(words), 1 << 18).tolist()
-    assert got == [htf.indexOf(w) for w in words]
-    assert murmur3_32([b""]).tolist() == [int(np.int32(np.uint32(0x087FCD5C)))]
-
-
 def test_tokenizer_fixtures(spark):
     df = spark.createDataFrame([("Café_x b2b, né!",)], "text string")
     pieces = df.select(split_words("text").alias("p")).first().p
@@ -49,9 +37,7 @@ def test_tokenize_and_idf_fixture(spark):
     w = T.tf_idf(tf, idf, 3)
     word_idf = {}
     for word in ["puck", "ice", "pixel", "game", "unseen"]:
-        b = T.hash_bucket(F.lit(word))
-        bucket = spark.range(1).select(b.alias("b")).first().b
-        row = w.where(F.col("bucket") == bucket).select("tf", "weight").first()
+        row = w.where(F.col("bucket") == HashingTF(numFeatures=1 << 18).indexOf(word)).select("tf", "weight").first()
         word_idf[word] = row.weight / row.tf
     assert word_idf == pytest.approx({"puck": 0.287682, "ice": 0.287682, "pixel": 0.693147, "game": 0.0, "unseen": 1.386294}, abs=1e-6)
     units = unit_rows(w.where("path != 'd4'"), doc="path", feature="bucket")
@@ -92,8 +78,8 @@ def _brute_weights(spark, d):
     """TF-IDF rows recomputed in plain Python from the job's tokens."""
     toks = {r.path: (r.split, r.tokens) for r in T.tokenized_posts(spark, d).collect()}
     vocab = sorted({t for _, ts in toks.values() for t in ts})
-    # Buckets of the distinct tokens; test_murmur_matches_hashing_tf ties them to HashingTF.
-    bucket = dict(zip(vocab, term_buckets(pd.Series(vocab, dtype=object), 1 << 18).tolist()))
+    hashing = HashingTF(numFeatures=1 << 18)
+    bucket = {t: hashing.indexOf(t) for t in vocab}
     tf = {p: Counter(bucket[t] for t in ts) for p, (s, ts) in toks.items()}
     train = [p for p, (s, _) in toks.items() if s == "train"]
     m = len(train)
@@ -209,3 +195,32 @@ def test_word_neighbours_share_topics(spark):
     assert same / total > 1 / n_topics
     with pytest.raises(ValueError):
         T.nearest_words(vectors, "no-such-word-here", 5)
+
+
+def test_copies_are_compared_once(spark):
+    # Made-up vectors: 60 copies of one, 40 of a close one, a distant one, and a zero weight.
+    close = {1: 3.0, 2: 4.0}, {1: 3.0, 2: 4.0, 3: 1.0}
+    docs = {f"a{i:02d}": close[0] for i in range(60)} | {f"b{i:02d}": close[1] for i in range(40)} | {"c": {9: 1.0, 8: 0.0}}
+    rows = spark.createDataFrame([(d, f, w) for d, v in docs.items() for f, w in v.items()], "doc string, feature int, weight double")
+    units = unit_rows(rows)
+    got = {(r.doc_a, r.doc_b): r.cosine for r in all_pairs_cosine(units, 0.9).collect()}
+    assert len(got) == 100 * 99 // 2
+    assert all(c == pytest.approx(1.0 if a[0] == b[0] else 25 / math.sqrt(25 * 26)) for (a, b), c in got.items())
+    assert equal_vectors(units).select("first").distinct().count() == 3
+    entries = rows.select("doc", "feature")
+    parts = [sorted((r.a.doc, r.b.doc) for r in pairs_by_key(entries, "feature", part).collect()) for part in (7, 1_000)]
+    assert parts[0] == parts[1] and len(parts[0]) == 2 * 4950 + 780
+
+
+def test_weights_of_three_words(spark):
+    d = data_dir("sf0.01")
+    tokens = [r.tokens for r in T.tokenized_posts(spark, d).where("split = 'train'").select("tokens").collect()]
+    hashing = HashingTF(numFeatures=1 << 18)
+    frequent = Counter(t for ts in tokens for t in ts).most_common(1)[0][0]
+    words = [frequent, "nowhere-seen", frequent]
+    got = {r.word: (r.bucket, r.weight) for r in T.term_weights(spark, d, words).collect()}
+    for word, times in ((frequent, 2), ("nowhere-seen", 1)):
+        bucket = hashing.indexOf(word)
+        df = sum(any(hashing.indexOf(t) == bucket for t in set(ts)) for ts in tokens)
+        assert got.pop(word) == (bucket, pytest.approx(times * math.log((len(tokens) + 1) / (df + 1))))
+    assert not got

@@ -136,6 +136,26 @@ def test_table_on_disk_follows_every_batch_and_a_replay(spark, tmp_path):
             assert _rows(J.maintained_table(spark, root, ddl)) == Counter(after[i])
 
 
+def test_a_small_batch_writes_only_its_buckets(spark, tmp_path):
+    root = str(tmp_path / "totals")
+    rows = spark.range(500).selectExpr("id", "id AS total")
+
+    def files():
+        return {p.relative_to(root): p.stat().st_mtime_ns for p in (tmp_path / "totals/rows").rglob("*.parquet")}
+
+    J.upsert(rows, root, ["id"], 0)
+    first = files()
+    for _ in range(2):
+        J.upsert(rows.where("id = 7").withColumn("total", F.lit(-1).cast("bigint")), root, ["id"], 1)
+        second = files()
+        assert first.items() <= second.items() and {str(p.parent.parent) for p in second.keys() - first.keys()} == {
+            f"rows/bucket={rows.where('id = 7').select(F.pmod(F.xxhash64('id'), F.lit(J.BUCKETS))).first()[0]}"
+        }
+        assert _rows(J.maintained_table(spark, root, "id bigint, total bigint")) == Counter((i, -1 if i == 7 else i) for i in range(500))
+    J.upsert(rows.limit(0), root, ["id"], 2)
+    assert J.maintained_table(spark, root, "id bigint, total bigint").count() == 500
+
+
 def test_replaced_input_file_is_read_again(spark, tmp_path):
     table = tmp_path / "purchases.parquet"
     for sf in ("sf0.001", "sf0.01"):
