@@ -126,11 +126,11 @@ class WordEncoder:
     """Encodes texts word by word, remembering words.
 
     White space always ends a token in the tokenizers this is for (those that drop it), so a text's ids
-    are those of its words in a row.  The first ``most`` different words are remembered, which
+    are those of its words in a row.  The first ``most`` different words are remembered (some 150 MB), which
     are nearly all frequent ones; others are encoded whenever they occur.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 1_200_000):
+    def __init__(self, tokenizer_file: str, most: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
 

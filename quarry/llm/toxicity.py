@@ -24,6 +24,8 @@ from quarry.sources.tables import read_table
 
 #: Labelled texts and features that a model is fitted on, at most.
 MAX_LABELLED, MAX_FEATURES = 20_000, 2_000
+#: Texts turned into Python strings at once.
+ROWS = 500
 #: Expected severity from which a text is rejected, in grades.
 REJECT = 0.5
 
@@ -180,7 +182,7 @@ def score_toxicity(documents: DataFrame, model: OrdinalModel, output: str = "sev
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
             severity = [model.severity(text) for text in batch.column(kept.index("text")).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(severity, pa.float64())], [*kept, output])
 
