@@ -12,6 +12,9 @@ Malformed lines never vanish: they are written to a quarantine table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,6 +153,18 @@ def parse_json_people(lines: DataFrame, line_col: str = "line") -> tuple[DataFra
     return rows.where("ok").select("name", "age"), rows.where(~F.col("ok")).select("line")
 
 
+@contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """JSON objects that repeat a key are kept while this lasts, with the key's last value."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def sql_on_parquet_path(spark: SparkSession, path: str) -> DataFrame:
     """Query a Parquet folder by path, without registering a table."""
     return spark.sql(f"SELECT * FROM parquet.`{path}`")
@@ -157,11 +172,14 @@ def sql_on_parquet_path(spark: SparkSession, path: str) -> DataFrame:
 
 def json_people_to_parquet(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Parse JSON people, append ``(name, age)`` to a Parquet folder (a new empty
-    one unless ``folder`` is given) and return the folder's rows queried by path."""
+    one unless ``folder`` is given) and return the folder's rows queried by path.
+
+    Of a repeated key the last value counts."""
     folder = folder or fresh_path(spark, "people_json", "appended")
-    records, bad = parse_json_people(read_lines(spark, data_dir, "person_json"))
-    write_table(bad, f"{folder}-quarantine")
-    append_parquet(records, ["name", "age"], folder)
+    with repeated_keys(spark):
+        records, bad = parse_json_people(read_lines(spark, data_dir, "person_json"))
+        write_table(bad, f"{folder}-quarantine")
+        append_parquet(records, ["name", "age"], folder)
     return sql_on_parquet_path(spark, folder)
 
 

@@ -160,3 +160,14 @@ def test_search_of_the_posts(spark):
     rows = search.search_posts(spark, data_dir("sf0.001")).collect()
     assert all(0 < r.score <= 1 and 1 <= r.rank <= 10 and r.terms == " ".join(sorted(set(r.terms.split()))) for r in rows)
     assert len({(r.terms, r.rank) for r in rows}) == len(rows) > 0
+
+
+def test_repeated_json_keys_are_kept(spark, tmp_path):
+    # Made-up lines.
+    lines = [('{"name":"A","name":"B","age":3}',), ('{"name":"C","age":1,"age":2}',), ('{"name":"D"',)]
+    spark.createDataFrame(lines, "line string").write.parquet(str(tmp_path / "person_json.parquet"))
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    got = people.json_people_to_parquet(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, got)) == [("B", 3), ("C", 2)]
+    assert spark.read.parquet(str(tmp_path / "out-quarantine")).count() == 1
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == before
