@@ -4,15 +4,21 @@ The page is cut into blocks of text.  The first pass decides the clear blocks by
 length, link density and stop-word density.  The second gives every short or
 otherwise ambiguous block the label of its nearest decided neighbour.
 
-Names such as "comments" mark what surrounds an article, but also wrappers of whole pages
-("with-comments").  So blocks inside elements named like that are judged apart, and taken only
-where the page has no article element with text and they hold far more text than what is outside.
+Names such as "sidebar" mark what surrounds an article, but also wrappers of whole pages
+("content-sidebar-wrap"), and some pages lie inside one form.  So blocks inside such elements are
+judged apart, and taken only where the page has no article element with text and they hold more
+text than what is outside.  Readers' comments must hold far more.
+
+Stop words tell prose from lists only in the languages they come from.  A page in another
+language is judged by length and link density alone.  Reading takes time in proportion to a page's
+length, however broken it is.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,7 +42,7 @@ STOP_WORDS = frozenset(
 #: Elements whose content is never prose.
 HIDDEN = frozenset("script style noscript template svg math iframe object canvas head title textarea".split())
 #: Elements that hold what surrounds an article.
-SURROUNDINGS = frozenset("nav footer aside form menu dialog select button fieldset".split())
+SURROUNDINGS = frozenset("nav footer aside menu dialog select button fieldset label".split())
 #: Elements that hold the article.
 MAIN = frozenset(("article", "main"))
 #: Elements without content or end tag.
@@ -50,33 +56,52 @@ INLINE = frozenset(
 SIBLINGS = frozenset("li dt dd tr td th option".split())
 #: Words in class, id or role that name what surrounds an article.
 HINTS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer masthead menu nav navbar navigation newsletter notice notification popup promo related reply "
-    "replies share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies "
+    "footer masthead menu nav navbar navigation newsletter notice notification popup promo related "
+    "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: The same for what readers wrote.
+READERS = frozenset("comment comments disqus reply replies".split())
+#: Words that make a name tell what a whole page has, as in "with-comments".
+HAVING = frozenset("has with no without".split())
 
+# A tag ends at the first ">" outside quotes or, where a quote is never closed, at the first one.  Nothing outside
+# quotes runs past the next "<", so a page full of open tags is still read once.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|"
+    r"<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+(?=>)|[^<>]*+)>|"
+    r"</?[a-zA-Z][^<>]*+\Z",
+    re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+")
 _PART = re.compile(r"[a-z]+")
+#: Letters of scripts that take about a third of the letters that others need.
+_DENSE_SCRIPT = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 SHORT, LONG = 70, 200
-#: Parts of a page: the article, and what is never text.  Others are numbered by how many hinted elements they stand in.
+#: Parts of a page: the article, and what is never text.  Others are numbered by the hinted elements they stand in,
+#: of which those for readers' comments count ``BY_READERS``.
 ARTICLE, OFF = -1, -2
-#: Hinted elements are taken if they hold this many times the text outside.  Comments are often longer than their
+BY_READERS = 1_000_000
+#: Readers' comments are taken if they hold this many times the text outside.  They are often longer than their
 #: article, but rarely so much.
 OUTWEIGH = 4
 MAX_LINK_DENSITY = 0.33
 MIN_STOP_DENSITY = 0.2
+#: A page with a smaller share of stop words is in a language without any here.
+KNOWN_LANGUAGE = 0.05
 
 
-def _surrounds(attributes: str) -> bool:
-    """Whether class, id or role name a menu, an advert, comments and the like."""
-    return any(
-        not HINTS.isdisjoint(_PART.findall("".join(found).lower())) for found in _NAMES.findall(attributes)
-    )
+def _hint(attributes: str) -> int:
+    """What class, id and role say: ``BY_READERS`` for comments, 1 for menus, adverts and the like, else 0."""
+    found = 0
+    for names in _NAMES.findall(attributes):
+        for name in "".join(names).lower().split():
+            parts = _PART.findall(name)
+            if HAVING.isdisjoint(parts):
+                found = max(found, BY_READERS * (not READERS.isdisjoint(parts)), not HINTS.isdisjoint(parts))
+    return found
 
 
 def blocks(page: str) -> Iterator[tuple[str, int, int]]:
@@ -84,14 +109,23 @@ def blocks(page: str) -> Iterator[tuple[str, int, int]]:
 
     Yields text (references decoded, white space folded), the number of its
     characters inside links, and its part: ``ARTICLE``, or the number of hinted elements
-    around it.  An article element inside a hinted one is an article again.
+    around it.  An article element inside a hinted one is an article again, unless readers wrote there.
     """
-    opened: list[tuple[str, int]] = []  # element and its part
+    # Open elements: name, part, and how many are open up to the last one that is not inline.
+    opened: list[tuple[str, int, int]] = []
+    names: Counter[str] = Counter()
+    endless: set[str] = set()  # hidden elements that no end tag follows any more
     text: list[str] = []
     linked = 0
     links = 0
     part = 0
     at = 0
+
+    def close(depth: int) -> int:
+        names.subtract(name for name, _, _ in opened[depth:])
+        del opened[depth:]
+        return opened[-1][1] if opened else 0
+
     found = _TOKEN.search(page)
     while True:
         if part != OFF:
@@ -112,62 +146,79 @@ def blocks(page: str) -> Iterator[tuple[str, int, int]]:
         if not name:
             pass
         elif found[1]:
-            depth = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
             if name == "a":
                 links = max(0, links - 1)
-            if depth is not None:
-                del opened[depth:]
-                part = opened[-1][1] if opened else 0
+            if names[name] > 0:
+                part = close(next(i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name))
         elif name in HIDDEN:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else (len(page) if name in ("script", "style") else at)
+            end = None
+            if name not in endless:
+                end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
+            if end:
+                at = end.end()
+            else:
+                endless.add(name)
+                at = len(page) if name in ("script", "style") else at
         elif name == "br":
             text.append(" ")
         elif name not in VOID:
             if name == "a":
                 links += 1
             elif name not in INLINE:
-                top = len(opened)
-                while top and opened[top - 1][0] in INLINE:
-                    top -= 1
+                top = opened[-1][2] if opened else 0
                 if top and (opened[top - 1][0] == "p" or opened[top - 1][0] == name in SIBLINGS):
-                    del opened[top - 1 :]
-                    part = opened[-1][1] if opened else 0
+                    part = close(top - 1)
             if part != OFF and name not in ("html", "body"):
-                hinted = _surrounds(found[3])
-                if name in SURROUNDINGS or (name == "header" and part != ARTICLE) or (hinted and name in INLINE):
+                hint = _hint(found[3])
+                if name in SURROUNDINGS or (name == "header" and part != ARTICLE) or (hint and name in INLINE):
                     part = OFF
-                elif hinted:
-                    part = max(part, 0) + 1
-                elif name in MAIN:
+                elif hint or name == "form":
+                    part = max(part, 0) + max(hint, 1)
+                elif name in MAIN and part < BY_READERS:
                     part = ARTICLE
-            if name not in INLINE or part == OFF:
-                opened.append((name, part))
+            if name not in INLINE:
+                opened.append((name, part, len(opened) + 1))
+                names[name] += 1
+            elif part == OFF:
+                opened.append((name, part, opened[-1][2] if opened else 0))
+                names[name] += 1
         found = _TOKEN.search(page, at)
 
 
-def _first_pass(block: str, linked: int, main: bool) -> bool | None:
-    """True for text, False for boilerplate, None where a neighbour must decide."""
-    if linked > MAX_LINK_DENSITY * len(block):
-        return False
-    if len(block) < SHORT:
-        return None
-    words = [w.lower() for w in _WORD.findall(block)]
-    dense = sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * max(1, len(words))
-    if dense and (main or len(block) >= LONG):
-        return True
-    return None if dense or main else False
+def _stop_words(block: str) -> tuple[int, int]:
+    """Stop words and all words of ``block``."""
+    words = _WORD.findall(block.lower())
+    return sum(map(STOP_WORDS.__contains__, words)), len(words)
 
 
-def _text_blocks(found: list[tuple[str, int, bool]]) -> list[int]:
+def _text_blocks(found: list[tuple[str, int, bool]], known: bool) -> list[int]:
     """Places of the blocks (text, characters in links, in the article) that are text.
 
-    Inside an article element an undecided block looks only at its neighbours
-    there and counts as text when none is decided.  Elsewhere it takes the label of
-    the nearest decided block, the earlier one on a tie, and is left out if there
-    is none.
+    The first pass marks long prose as text and blocks of links or long lists as boilerplate.  Where it finds no
+    text at all, shorter prose is enough, and at last any block without links.  Inside an article element an
+    undecided block looks only at its neighbours there and counts as text when none is decided.  Elsewhere it
+    takes the label of the nearest decided block, the earlier one on a tie.  ``known`` tells whether stop words
+    can be expected.
     """
-    labels = [_first_pass(*block) for block in found]
+    sizes = [len(block) + 2 * len(_DENSE_SCRIPT.findall(block)) for block, _, _ in found]
+    dense = []
+    for (block, _, _), size in zip(found, sizes, strict=True):
+        stops, words = _stop_words(block) if known and size >= SHORT else (1, 1)
+        dense.append(stops >= MIN_STOP_DENSITY * max(1, words))
+    labels: list[bool | None] = []
+    for enough in (LONG, SHORT, 0):
+        labels = []
+        for (block, linked, main), size, prose in zip(found, sizes, dense, strict=True):
+            if linked > MAX_LINK_DENSITY * len(block):
+                labels.append(False)
+            elif size < SHORT:
+                labels.append(None if enough else True)
+            elif prose and (main or size >= enough):
+                labels.append(True)
+            else:
+                labels.append(None if prose or main else False)
+        if any(labels) or any(main for _, _, main in found):
+            break
     before: list[tuple[int, bool] | None] = []
     last: dict[bool, tuple[int, bool]] = {}
     for i, (label, (_, _, main)) in enumerate(zip(labels, found, strict=True)):
@@ -192,17 +243,22 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     found = list(blocks(page))
+    stops, words = map(sum, zip(*(_stop_words(block) for block, _, _ in found), strict=True)) if found else (0, 0)
+    parts: dict[int, list[int]] = {}
+    for i, (_, _, part) in enumerate(found):
+        parts.setdefault(max(part, 0), []).append(i)
     kept: list[int] = []
     size = 0
-    for depth in sorted({max(part, 0) for _, _, part in found}):
-        if depth and any(found[i][2] == ARTICLE for i in kept):
-            break
-        places = [i for i, (_, _, part) in enumerate(found) if max(part, 0) == depth]
-        text = [places[k] for k in _text_blocks([(found[i][0], found[i][1], found[i][2] == ARTICLE) for i in places])]
-        length = sum(len(found[i][0]) for i in text)
-        if length > OUTWEIGH * size:
-            kept += text
+    for part, places in sorted(parts.items()):
+        chosen = _text_blocks(
+            [(found[i][0], found[i][1], found[i][2] == ARTICLE) for i in places], stops >= KNOWN_LANGUAGE * words
+        )
+        length = sum(len(found[places[k]][0]) for k in chosen)
+        if length > size * (OUTWEIGH if part >= BY_READERS else 1):
+            kept += [places[k] for k in chosen]
             size += length
+        if not part and any(found[i][2] == ARTICLE for i in kept):
+            break
     return "\n".join(found[i][0] for i in sorted(kept))
 
 
