@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.common import written
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -66,8 +67,9 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 5) -> Da
     Both have vec_id bigint and vector array<bigint>.  Returns query_id, rank (from 1),
     vec_id, score; ties go to the smaller vec_id; a row never finds its own id.  Vectors that are
     null, empty or hold a null take no part; only vectors of equal length are compared.
-    Scores must fit 64 bits.  Queries are spread in groups of at most ``QUERIES_PER_PASS``, and every
-    task keeps k rows per query, so nothing grows with the number of candidates.
+    Scores must fit 64 bits.  Queries are spread in groups of about ``QUERIES_PER_PASS``; of several, each is
+    searched and written before the next is broadcast.  Every task keeps k rows per query, so what the driver and a
+    task hold grows neither with the candidates nor with the queries.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -110,7 +112,11 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 5) -> Da
                 [pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"]
             )
 
-        parts.append(candidates.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"))
+        found = candidates.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        if groups > 1:  # one group's vectors at a time in the driver and on the executors
+            found = written(found, "nearest")
+            shared.destroy()
+        parts.append(found)
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)

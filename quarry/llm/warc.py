@@ -26,21 +26,21 @@ from quarry.sources.tables import read_table
 DICTIONARY_MAGIC = 0x184D2A5D
 #: Payloads below this many bytes are always stored, never referred to.
 REVISIT_BYTES = 100
-#: Characters of sample payloads from which the dictionary is made, and its size.
-SAMPLE_CHARS, DICTIONARY_BYTES = 4_000_000, 64 * 1024
+#: Sample payloads from which the dictionary is made, characters taken of each, and the dictionary's size.
+SAMPLES, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 4000, 64 * 1024
 FILE_BYTES = 256 * 1024 * 1024
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def encode_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One archive record.  The block holds HTTP headers and, for a response, the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
     block = http if revisit else http + payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{'none' if page_id is None else page_id}>",
         "WARC-Date": date,
         "Content-Type": "application/http; msgtype=response",
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -84,7 +84,11 @@ def decode_record(record: bytes) -> dict:
     kind = fields["warc-type"]
     if kind == "response" and (len(payload) != payload_bytes or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"{fields['warc-record-id']}: payload does not match its length and digest")
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+
+    def page(name: str) -> int | None:
+        number = fields.get(name, "none").removeprefix("<urn:page:").removesuffix(">")
+        return None if number == "none" else int(number)
+
     return {
         "page_id": page("warc-record-id"),
         "url": fields.get("warc-target-uri"),
@@ -97,15 +101,22 @@ def decode_record(record: bytes) -> dict:
 
 
 def read_records(stream: BinaryIO, piece: int = 1 << 20) -> Iterator[bytes]:
-    """The decompressed records of one archive, one frame at a time."""
-    magic, size = struct.unpack("<II", stream.read(8))
-    if magic != DICTIONARY_MAGIC:
-        raise ValueError("the archive does not start with a dictionary frame")
-    raw = stream.read(size)
-    if len(raw) != size:
-        raise ValueError("the dictionary frame is cut short")
+    """The decompressed records of one archive, one frame at a time.
+
+    The dictionary frame may be missing, and the dictionary in it may itself be compressed.
+    """
+    data = stream.read(8)
+    raw = b""
+    if data[:4] == struct.pack("<I", DICTIONARY_MAGIC):
+        size = int.from_bytes(data[4:], "little")
+        raw = stream.read(size)
+        if len(data) < 8 or len(raw) != size:
+            raise ValueError("the dictionary frame is cut short")
+        if raw.startswith(zstandard.FRAME_HEADER):
+            raw = zstandard.ZstdDecompressor().decompressobj().decompress(raw)
+        data = b""
     decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(raw) if raw else None)
-    data = stream.read(piece)
+    data += stream.read(piece)
     while data:
         frame, parts = decompressor.decompressobj(), []
         while True:
@@ -120,27 +131,37 @@ def read_records(stream: BinaryIO, piece: int = 1 << 20) -> Iterator[bytes]:
 
 
 def make_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from a bounded sample of payloads, those of the smallest hashes of their ids.
+    """A dictionary trained on a bounded sample of payloads, those of the smallest hashes of their ids.
+
+    Ids are chosen first, so only the ``SAMPLES`` payload beginnings that are used reach the driver.
 
     It only affects size: any pages can be written with any dictionary.  Without text it is empty.
     """
-    rows = (
-        pages.where("length(html) > 0")
-        .select(F.xxhash64("page_id").alias("order"), F.substring("html", 1, 4000).alias("html"))
-        .orderBy("order", "html")
-        .limit(SAMPLE_CHARS // 4000)
+    full = pages.where("length(html) > 0")
+    chosen = [
+        row.page_id
+        for row in full.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLES).collect()
+    ]
+    samples = [
+        row.html.encode("utf-8", "surrogatepass")
+        for row in full.where(F.col("page_id").isin([i for i in chosen if i is not None]))
+        .select(F.substring("html", 1, SAMPLE_CHARS).alias("html"))
         .collect()
-    )
-    samples = b"".join(r.html.encode("utf-8", "surrogatepass") for r in rows)
-    return samples[-DICTIONARY_BYTES:]
+    ]
+    if len(samples) < 8:  # too few to train on
+        return b"".join(sorted(samples))[-DICTIONARY_BYTES:]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, sorted(samples)).as_bytes()
+    except zstandard.ZstdError:  # samples too small or too much alike
+        return b"".join(sorted(samples))[-DICTIONARY_BYTES:]
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", level: int = 3) -> DataFrame:
     """Writes ``pages`` (page_id, url, html) as archives below ``folder``; returns their paths and record counts.
 
     The payload is the html in UTF-8, empty for null.  Of equal payloads of at least
-    ``REVISIT_BYTES`` bytes only the smallest page_id's is stored.  page_id must be unique and not null.  A
-    lost task writes new files; only files of finished tasks are listed.
+    ``REVISIT_BYTES`` bytes only the smallest page_id's is stored.  Rows without a page_id are always stored whole,
+    and so is every row that has the smallest one.  A lost task writes new files; only files of finished tasks are listed.
     """
     ship_package(pages.sparkSession)
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
@@ -156,10 +177,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     revisits = (
         digests.join(kept, "digest")
         .where((F.col("page_id") != F.col("refers_to")) & (F.col("bytes") >= REVISIT_BYTES))
-        .select("page_id", "refers_to")
+        .select("page_id", "digest", "refers_to")
+        .distinct()
     )
     raw = make_dictionary(pages)
-    records = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    records = (
+        pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"))
+        .join(revisits, ["page_id", "digest"], "left")
+        .select("page_id", "url", "html", "refers_to")
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(

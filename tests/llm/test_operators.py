@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import random
 import struct
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from quarry.llm import (
@@ -260,3 +262,30 @@ def test_main_text_inside_hinted_wrappers():
         f"{text}{comments}",
     ):
         assert html_text.main_text(page).endswith(f"Cats\n{article.strip()}"), page
+
+
+def test_vectors_in_several_groups(spark, monkeypatch):
+    rows = [(i, [i % 7, -i % 5, i % 3]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<bigint>")
+    whole = sorted(vector_search.nearest_vectors(table, table, 3).collect())
+    monkeypatch.setattr(vector_search, "QUERIES_PER_PASS", 25)
+    assert sorted(vector_search.nearest_vectors(table, table, 3).collect()) == whole and len(whole) == 180
+
+
+def test_archives_with_other_dictionaries_and_odd_ids(spark, tmp_path):
+    records = [warc.encode_record(i, "u", b"x" * i, hashlib.sha256(b"x" * i).hexdigest(), None, "1970") for i in (5, 500)]
+    plain = b"".join(map(zstandard.ZstdCompressor().compress, records))
+    assert list(warc.read_records(io.BytesIO(plain))) == records
+    raw = prose(1, 500).encode()
+    with_dictionary = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(raw))
+    packed = zstandard.ZstdCompressor().compress(raw)
+    head = struct.pack("<II", warc.DICTIONARY_MAGIC, len(packed)) + packed
+    assert list(warc.read_records(io.BytesIO(head + b"".join(map(with_dictionary.compress, records))))) == records
+    assert list(warc.read_records(io.BytesIO(b""))) == []
+    page = prose(2, 100)
+    rows = [(None, page), (None, page), (3, page), (4, page), (4, "short"), (4, page + "!")]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'u' url", "html")
+    got = warc.read_archives(warc.write_archives(pages, str(tmp_path / "w"))).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.refers_to) for r in got if r.refers_to is not None) == [(4, len(page), 3)]
+    assert len(got) == 6 and sum(r.page_id is None and bytes(r.payload).decode() == page for r in got) == 2
+    assert warc.read_archives(warc.write_archives(pages.limit(0), str(tmp_path / "e"))).count() == 0
