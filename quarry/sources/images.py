@@ -1,11 +1,11 @@
 """Decoding PNG image bytes held in a table column.
 
 Face images arrive as a binary column (a binary-file listing), so Spark's
-``image`` source, which reads paths, does not apply.  The decoder handles
-non-interlaced 8-bit greyscale and RGB PNGs -- all the format variants the face
-files use -- with ``zlib`` and NumPy, and runs in an Arrow-batched pandas UDF.
-Anything else (empty, truncated, corrupt or another colour type) is reported
-as undecodable rather than dropped.
+``image`` source, which reads paths, does not apply.  The decoder handles every
+kind of PNG -- grey, colour and palette images of any depth, with or without
+transparency and interlacing -- with ``zlib`` and NumPy, and runs in an
+Arrow-batched pandas UDF.  Anything else (empty, truncated or corrupt) is
+reported as undecodable rather than dropped.
 """
 
 from __future__ import annotations
@@ -22,8 +22,12 @@ from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 from quarry.session import ship_package
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# PNG colour types handled: 0 = greyscale (1 channel), 2 = truecolour RGB (3 channels).
-CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3}
+# Samples per pixel and allowed bit depths by PNG colour type.
+GREY, RGB, PALETTE, GREY_ALPHA, RGB_ALPHA = 0, 2, 3, 4, 6
+SAMPLES = {GREY: 1, RGB: 3, PALETTE: 1, GREY_ALPHA: 2, RGB_ALPHA: 4}
+DEPTHS = {GREY: (1, 2, 4, 8, 16), RGB: (8, 16), PALETTE: (1, 2, 4, 8), GREY_ALPHA: (8, 16), RGB_ALPHA: (8, 16)}
+# The seven passes of an interlaced image: first column and row, and steps between columns and rows.
+PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 
 DECODED_SCHEMA = StructType(
     [
@@ -43,10 +47,7 @@ def _paeth(a: int, b: int, c: int) -> int:
     return b if pb <= pc else c
 
 
-def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> bytes:
-    stride = width * bpp
-    if len(raw) != height * (stride + 1):
-        raise ValueError("image data has the wrong length")
+def _unfilter(raw: bytes, stride: int, height: int, bpp: int) -> np.ndarray:
     out = np.zeros((height, stride), dtype=np.uint8)
     prior = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
@@ -55,7 +56,7 @@ def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> bytes:
         if ftype == 0:
             cur = line.copy()
         elif ftype == 1:
-            cur = np.cumsum(line.reshape(width, bpp), axis=0, dtype=np.uint8).reshape(stride)
+            cur = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(stride)
         elif ftype == 2:
             cur = line + prior
         elif ftype in (3, 4):
@@ -74,19 +75,49 @@ def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> bytes:
             raise ValueError(f"unknown filter type {ftype}")
         out[y] = cur
         prior = out[y]
-    return out.tobytes()
+    return out
+
+
+def _samples(raw: bytes, width: int, height: int, colour: int, depth: int, interlaced: bool) -> np.ndarray:
+    """The image's samples as stored, in an array of height x width x samples per pixel."""
+    per_pixel = SAMPLES[colour]
+    if len(raw) * 8 < width * height * per_pixel * depth:  # before an array of the stated size is made
+        raise ValueError("image data is cut short")
+    image = np.zeros((height, width, per_pixel), np.uint16)
+    at = 0
+    for left, top, right, down in PASSES if interlaced else ((0, 0, 1, 1),):
+        part = image[top::down, left::right]
+        rows, columns = part.shape[:2]
+        if not rows or not columns:
+            continue
+        stride = (columns * per_pixel * depth + 7) // 8
+        size = rows * (stride + 1)
+        if at + size > len(raw):
+            raise ValueError("image data is cut short")
+        lines = _unfilter(raw[at : at + size], stride, rows, max(1, per_pixel * depth // 8))
+        at += size
+        if depth == 16:
+            lines = lines.view(">u2")
+        elif depth < 8:
+            bits = np.unpackbits(lines, axis=1).reshape(rows, -1, depth)
+            lines = bits @ (1 << np.arange(depth - 1, -1, -1))
+        part[...] = lines[:, : columns * per_pixel].reshape(rows, columns, per_pixel)
+    if at != len(raw):
+        raise ValueError("image data has the wrong length")
+    return image
 
 
 def decode_png(data: bytes | None) -> tuple[int, int, int, bytes | None]:
     """``(width, height, channels, pixels)``; ``(-1, -1, -1, None)`` when undecodable.
 
-    Pixels are row by row from the top, left to right, channels interleaved R, G, B.
+    Pixels are row by row from the top, left to right, channels interleaved R, G, B.  Grey images have one
+    channel, all others three.  Samples of other depths are scaled to 8 bits; transparency is left out.
     """
     bad = (-1, -1, -1, None)
     if not data or not data.startswith(PNG_SIGNATURE):
         return bad
     try:
-        pos, header, idat = 8, None, []
+        pos, header, palette, idat = 8, None, b"", []
         while pos + 8 <= len(data):
             (length,) = struct.unpack(">I", data[pos : pos + 4])
             kind = data[pos + 4 : pos + 8]
@@ -95,6 +126,8 @@ def decode_png(data: bytes | None) -> tuple[int, int, int, bytes | None]:
                 return bad
             if kind == b"IHDR":
                 header = struct.unpack(">IIBBBBB", body)
+            elif kind == b"PLTE":
+                palette = body
             elif kind == b"IDAT":
                 idat.append(body)
             elif kind == b"IEND":
@@ -103,11 +136,21 @@ def decode_png(data: bytes | None) -> tuple[int, int, int, bytes | None]:
         if header is None or not idat:
             return bad
         width, height, depth, colour, _comp, _filt, interlace = header
-        channels = CHANNELS_BY_COLOUR_TYPE.get(colour)
-        if depth != 8 or channels is None or interlace != 0 or width <= 0 or height <= 0:
+        if depth not in DEPTHS.get(colour, ()) or interlace not in (0, 1) or width <= 0 or height <= 0:
             return bad
-        pixels = _unfilter(zlib.decompress(b"".join(idat)), width, height, channels)
-        return width, height, channels, pixels
+        image = _samples(zlib.decompress(b"".join(idat)), width, height, colour, depth, interlace == 1)
+        if colour == PALETTE:
+            colours = np.frombuffer(palette, np.uint8).reshape(-1, 3)
+            if image.max() >= len(colours):
+                return bad
+            image = colours[image[:, :, 0]]
+        else:
+            if colour in (GREY_ALPHA, RGB_ALPHA):
+                image = image[:, :, :-1]
+            if depth != 8:
+                top = (1 << depth) - 1
+                image = (image.astype(np.uint32) * 255 + top // 2) // top
+        return width, height, image.shape[2], image.astype(np.uint8).tobytes()
     except (zlib.error, ValueError, struct.error):
         return bad
 

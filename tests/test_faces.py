@@ -50,6 +50,44 @@ def test_decode_round_trip_all_filters():
             assert np.array_equal(np.frombuffer(data, np.uint8).reshape(img.shape), img)
 
 
+def plain_png(samples: np.ndarray, colour: int, depth: int, interlaced: bool, palette: bytes = b"") -> bytes:
+    """A made-up PNG of unfiltered samples (h, w, samples per pixel), each written bit by bit."""
+    # Which pass holds a pixel, by row and column.
+    passes = ["16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777"]
+    h, w, _ = samples.shape
+    raw = b""
+    for number in "1234567" if interlaced else "0":
+        for y in range(h):
+            line = [samples[y, x] for x in range(w) if not interlaced or passes[y % 8][x % 8] == number]
+            if line:
+                bits = "".join(f"{int(v):0{depth}b}" for pixel in line for v in pixel)
+                bits += "0" * (-len(bits) % 8)
+                raw += b"\0" + int(bits, 2).to_bytes(len(bits) // 8, "big")
+    chunks = [(b"IHDR", struct.pack(">IIBBBBB", w, h, depth, colour, 0, 0, interlaced)), (b"PLTE", palette), (b"IDAT", zlib.compress(raw)), (b"IEND", b"")]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in chunks if body or kind == b"IEND"
+    )
+
+
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize(
+    "colour, depth", [(0, 1), (0, 2), (0, 4), (0, 8), (0, 16), (2, 8), (2, 16), (3, 1), (3, 2), (3, 4), (3, 8), (4, 8), (4, 16), (6, 8), (6, 16)]
+)
+def test_decode_every_kind(colour, depth, interlaced):
+    rng = np.random.default_rng(colour * 100 + depth)
+    for h, w in [(1, 1), (3, 2), (9, 13), (16, 8)]:
+        samples = rng.integers(0, 2**depth, (h, w, {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}[colour]))
+        palette = rng.integers(0, 256, (2**depth, 3)).astype(np.uint8) if colour == 3 else np.zeros((0, 3), np.uint8)
+        if colour == 3:
+            expected = palette[samples[:, :, 0]]
+        else:
+            expected = np.floor(samples[:, :, : 1 if colour in (0, 4) else 3] * 255 / (2**depth - 1) + 0.5).astype(np.uint8)
+        width, height, channels, data = decode_png(plain_png(samples, colour, depth, interlaced, palette.tobytes()))
+        assert (height, width, channels) == expected.shape and data == expected.tobytes()
+    if colour == 3:
+        assert decode_png(plain_png(samples | 1, colour, depth, interlaced, b"abc"))[0] == -1  # colours beyond the palette
+
+
 def test_undecodable_inputs():
     good = encode_png(np.zeros((2, 2), dtype=np.uint8), [0])
     for bad in [b"", b"junk", good[:30], good[:8] + b"\x00" * 40]:
