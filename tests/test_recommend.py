@@ -263,3 +263,16 @@ def test_listener_factors_without_a_new_fit(spark, tmp_path):
 def test_recommender_beats_popularity_on_separate_groups(spark):
     row = R.recommender_planted_auc(spark, data_dir("sf0.001")).first()
     assert 0 <= row.popularity_auc <= 1 and row.popularity_auc + 0.1 <= row.als_auc <= 1
+
+
+def test_a_fit_has_as_many_blocks_as_its_pairs_need(spark):
+    # Made-up ratings.  With more blocks, every iteration would send each user's factors to more places.
+    rated = spark.range(3_000).selectExpr("id % 500 AS user_id", "id % 70 AS artist_id", "1 AS play_count")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        fitted = R.fit_implicit_als(rated, rank=2, iterations=2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert fitted.model.userFactors.rdd.getNumPartitions() == R.BLOCKS
+    assert fitted.model.itemFactors.rdd.getNumPartitions() == R.BLOCKS
+    assert fitted.userFactors.count() == 500
