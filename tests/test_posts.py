@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
 from quarry.functions.text import filter_tokens, split_words, text_lines
-from quarry.operators.similarity import all_pairs_cosine, cosine_for_pairs, equal_vectors, pairs_by_key, unit_rows
+from quarry.operators.similarity import (
+    _meeting,
+    _sketched,
+    all_pairs_cosine,
+    cosine_for_pairs,
+    distinct_pairs_cosine,
+    equal_vectors,
+    pairs_by_key,
+    unit_rows,
+    vectors_of,
+)
 from quarry.plans import posts as T
 
 
@@ -212,6 +222,25 @@ def test_copies_are_compared_once(spark):
     assert parts[0] == parts[1] and len(parts[0]) == 2 * 4950 + 780
 
 
+def test_only_likely_pairs_are_compared(spark):
+    # Made-up vectors: all share one feature that weighs little to much; only neighbours of one group of ten are close.
+    rng = np.random.default_rng(4)
+    rows = []
+    for doc in range(120):
+        own = {100 * (doc // 10) + f: 5.0 + rng.random() for f in range(8)}
+        rows += [(f"d{doc:03d}", f, w) for f, w in (own | {9_999: 4.0 + doc % 10}).items()]
+    units = unit_rows(spark.createDataFrame(rows, "doc string, feature int, weight double")).cache()
+    vectors = {}
+    for r in units.collect():
+        vectors.setdefault(r.doc, {})[r.feature] = r.u
+    want = {(a, b) for a in vectors for b in vectors if a < b and sum(u * vectors[b].get(f, 0) for f, u in vectors[a].items()) >= 0.9}
+    assert {(r.doc_a, r.doc_b) for r in distinct_pairs_cosine(units, 0.9).collect()} == want
+    sketched = units.join(vectors_of(units).mapInArrow(_sketched, "doc string, sketch binary"), "doc").withColumn("after", F.lit(1.0))
+    for rows_at_once in (7, 1_000):
+        likely = {(r.doc_a, r.doc_b) for r in _meeting(sketched, 0.9, rows_at_once).collect()}
+        assert want <= likely and len(likely) < 2 * len(want)
+
+
 def test_weights_of_three_words(spark):
     d = data_dir("sf0.01")
     tokens = [r.tokens for r in T.tokenized_posts(spark, d).where("split = 'train'").select("tokens").collect()]
