@@ -15,7 +15,6 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.feature import StandardScaler
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import label_from_path
 from quarry.operators.nearest import nearest_others
 from quarry.session import ship_package
-from quarry.sources.images import decode_image, grey_vector
+from quarry.sources.images import decoded_images, grey_images, grey_vector
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -37,10 +36,7 @@ HEIGHT = 50
 
 def decoded_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, width, height, channels, data)`` for every face file; -1 sizes and null data when undecodable."""
-    files = read_table(spark, data_dir, "face_files").select("path", "content")
-    return files.select("path", decode_image("content").alias("img")).select(
-        "path", "img.width", "img.height", "img.channels", "img.data"
-    )
+    return decoded_images(read_table(spark, data_dir, "face_files"))
 
 
 def decode_face_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +55,7 @@ def image_vectors(decoded: DataFrame, width: int = WIDTH, height: int = HEIGHT)
 
 def face_pixel_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, pixels)``: every decodable face as a 50 x 50 grey vector of 2,500 doubles."""
-    return image_vectors(decoded_faces(spark, data_dir))
+    return grey_images(read_table(spark, data_dir, "face_files"), WIDTH, HEIGHT)
 
 
 def center_vectors(df: DataFrame, col: str, out: str = "centred") -> DataFrame:
@@ -151,11 +147,10 @@ def project(df: DataFrame, col: str, axes: np.ndarray, out: str = "coords") -> D
     ship_package(df.sparkSession)
     basis = np.ascontiguousarray(axes, dtype=np.float64)
 
-    @F.pandas_udf("array<double>")
-    def _coords(vectors: pd.Series) -> pd.Series:
-        if len(vectors) == 0:
-            return pd.Series([], dtype=object)
-        return pd.Series(list(np.stack(vectors.to_numpy()) @ basis))
+    @F.arrow_udf("array<double>")
+    def _coords(vectors: pa.Array) -> pa.Array:
+        coords = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), len(basis)) @ basis
+        return pa.array(list(coords), pa.list_(pa.float64()))
 
     return df.withColumn(out, _coords(F.col(col)))
 

@@ -2,10 +2,12 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import data_dir
 from quarry.plans import faces
+from quarry.sources import images
 from quarry.sources.images import decode_png, grey_resized
 
 
@@ -176,3 +178,15 @@ def test_most_similar_other_face(spark):
         found = got[face.path]
         assert found.nearest_path == projected[row.argmin()].path and abs(found.distance - row.min()) < 1e-6
         assert [found.subject, found.predicted_subject] == [p.split("/")[-2] for p in (face.path, found.nearest_path)]
+
+
+def test_pixels_leave_a_task_in_small_batches():
+    # Made-up images, and one file that is none.
+    content = encode_png(np.arange(12, dtype=np.uint8).reshape(3, 4), [0])
+    files = [content if i != 5 else b"no image" for i in range(150)]
+    batch = pa.RecordBatch.from_pydict({"path": [f"a/{i}.png" for i in range(150)], "content": files})
+    grey, decoded = list(images.grey_batches(iter([batch]), 4, 3)), list(images.decoded_batches(iter([batch])))
+    assert [sum(b.num_rows for b in x) for x in (grey, decoded)] == [149, 150]
+    assert max(b.num_rows for b in grey + decoded) <= images.AT_ONCE
+    assert grey[0].column("pixels")[0].as_py() == list(range(12))
+    assert decoded[0].column("width")[5].as_py() == -1 and decoded[0].column("data")[5].as_py() is None
