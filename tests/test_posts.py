@@ -17,6 +17,7 @@ from quarry.operators.similarity import (
     distinct_pairs_cosine,
     equal_vectors,
     pairs_by_key,
+    simhash_pairs,
     unit_rows,
     vectors_of,
 )
@@ -241,6 +242,14 @@ def test_only_likely_pairs_are_compared(spark):
         assert want <= likely and len(likely) < 2 * len(want)
 
 
+def test_pairs_with_unlike_signatures_are_dropped(spark):
+    # Made-up vectors: pairs of near copies.  Bands of four bits let nearly all other pairs meet, too.
+    docs = {f"d{i:02d}": {i // 2 * 10 + f: 1.0 for f in range(8)} | {1_000 + i: 0.5} for i in range(40)}
+    units = unit_rows(spark.createDataFrame([(d, f, w) for d, v in docs.items() for f, w in v.items()], "doc string, feature int, weight double"))
+    found = [(r.doc_a, r.doc_b) for r in simhash_pairs(units, 4, 160, least=0.8).collect()]
+    assert sorted(found) == [(f"d{i:02d}", f"d{i + 1:02d}") for i in range(0, 40, 2)]
+
+
 def test_weights_of_three_words(spark):
     d = data_dir("sf0.01")
     tokens = [r.tokens for r in T.tokenized_posts(spark, d).where("split = 'train'").select("tokens").collect()]
