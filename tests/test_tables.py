@@ -156,6 +156,35 @@ def test_ranked_posts(spark):
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [("fir oak", 3, 1, "c", score), ("fir oak", 3, 2, "d", score)]
 
 
+def test_ranked_posts_over_segments(spark):
+    import math
+    import random
+
+    # Made-up posts, some of them copies, and searches of one to three words.
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(12)]
+    texts = [[draw.choice(words[: draw.choice([3, 12])]) for _ in range(draw.randrange(9))] for _ in range(60)]
+    posts = [(f"p{i:03}", draw.choice(["train", "test"]), text) for i, text in enumerate([*texts, *texts[:25]])]
+    asked = {tuple(sorted(draw.sample([*words, "none"], draw.randrange(1, 4)))) for _ in range(40)}
+    trained = [set(text) for _, split, text in posts if split == "train"]
+    idf = {w: math.log((len(trained) + 1) / (sum(w in t for t in trained) + 1)) for w in [*words, "none"]}
+    want = {}
+    for terms in asked:
+        scored = []
+        for path, _, text in posts:
+            lengths = math.hypot(*(idf[t] for t in terms)) * math.hypot(*(text.count(w) * idf[w] for w in set(text)))
+            score = round(sum(text.count(t) * idf[t] ** 2 for t in terms) / lengths, 9) if lengths else 0
+            scored += [(-score, path)] if score > 0 else []
+        want |= {(" ".join(terms), rank): (path, pytest.approx(-s, abs=2e-9)) for rank, (s, path) in enumerate(sorted(scored)[:4], 1)}
+    found = search.rank_posts(
+        spark.createDataFrame([(list(t), 1) for t in asked], "term_list array<string>, searches long"),
+        spark.createDataFrame(posts, "path string, split string, tokens array<string>"),
+        n=4,
+        postings_per_task=50,
+    )
+    assert {(r.terms, r["rank"]): (r.path, r.score) for r in found.collect()} == want
+
+
 def test_search_of_the_posts(spark):
     rows = search.search_posts(spark, data_dir("sf0.001")).collect()
     assert all(0 < r.score <= 1 and 1 <= r.rank <= 10 and r.terms == " ".join(sorted(set(r.terms.split()))) for r in rows)
