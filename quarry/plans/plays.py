@@ -166,18 +166,23 @@ def resolve_aliases(plays: DataFrame, alias_df: DataFrame) -> DataFrame:
 
 
 COPIES_AT_ONCE = 10_000
+#: Rows that one task compares with each other to number equal ones.
+ROWS_PER_TASK = 500_000
 
 
 def with_row_key(rated: DataFrame) -> DataFrame:
     """Adds ``row_key``: an identity that depends on the rows alone, not on files or partitions.
 
     Equal rows are counted and numbered from 1; the key hashes a row's values and its number.
-    Numbers are made ``COPIES_AT_ONCE`` at a time, so a row repeated very often stays out of one array.
+    Numbers are made ``COPIES_AT_ONCE`` at a time, so a row repeated very often stays out of one array.  Most rows are unique, so
+    counting them needs memory for each: they are dealt over as many tasks as their number asks for.
     """
+    tasks = max(rated.sparkSession.sparkContext.defaultParallelism, -(-rated.count() // ROWS_PER_TASK))
     last = F.floor((F.col("copies") - 1) / COPIES_AT_ONCE)
     start = F.col("part") * COPIES_AT_ONCE
     return (
-        rated.groupBy(*rated.columns)
+        rated.repartition(tasks, *rated.columns)
+        .groupBy(*rated.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
         .withColumn("number", F.explode(F.sequence(start + 1, F.least(start + COPIES_AT_ONCE, "copies"))))

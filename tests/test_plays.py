@@ -157,3 +157,13 @@ def test_listeners_of_four_weeks(spark, tmp_path):
     some = P.listeners_between(spark.read.parquet(f"{tmp_path}/daily_listeners"), "2005-03-10", "2005-04-02").collect()
     assert {r.artist_id for r in some} == heard.keys()
     assert all(abs(r.listeners - len(heard[r.artist_id])) <= max(2, 0.05 * len(heard[r.artist_id])) for r in some)
+
+
+def test_row_keys_are_made_by_as_many_tasks_as_rows_need(spark, monkeypatch):
+    # Made-up plays, two of them equal.
+    rows = spark.range(300).selectExpr("id AS user_id", "id % 7 AS artist_id").union(spark.createDataFrame([(5, 5)], "user_id long, artist_id long"))
+    whole = {tuple(r) for r in P.with_row_key(rows).collect()}
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 10)
+    keyed = P.with_row_key(rows)
+    assert {tuple(r) for r in keyed.collect()} == whole and len(whole) == 301
+    assert keyed.rdd.getNumPartitions() == 31
