@@ -48,6 +48,12 @@ def spark():
     session.stop()
 
 
+def shuffle_files(spark) -> set[str]:
+    """Shuffle files on disk."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for f in disk.getAllFiles().mkString("\n").split("\n") if f.endswith(".data")}
+
+
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
