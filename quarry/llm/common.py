@@ -11,16 +11,28 @@ from quarry.session import fresh_path
 #: Deletes the ASCII capitals' difference and nothing else: bytes.translate table.
 ASCII_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back.
 
     The plan of what follows starts at those files, so a lost executor costs a
-    re-read and never a recomputation of all that came before.
+    re-read and never a recomputation of all that came before.  Its shuffle files
+    are deleted as soon as it is written.
     """
-    path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_path(spark, "llm", name)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def open_output(folder: str, suffix: str):

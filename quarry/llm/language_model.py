@@ -11,7 +11,8 @@ contexts that a gram can fall back to end in the same three bytes.  Dealt by the
 the gram table holds all it needs but the counts of contexts of up to two bytes, which are few.
 
 Grams and words that each make up a given share of the corpus are broadcast with their scores, which is
-bounded because only so many can.  The rest are joined.
+bounded because only so many can.  The other words are joined, and the other grams are dealt over parts together with
+their scores, many to a row.
 """
 
 from __future__ import annotations
@@ -32,14 +33,16 @@ from quarry.sources.tables import read_table
 ORDER = 6
 #: Bytes at the end of a context by which grams are dealt; shorter contexts are known to every task.
 TAIL = 3
-#: Shares of all bytes and tokens from which a gram and a word are broadcast: at most ten million grams and 100,000 words.
-GRAM_SHARE, WORD_SHARE = 1e-7, 1e-5
+#: Shares of all bytes and tokens from which a gram and a word are broadcast: at most ten million grams and a million words.
+GRAM_SHARE, WORD_SHARE = 1e-7, 1e-6
 #: Stands for a text's end and for what comes before its start; white space never occurs in a word.
 END = b"\n"
 #: Distinct words a task counts before it passes them on, and the same for grams.
 HELD_WORDS, HELD_GRAMS = 500_000, 4_000_000
 #: Grams that are sorted or scored at a time.
 STEP = 1 << 20
+#: Occurrences of rare grams that are looked up at a time, and the least number of parts they are dealt over.
+PART_GRAMS, LEAST_PARTS = 2_000_000, 31
 
 _NONE = np.uint64(2**64 - 1)
 
@@ -305,43 +308,75 @@ def trie_scores(documents: DataFrame) -> DataFrame:
     scored = gram_scores(documents)
     total = scored.agg(F.sum("used")).first()[0] or 0
     common = F.col("used") >= GRAM_SHARE * total
-    frequent = scored.where(common).select("gram", "score").toArrow()
+    frequent = scored.where(common).select("gram", "score", "used").toArrow()
+    # An odd number spreads grams by all their bytes.  No gram that is left is frequent, so parts are of nearly equal size.
+    parts = max(LEAST_PARTS, 2 * ((total - int(frequent.column("used").to_numpy().sum())) // (2 * PART_GRAMS)) + 1)
     frequent = documents.sparkSession.sparkContext.broadcast(
         ScoreTable.build(frequent.column("gram").to_numpy().view(np.uint64), frequent.column("score").to_numpy())
     )
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document for its frequent grams, under a key below 0 that is no gram, and one for each other gram."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For every few documents, a row with the cost of their frequent grams and one for each part of their other grams."""
         done = 0
         for whole in batches:
-            for start in range(0, whole.num_rows, 100):
-                batch = whole.slice(start, 100)
+            for start in range(0, whole.num_rows, 200):
+                batch = whole.slice(start, 200)
                 grams, owner = text_grams(batch.column("text").to_pylist())
                 scores = frequent.value.look_up(grams)
                 rare = np.isnan(scores)
-                sums = np.bincount(owner[~rare], scores[~rare], batch.num_rows)
-                own = np.arange(batch.num_rows)
-                rows = pa.array(np.concatenate([own, owner[rare]]))
-                keys = np.concatenate([-1 - done - own, grams[rare].view(np.int64)])
-                done += batch.num_rows
+                rows = [(done % parts, np.arange(batch.num_rows), np.bincount(owner[~rare], scores[~rare], batch.num_rows), b"", b"")]
+                done += 1
+                grams, owner = grams[rare], owner[rare]
+                part = grams % np.uint64(parts)
+                order = np.lexsort((grams, part))
+                ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+                for p in np.flatnonzero(np.diff(ends)).tolist():
+                    mine = order[ends[p] : ends[p + 1]]
+                    docs, places = np.unique(owner[mine], return_inverse=True)
+                    rows.append((p, docs, np.zeros(len(docs)), places.astype(np.uint8).tobytes(), grams[mine].tobytes()))
+                part, docs, sums, places, grams = zip(*rows, strict=True)
+                ends = pa.array(np.cumsum([0, *map(len, docs)]), pa.int32())
+                at = pa.array(np.concatenate(docs))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").take(rows),
-                        batch.column("held_out").take(rows),
-                        pa.array(keys),
-                        pa.array(np.concatenate([sums, np.zeros(rare.sum())])),
+                        pa.array(part, pa.int64()),
+                        pa.ListArray.from_arrays(ends, batch.column("doc_id").take(at)),
+                        pa.ListArray.from_arrays(ends, batch.column("held_out").take(at)),
+                        pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sums))),
+                        pa.array(places, pa.binary()),
+                        pa.array(grams, pa.binary()),
                     ],
-                    ["doc_id", "held_out", "gram", "sum"],
+                    ["part", "docs", "held_out", "sums", "places", "grams"],
                 )
 
+    def add_up(dealt: pa.Table, scores: pa.Table) -> pa.Table:
+        """What the grams of one part cost the documents."""
+        docs, held_out, sums = (pa.chunked_array([x.flatten() for x in dealt.column(c).chunks], t) for c, t in _DEALT)
+        total = sums.to_numpy()
+        grams = np.frombuffer(b"".join(dealt.column("grams").to_pylist()), np.int64)
+        if len(grams):
+            places = dealt.column("places").to_pylist()
+            lengths = np.array([len(x) for x in dealt.column("docs").to_pylist()])
+            owner = np.frombuffer(b"".join(places), np.uint8) + np.repeat(np.cumsum(lengths) - lengths, [len(x) for x in places])
+            keys, costs = (scores.column(c).to_numpy() for c in ("gram", "score"))
+            order = np.argsort(keys)
+            total = total + np.bincount(owner, costs[order][np.searchsorted(keys[order], grams)], len(total))
+        return pa.table({"doc_id": docs, "held_out": held_out, "score": total})
+
+    dealt = documents.select("doc_id", "held_out", "text").mapInArrow(
+        deal, "part bigint, docs array<bigint>, held_out array<boolean>, sums array<double>, places binary, grams binary"
+    )
+    rest = scored.where(~common).select((F.col("gram") % parts).alias("part"), "gram", "score")
     return (
-        documents.select("doc_id", "held_out", "text")
-        .mapInArrow(add_up, "doc_id bigint, held_out boolean, gram bigint, sum double")
-        .join(scored.where(~common).select("gram", "score"), "gram", "left")
-        .select("doc_id", "held_out", (F.col("sum") + F.coalesce("score", F.lit(0.0))).alias("score"))
+        dealt.groupBy("part")
+        .cogroup(rest.groupBy("part"))
+        .applyInArrow(add_up, "doc_id bigint, held_out boolean, score double")
     )
 
 
+_DEALT = [("docs", pa.int64()), ("held_out", pa.bool_()), ("sums", pa.float64())]
+
+
 def score_texts(documents: DataFrame) -> DataFrame:
     """Scores ``documents`` (doc_id, text, held_out), learning from the rows that are not held out.
 
@@ -365,9 +400,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
         }
     )
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document for its frequent words, and one for each other word with its count."""
-        table = frequent.value
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per document for its frequent words, under a key that is no word, and one for each other word with its count."""
+        table, done = frequent.value, 0
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
@@ -381,39 +416,32 @@ def score_texts(documents: DataFrame) -> DataFrame:
                     for word, n in counts.items():
                         found = table.get(word)
                         if found is None:
-                            rows.append((doc_id, held_out, word, n, 0, 0.0))
+                            rows.append((doc_id, held_out, word, n, 0, 0, 0.0))
                         else:
                             known += n * found[0]
                             base += n * found[1]
-                    rows.append((doc_id, held_out, None, counts.total(), known, base))
+                    rows.append((doc_id, held_out, b"%b%d" % (END, done), 0, counts.total(), known, base))
+                    done += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PARTS.types, strict=True)], _PARTS.names
                 )
 
-    parts = written(
-        documents.select("doc_id", "held_out", "text").mapInArrow(
-            add_up, "doc_id bigint, held_out boolean, word binary, n bigint, known bigint, base double"
+    times, before = F.col("times"), F.coalesce("trained", F.lit(0))
+    counted = written(
+        documents.select("doc_id", "held_out", "text")
+        .mapInArrow(count, "doc_id bigint, held_out boolean, word binary, times bigint, n bigint, known bigint, base double")
+        .join(words.where(~common).select("word", "trained").hint("shuffle_hash"), "word", "left")
+        .groupBy("doc_id", "held_out")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(F.col("known") + F.when(before > 0, times).otherwise(0)).alias("known"),
+            F.sum(F.col("base") + times * F.log10(before + 1)).alias("base"),
         ),
-        "document-parts",
-    )
-    rare = (
-        parts.where("word IS NOT NULL")
-        .select("doc_id", "held_out", "word", "n")
-        .join(words.where(~common).select("word", "trained"), "word")
-        .select(
-            "doc_id",
-            "held_out",
-            F.lit(0).cast("long").alias("n"),
-            F.when(F.col("trained") > 0, F.col("n")).otherwise(0).alias("known"),
-            (F.col("n") * F.log10(F.col("trained") + 1)).alias("base"),
-        )
+        "word-sums",
     )
     seen = float(np.log10(trained + types + 1))
     return (
-        parts.where("word IS NULL")
-        .drop("word")
-        .unionByName(rare)
-        .unionByName(trie_scores(documents), allowMissingColumns=True)
+        counted.unionByName(trie_scores(documents), allowMissingColumns=True)
         .groupBy("doc_id", "held_out")
         .agg(*(F.sum(c).alias(c) for c in ("n", "known", "base", "score")))
         .select(
@@ -433,6 +461,7 @@ _PARTS = pa.schema(
         ("doc_id", pa.int64()),
         ("held_out", pa.bool_()),
         ("word", pa.binary()),
+        ("times", pa.int64()),
         ("n", pa.int64()),
         ("known", pa.int64()),
         ("base", pa.float64()),
