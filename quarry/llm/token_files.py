@@ -14,9 +14,11 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ BITS = 60 // COUNTS
 MAGIC = b"TOKIDS01"
 #: Ids per stretch packed on its own, and ids per block of a file.
 STRETCH, BLOCK = 1024, 1 << 20
+#: Bytes of text encoded at once, about.
+TEXT = 4 << 20
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,22 +63,26 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(wide, axis=1, out=total[:, 1:])
         n = COUNTS[selector]
         choice[total[:, n : n + STRETCH] == total[:, :STRETCH]] = selector
-    at, live = np.zeros(rows, np.int64), np.arange(rows)
-    words = np.zeros((rows, STRETCH), np.uint64)
-    used = np.zeros(rows, np.int64)
+    # All stretches go from word to word side by side; places[r, w]: where word w of stretch r begins.
+    steps, at = COUNTS[choice], np.zeros(rows, np.int64)
+    first, live = np.arange(rows) * STRETCH, np.arange(rows)
+    places = np.full((rows, STRETCH), -1, np.int64)
+    word = 0
     while len(live):
-        chosen = choice[live, at[live]]
-        for selector in np.unique(chosen):
-            mine = live[chosen == selector]
-            word = np.full(len(mine), int(selector) << 60, np.uint64)
-            for k in range(COUNTS[selector]):
-                word |= padded[mine, at[mine] + k] << np.uint64(k * BITS[selector])
-            words[mine, used[mine]] = word
-        at[live] += COUNTS[chosen]
-        used[live] += 1
-        live = live[at[live] < lengths[live]]
-    offsets = np.concatenate([[0], np.cumsum(used)[:-1]]).astype(np.uint32)
-    return words[np.arange(STRETCH) < used[:, None]], offsets
+        places[live, word] = here = at[live]
+        at[live] = here = here + steps.ravel()[first[live] + here]
+        word += 1
+        live = live[here < lengths[live]]
+    row, column = np.nonzero(places[:, :word] >= 0)
+    starts = places[row, column]
+    chosen = choice[row, starts]
+    words = chosen.astype(np.uint64) << np.uint64(60)
+    starts += row * padded.shape[1]
+    for selector in np.unique(chosen):
+        mine = np.flatnonzero(chosen == selector)
+        for k in range(COUNTS[selector]):
+            words[mine] |= padded.ravel()[starts[mine] + k] << np.uint64(k * BITS[selector])
+    return words, np.searchsorted(row, np.arange(rows)).astype(np.uint32)
 
 
 def unpack(words: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
@@ -126,7 +134,7 @@ class WordEncoder:
     """Encodes texts word by word, remembering words.
 
     White space always ends a token in the tokenizers this is for (those that drop it), so a text's ids
-    are those of its words in a row.  The first ``most`` different words are remembered (some 150 MB), which
+    are those of its words in a row.  Each different word of a batch is looked up once.  The first ``most`` different words are remembered (some 150 MB), which
     are nearly all frequent ones; others are encoded whenever they occur.
     """
 
@@ -135,11 +143,14 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[bytes, bytes] = {b"": b""}  # what splitting finds beside outer white space
         self.most = most
         self.pieces: dict[str, bytes] = {}
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        # Whether words of ASCII letters are never cut, but only lower-cased, before the model gets them.
+        self.plain = self._pieces(ascii_letters) == [ascii_letters.lower()]
         # Full stop and comma, where the tokenizer always parts them from the letters before.
         self.marks = {}
         for mark in ".,":
@@ -157,50 +168,70 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return [np.array(f.ids, "<u4").tobytes() for f in found]
 
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            tokens = self.model.tokenize(piece)
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            if len(self.pieces) < self.most // 4:
+                self.pieces[piece] = ids
+        return ids
+
     def _new_words(self, strings: list[str]) -> list[bytes]:
         """Ids of words never seen before.
 
         The words are cut into the tokenizer's own pieces in one go, since new words mostly share pieces
         with known ones (all but a comma, say).  The gap left by a dropped space tells where a word ends.
         """
-        tokenizer, pieces = self.tokenizer, self.pieces
+        tokenizer = self.tokenizer
         text = " ".join(strings)
         if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None or self.special.search(text):
             return self._whole(strings)
         coded: list[list[bytes]] = []
         last = -1
         for piece, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text)):
-            ids = pieces.get(piece)
-            if ids is None:
-                ids = struct.pack("<" + "I" * len(t := tokenizer.model.tokenize(piece)), *[x.id for x in t])
-                if len(pieces) < self.most // 4:
-                    pieces[piece] = ids
             if start != last:
                 coded.append([])
-            coded[-1].append(ids)
+            coded[-1].append(self._piece(piece))
             last = end
         if len(coded) != len(strings):  # a word that holds other white space, or vanishes
             return self._whole(strings)
         return [b"".join(word) for word in coded]
 
-    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def _learn(self, unseen: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of words that aren't remembered."""
+        marked = [w for w in unseen if w[-1:] in self.marks and w[:-1].decode("utf-8", "replace").isalpha()]
+        new = unseen.difference(marked).union(w[:-1] for w in marked).difference(self.known)
+        found = {}
+        if self.plain:
+            found = {w: self._piece(w.lower().decode()) for w in new if w.isalpha()}  # of bytes: ASCII letters only
+        rest = list(new.difference(found))
+        for start in range(0, len(rest), 1000):
+            part = rest[start : start + 1000]
+            found |= zip(part, self._new_words([word.decode("utf-8", "replace") for word in part]), strict=True)
+        return found | {w: (found if w[:-1] in found else self.known)[w[:-1]] + self.marks[w[-1:]] for w in marked}
+
+    def encode(self, texts: pa.Array | list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and each text's number of ids."""
-        split = [(text or "").encode("utf-8", "surrogatepass").split() for text in texts]
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         known = self.known
-        full = len(known) >= self.most
-        unseen = set().union(*split).difference(known)
-        marked = [w for w in unseen if w[-1:] in self.marks and w[:-1].decode("utf-8", "replace").isalpha()]
-        new = list(unseen.difference(marked).union(w[:-1] for w in marked).difference(known))
-        for start in range(0, len(new), 1000):
-            part = new[start : start + 1000]
-            known |= zip(part, self._new_words([word.decode("utf-8", "replace") for word in part]), strict=True)
-        known |= {word: known[word[:-1]] + self.marks[word[-1:]] for word in marked}
-        end = struct.pack("<I", end_id)
-        coded = [b"".join(map(known.__getitem__, words)) + end for words in split]
-        if full:
-            for word in new + marked:
-                del known[word]
-        return np.frombuffer(b"".join(coded), "<u4"), np.array([len(c) // 4 for c in coded], np.int64)
+        found = self._learn({word for word in words if word not in known})
+        ids = [known[word] if word in known else found[word] for word in words]
+        if len(known) < self.most:
+            known |= found
+        # The end is one more word, put behind the words of every text.
+        ids.append(struct.pack("<I", end_id))
+        table, lengths = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        places = np.insert(coded.indices.to_numpy(), ends, len(words))
+        counts = lengths[places]
+        after = np.cumsum(counts)
+        source = np.repeat((np.cumsum(lengths) - lengths)[places] - after + counts, counts)
+        source += np.arange(len(source))
+        return table[source], np.diff(after[ends + np.arange(len(ends))], prepend=0)
 
 
 @lru_cache(maxsize=2)
@@ -237,12 +268,13 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
             held.clear()
 
         for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
+            rows = max(1, whole.num_rows * TEXT // max(whole.nbytes, 1))
+            for start in range(0, whole.num_rows, rows):
+                batch = whole.slice(start, rows)
                 if stream is None:
                     part = batch.column("part")[0].as_py()
                     uri, stream = open_output(folder, ".tokens")
-                ids, lengths = encoder.encode(batch.column("text").to_pylist(), end_id)
+                ids, lengths = encoder.encode(batch.column("text"), end_id)
                 held.append((batch.column("doc_id").to_numpy(zero_copy_only=False), lengths, ids))
                 if sum(len(x[2]) for x in held) >= BLOCK:
                     flush()

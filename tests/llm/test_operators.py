@@ -208,6 +208,23 @@ def test_token_files(docs, tmp_path):
         list(token_files.read_blocks(bad))
 
 
+@pytest.mark.parametrize("most", [0, 3, 1000])
+def test_each_word_of_a_batch_is_encoded_once(most):
+    import pyarrow as pa
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, pieces = token_files.WordEncoder(path, most), []
+    plain = encoder.model
+    encoder.model = type("Counted", (), {"tokenize": lambda _, piece: pieces.append(piece) or plain.tokenize(piece)})()
+    texts = ["  Harbour lights, harbour lights. ", None, "", "Été lights,\tlights\n", "\u00a0 x", "lights " * 500]
+    for _ in range(2):
+        pieces.clear()
+        ids, lengths = encoder.encode(pa.array(texts), 1)
+        want = [[*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+        assert ids.tolist() == sum(want, []) and lengths.tolist() == list(map(len, want))
+        assert pieces.count("lights") <= 1
+
+
 def test_rules_and_reputation(spark):
     urls = [
         "http://Shop.COM/x", "http://shop.com", "https://example.com/en/1", "http://www.example.com/en/1?x", "http://a.net/fr/",
