@@ -27,6 +27,23 @@ def test_equals_all_pairs(spark, monkeypatch, block, links):
     assert sorted(map(tuple, overlap.most_similar_sets(table, 4, links).collect())) == sorted(want)
 
 
+def test_links_are_sent_to_a_few_blocks_at_a_time(spark, monkeypatch):
+    # Made-up sets that share next to nothing, so that every item must meet every block.
+    monkeypatch.setattr(overlap, "BLOCK", 5)
+    monkeypatch.setattr(overlap, "SENT", 0)
+    sent, meet = [], overlap._meet
+
+    def counted(placed, blocks, asking, *rest):
+        sent.append(asking.groupBy("item").count().agg({"count": "max"}).first()[0])
+        return meet(placed, blocks, asking, *rest)
+
+    monkeypatch.setattr(overlap, "_meet", counted)
+    table = spark.range(50).selectExpr("id AS item", "id DIV 2 AS member")
+    got = {(r.item, r.other) for r in overlap.most_similar_sets(table, 3).collect()}
+    assert got == {(i, i ^ 1) for i in range(50)}
+    assert len(sent) > 1 and max(sent) <= 2 * overlap.STRIDE
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_similar_artists(spark, tables):
     assert_same_rows(plays.similar_artists(spark, data_dir(tables)), duck(data_dir(tables)), plays.SIMILAR_ARTISTS_SQL)
